@@ -54,9 +54,9 @@ def parse_calendar_date(col: Column) -> Column:
     """
     text = clean_text(col)
     iso = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{1,2}:\d{2}.*)?$"),
-                 F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")))
+                 F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
     us = F.when(text.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"),
-                F.try_to_date(text, F.lit("M/d/yyyy")))
+                F.try_to_date(text, "M/d/yyyy"))
     named = F.when(text.rlike(r"^\d{1,2} [A-Za-z]{3} \d{4}$"),
-                   F.try_to_date(text, F.lit("d MMM yyyy")))
+                   F.try_to_date(text, "d MMM yyyy"))
     return F.coalesce(iso, us, named)
