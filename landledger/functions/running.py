@@ -23,7 +23,7 @@ CHUNK = "_chunk"
 
 
 def chunked_running_total(df: DataFrame, key: str, order_id: str, value: str,
-                          out: str = "running", chunk_ids: int = CHUNK_IDS
+                          out: str = "running", chunk_ids: int | None = None
                           ) -> tuple[DataFrame, DataFrame]:
     """Inclusive running total of `value` per `key` in `order_id` order.
 
@@ -32,7 +32,8 @@ def chunked_running_total(df: DataFrame, key: str, order_id: str, value: str,
     row per (key, _chunk) with `chunk_lo` and `chunk_hi`, the running total
     before the chunk's first row and after its last one.
     """
-    rows = df.withColumn(CHUNK, F.expr(f"`{order_id}` div {chunk_ids}"))
+    size = chunk_ids or CHUNK_IDS
+    rows = df.withColumn(CHUNK, F.expr(f"`{order_id}` div {size}"))
     totals = rows.groupBy(key, CHUNK).agg(F.sum(value).alias("_chunk_total"))
     before = (Window.partitionBy(key).orderBy(CHUNK)
               .rowsBetween(Window.unboundedPreceding, -1))
