@@ -15,16 +15,19 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landledger.functions.ids import dense_index, next_id
 from landledger.functions.joins import broadcast_if_small
 from landledger.functions.money import MONEY
 from landledger.functions.parse import (
     clean_text, parse_amount, parse_calendar_date, parse_count, parse_percent,
 )
-from landledger.operators.ledger import template_checks, template_rows
+from landledger.operators.ledger import (
+    DEFAULT_THRESHOLD_PERCENT, template_checks, template_rows,
+)
 from landledger.sources.sheets import (
     BOOKING_SHEET, CLIENT_SHEET, PAYMENT_POST_SHEET, PAYMENT_SHEET, TEMPLATE_SHEET,
     clean_booking_cells, clean_client_cells, clean_payment_cells,
-    clean_template_cells, ticked, with_cells,
+    clean_template_cells, route_submissions, ticked, with_cells,
 )
 from landledger.sources.tables import Ledger
 
@@ -440,3 +443,98 @@ SELECT a.agreement_id, a.booking_id,
 FROM agreements a LEFT JOIN bookings b ON b.booking_id = a.booking_id
 LEFT JOIN units u ON u.unit_id = b.unit_id
 """
+
+
+# --- appending accepted rows ------------------------------------------------------
+
+def new_bookings(accepted: DataFrame, first_id: int, as_of: dt.date,
+                 now: dt.datetime) -> DataFrame:
+    """Booking rows for accepted booking form rows, with the table defaults
+    and fresh ids from `first_id` on, increasing with (edited_at, row_number)."""
+    with_ids = dense_index(accepted, ["edited_at", "row_number"], "booking_id", start=first_id)
+    return with_ids.select(
+        "booking_id", "booking_code", "project_id", "unit_id", "client_id",
+        F.coalesce(F.col("booking_date"), F.lit(as_of)).alias("booking_date"),
+        "booking_price",
+        F.lit(DEFAULT_THRESHOLD_PERCENT).cast("decimal(5,2)").alias("agreement_threshold_percent"),
+        "agreement_threshold_amount",
+        F.lit(0).cast(MONEY).alias("total_paid"),
+        F.lit("Holding").alias("booking_status"),
+        "schedule_template",
+        F.lit(0).cast(MONEY).alias("advance_amount"),
+        F.lit(now).cast("timestamp").alias("created_at"))
+
+
+def append_with_defaults(db: Ledger, as_of: dt.date, now: dt.datetime) -> DataFrame:
+    """Accepted booking form rows as new bookings rows with defaults filled
+    and ids above every existing booking_id."""
+    accepted = judge_bookings(db).filter("accepted")
+    return new_bookings(accepted, next_id(db.bookings, "booking_id"), as_of, now)
+
+
+def new_receipts(accepted: DataFrame, first_id: int, now: dt.datetime) -> DataFrame:
+    """Receipt rows for accepted payment rows, ids from `first_id` on in
+    (edited_at, row_number) order, with no named instalment."""
+    with_ids = dense_index(accepted, ["edited_at", "row_number"], "payment_id", start=first_id)
+    return with_ids.select(
+        "payment_id", "project_id", "booking_id", F.lit(None).cast("bigint").alias("schedule_id"),
+        "receipt_no", "payment_date", "amount", "basic_amount", "gst_amount", "payment_mode",
+        "payment_type", "bank_name", "remarks", F.lit(now).cast("timestamp").alias("created_at"))
+
+
+def new_buyers(accepted: DataFrame, first_id: int, now: dt.datetime) -> DataFrame:
+    with_ids = dense_index(accepted, ["edited_at", "row_number"], "client_id", start=first_id)
+    return with_ids.select(
+        "client_id", "client_code", "client_name", "phone", "dob", "email", "profession",
+        "address", "id_type", "id_number", F.lit(now).cast("timestamp").alias("created_at"))
+
+
+# --- write-back to the sheets ------------------------------------------------------
+
+SUCCESS_MESSAGE = "Row inserted successfully"
+
+
+def intake_report(db: Ledger) -> DataFrame:
+    """Outcome of every routed response row: SUCCESS or ERROR, the message,
+    and the submit box (cleared only on success; NULL without a submit column)."""
+    routed = route_submissions(db.sheet_rows)
+    rules = (judge_clients(db).select(F.lit(CLIENT_SHEET).alias("sheet_name"), "row_number", "rule")
+             .unionByName(judge_bookings(db).select(F.lit(BOOKING_SHEET).alias("sheet_name"),
+                                                    "row_number", "rule"))
+             .unionByName(judge_payments(db).select(F.lit(PAYMENT_SHEET).alias("sheet_name"),
+                                                    "row_number", "rule")))
+    return report_rows(routed, rules)
+
+
+def report_rows(routed: DataFrame, rules: DataFrame) -> DataFrame:
+    j = routed.join(rules, ["sheet_name", "row_number"], "left")
+    message = F.coalesce(F.col("error"), F.col("rule"))
+    failed = message.isNotNull()
+    submit = (F.when(F.col("error") == "Submit column not found", F.lit(None).cast("string"))
+              .when(failed, F.lit("TRUE")).otherwise(F.lit("FALSE")))
+    return j.select("sheet_name", "row_number", submit.alias("submit"),
+                    F.when(failed, F.lit("ERROR")).otherwise(F.lit("SUCCESS")).alias("system_status"),
+                    F.coalesce(message, F.lit(SUCCESS_MESSAGE)).alias("system_message"))
+
+
+# --- bulk staged receipts ------------------------------------------------------------
+
+STAGED_PAYMENT_SHEET = "Payments_Responses_Old"
+
+
+def load_staged_payments(db: Ledger, sheet: str = STAGED_PAYMENT_SHEET) -> DataFrame:
+    """A bulk receipt sheet (every row, no submit box) judged under the
+    payment form's rules. Where a row names a project, it must be the
+    booking's project ('project_mismatch')."""
+    raw = with_cells(db.sheet_rows.filter(F.col("sheet_name") == sheet))
+    rows = (clean_payment_cells(raw)
+            .join(raw.select("row_number", clean_text(F.col("m")["project_name"]).alias("project_name")),
+                  "row_number"))
+    judged = judge_payments(db, rows=rows)
+    names = db.projects.select("project_id", F.col("project_name").alias("_booking_project"))
+    j = judged.join(names, "project_id", "left")
+    mismatch = (F.col("rule").isNull() & F.col("project_name").isNotNull()
+                & ~F.col("project_name").eqNullSafe(F.col("_booking_project")))
+    rule = F.when(mismatch, F.lit("project_mismatch")).otherwise(F.col("rule"))
+    return (j.withColumn("rule", rule).withColumn("accepted", F.col("rule").isNull())
+            .select(*PAYMENT_COLUMNS))

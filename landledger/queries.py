@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from landledger.operators import checks, intake, ledger, outbox, reports
+from landledger.plans import jobs
 from landledger.sources import sheets
 from landledger.sources.tables import load_ledger
 
@@ -73,8 +74,6 @@ def total_paid_drift(spark: SparkSession, folder: str) -> DataFrame:
     return reports.total_paid_drift(_db(spark, folder))
 
 
-def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.integrity_audit(_db(spark, folder))
 
 
 # --- ledger ---------------------------------------------------------------------
@@ -283,6 +282,56 @@ def project_monthly_collections(spark: SparkSession, folder: str) -> DataFrame:
     return reports.project_monthly_collections(_db(spark, folder))
 
 
+def append_with_defaults(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+                         now: dt.datetime = NOW) -> DataFrame:
+    return intake.append_with_defaults(_db(spark, folder), as_of, now)
+
+
+def intake_report(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.intake_report(_db(spark, folder))
+
+
+def load_staged_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.load_staged_payments(_db(spark, folder))
+
+
+# --- end-to-end jobs (the result of each run; see landledger.plans.jobs) ---------
+
+def sheet_intake_run(spark: SparkSession, folder: str, now: dt.datetime = NOW) -> DataFrame:
+    return jobs.sheet_intake_run(_db(spark, folder), now).result
+
+
+def booking_onboarding_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+                           now: dt.datetime = NOW) -> DataFrame:
+    return jobs.booking_onboarding_run(_db(spark, folder), as_of, now).result
+
+
+def payment_posting_run(spark: SparkSession, folder: str, now: dt.datetime = NOW) -> DataFrame:
+    return jobs.payment_posting_run(_db(spark, folder), now).result
+
+
+def ledger_rebuild_run(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.ledger_rebuild_run(_db(spark, folder)).result
+
+
+def daily_reminder_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+                       now: dt.datetime = NOW) -> DataFrame:
+    return jobs.daily_reminder_run(_db(spark, folder), as_of, now).result
+
+
+def staged_schedule_import_run(spark: SparkSession, folder: str,
+                               now: dt.datetime = NOW) -> DataFrame:
+    return jobs.staged_schedule_import_run(_db(spark, folder), now).result
+
+
+def integrity_audit_run(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.integrity_audit_run(_db(spark, folder)).result
+
+
+def dashboard_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.dashboard_refresh_run(_db(spark, folder)).result
+
+
 # --- statements of the results in SQL, for DuckDB over the same tables ----------
 
 def reference_sql() -> dict[str, str]:
