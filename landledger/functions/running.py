@@ -23,14 +23,16 @@ CHUNK = "_chunk"
 
 
 def chunked_running_total(df: DataFrame, key: str, order_id: str, value: str,
-                          out: str = "running", chunk_ids: int | None = None
-                          ) -> tuple[DataFrame, DataFrame]:
+                          out: str = "running", chunk_ids: int | None = None,
+                          base: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Inclusive running total of `value` per `key` in `order_id` order.
 
     `order_id` must be a non-negative integer, unique within a key. Returns
     (rows, chunks): `rows` is `df` plus `_chunk` and `out`; `chunks` has one
     row per (key, _chunk) with `chunk_lo` and `chunk_hi`, the running total
-    before the chunk's first row and after its last one.
+    before the chunk's first row and after its last one. `base`, one row per
+    key with a `base` column, starts a key's total at that value (a stream
+    continuing from earlier batches); it meets only the small chunk table.
     """
     size = chunk_ids or CHUNK_IDS
     rows = df.withColumn(CHUNK, F.expr(f"`{order_id}` div {size}"))
@@ -43,6 +45,12 @@ def chunked_running_total(df: DataFrame, key: str, order_id: str, value: str,
               .withColumn("chunk_hi", (F.col("chunk_lo") + F.col("_chunk_total"))
                           .cast(MONEY_SUM))
               .drop("_chunk_total"))
+    if base is not None:
+        start = F.coalesce(F.col("base"), F.lit(0))
+        chunks = (chunks.join(base.select(key, "base"), key, "left")
+                  .withColumn("chunk_lo", (F.col("chunk_lo") + start).cast(MONEY_SUM))
+                  .withColumn("chunk_hi", (F.col("chunk_hi") + start).cast(MONEY_SUM))
+                  .drop("base"))
     upto = (Window.partitionBy(key, CHUNK).orderBy(order_id)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = rows.withColumn("_local", F.sum(value).over(upto))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from landledger.functions.joins import broadcast_if_small
 from landledger.functions.money import MONEY, MONEY_SUM
 from landledger.functions.running import (
-    CHUNK, chunked_running_total, first_reaching, spread_to_chunks,
+    CHUNK, chunked_running_total, first_reaching,
 )
 from landledger.sources.tables import Ledger
 
@@ -161,20 +161,37 @@ def allocate_fifo(db: Ledger, include_overdue: bool = False) -> DataFrame:
     (booking, chunk), so a bulk booking with very many receipts is spread
     over many tasks; only the instalments overlapping a chunk meet it.
     """
-    pay = (db.once("receipts")
-           .filter(F.col("schedule_id").isNull() & (F.col("amount") > 0))
-           .select("payment_id", "booking_id", "amount"))
-    pay, chunks = chunked_running_total(pay, "booking_id", "payment_id", "amount", out="p_hi")
-    pay = pay.withColumn("p_lo", (F.col("p_hi") - F.col("amount")).cast(MONEY_SUM))
+    return overlap_allocations(fifo_receipts(db.once("receipts")),
+                               instalment_intervals(db, include_overdue))
+
+
+def fifo_receipts(receipts: DataFrame) -> DataFrame:
+    """Receipts that FIFO allocates: no named instalment, positive amount."""
+    return (receipts.filter(F.col("schedule_id").isNull() & (F.col("amount") > 0))
+            .select("payment_id", "booking_id", "amount"))
+
 
+def instalment_intervals(db: Ledger, include_overdue: bool = False) -> DataFrame:
+    """Open instalments as [s_lo, s_hi) on their booking's money line.
+
+    A booking has at most a hundred instalments (schedule ids are
+    booking_id * 100 + instalment_no), so the window per booking is small."""
     order = (Window.partitionBy("booking_id")
              .orderBy("instalment_no", F.asc_nulls_last("due_date"), "schedule_id")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inst = (open_instalments(db, include_overdue)
+    return (open_instalments(db, include_overdue)
             .withColumn("s_hi", F.sum("due_amount").over(order).cast(MONEY_SUM))
             .withColumn("s_lo", (F.col("s_hi") - F.col("due_amount")).cast(MONEY_SUM))
             .select("booking_id", "schedule_id", "s_lo", "s_hi"))
 
+
+def overlap_allocations(pay: DataFrame, inst: DataFrame, base: DataFrame | None = None) -> DataFrame:
+    """Allocations of receipts `pay` (payment_id, booking_id, amount) to the
+    instalment intervals `inst`; `base` (booking_id, base) is money already
+    allocated to each booking by earlier receipts."""
+    pay, chunks = chunked_running_total(pay, "booking_id", "payment_id", "amount",
+                                        out="p_hi", base=base)
+    pay = pay.withColumn("p_lo", (F.col("p_hi") - F.col("amount")).cast(MONEY_SUM))
     # Instalments copied to every receipt chunk of the booking they overlap.
     per_chunk = (chunks.join(inst, "booking_id")
                  .filter((F.col("s_lo") < F.col("chunk_hi")) & (F.col("chunk_lo") < F.col("s_hi")))

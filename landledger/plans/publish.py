@@ -36,7 +36,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest published version under `root`, or None."""
     path = os.path.join(root, "_manifests")
     try:
-        m = spark.read.schema("version string").json(path)
+        m = spark.read.schema("version string").option("recursiveFileLookup", "true").json(path)
     except Exception:
         return None
     row = m.agg(F.max("version")).first()

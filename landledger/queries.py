@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landledger.operators import checks, intake, ledger, outbox, reports
 from landledger.plans import jobs
+from landledger.session import state_folder
 from landledger.sources import sheets
+from landledger.streaming import jobs as streams
 from landledger.sources.tables import load_ledger
 
 # Business date and clock used when a caller gives none.
@@ -332,6 +334,31 @@ def dashboard_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.dashboard_refresh_run(_db(spark, folder)).result
 
 
+# --- streams (run until the available input is processed) -------------------------
+
+def stream_payment_intake(spark: SparkSession, folder: str) -> DataFrame:
+    state = state_folder(spark, "stream_payment_intake")
+    rows = streams.table_stream(spark, folder, "sheet_rows")
+    streams.payment_intake_stream(_db(spark, folder), rows, f"{state}/state",
+                                  f"{state}/checkpoint").awaitTermination()
+    return streams.payment_intake_result(spark, f"{state}/state")
+
+
+def stream_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    state = state_folder(spark, "stream_ledger")
+    receipts = streams.table_stream(spark, folder, "receipts")
+    streams.ledger_stream(_db(spark, folder), receipts, f"{state}/state",
+                          f"{state}/checkpoint").awaitTermination()
+    return streams.ledger_stream_allocations(spark, f"{state}/state")
+
+
+def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    state = state_folder(spark, "stream_monthly_revenue")
+    receipts = streams.table_stream(spark, folder, "receipts")
+    streams.monthly_revenue_stream(receipts, f"{state}/out", f"{state}/checkpoint").awaitTermination()
+    return streams.monthly_revenue_result(spark, f"{state}/out")
+
+
 # --- statements of the results in SQL, for DuckDB over the same tables ----------
 
 def reference_sql() -> dict[str, str]:
@@ -375,6 +402,9 @@ def reference_sql() -> dict[str, str]:
         "cancel_bookings": ledger.CANCEL_BOOKINGS_SQL,
         "cancel_agreements": ledger.CANCEL_AGREEMENTS_SQL,
         "mark_overdue": ledger.mark_overdue_sql(AS_OF),
+        "stream_payment_intake": intake.INGEST_PAYMENTS_SQL,
+        "stream_ledger": ledger.ALLOCATE_FIFO_SQL,
+        "stream_monthly_revenue": reports.MONTHLY_REVENUE_SQL,
         "due_reminders": outbox.due_reminders_sql(AS_OF),
         "reminder_outbox": outbox.reminder_outbox_sql(AS_OF),
         "mark_reminders_sent": outbox.mark_reminders_sent_sql(AS_OF, NOW),

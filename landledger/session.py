@@ -34,3 +34,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def state_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's durable state, under the cluster's shared
+    checkpoint folder (else the streaming checkpoint root, else the
+    warehouse folder)."""
+    import os
+    import uuid
+
+    root = (checkpoint_dir(spark)
+            or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+            or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_landledger_state"))
+    return os.path.join(root, "landledger", f"{name}-{uuid.uuid4().hex}")
