@@ -574,3 +574,86 @@ FROM o JOIN bookings b ON b.booking_id = o.booking_id
 LEFT JOIN per ON per.schedule_id = o.schedule_id
 GROUP BY b.project_id
 """
+
+
+# --- lifecycle replay -----------------------------------------------------------
+
+# Order of status writes that fall on the same instant: the booking itself,
+# then a receipt's agreement step before its completion step (as the payment
+# trigger applies them), then staff signings, then cancellations.
+STEP_BOOKED, STEP_AGREEMENT, STEP_COMPLETED, STEP_SIGNED, STEP_CANCELLED = range(5)
+
+
+def lifecycle_events(db: Ledger) -> DataFrame:
+    """Status writes per booking: (booking_id, unit_id, event, event_time,
+    step, ref_id, booking_status, agreement_status, unit_status); a NULL
+    status leaves that status unchanged.
+
+    Receipts only change statuses where the running paid total first reaches
+    the agreement threshold or the price, so each booking contributes at most
+    two receipt events however many receipts it has."""
+    b = db.bookings.select("booking_id", "unit_id", "created_at")
+    receipt_time = db.once("receipts").select(F.col("payment_id").alias("ref_id"),
+                                              F.col("created_at").alias("event_time"))
+
+    def ev(df, event, step, booking, agreement, unit):
+        return df.select("booking_id", F.lit(event).alias("event"), "event_time",
+                         F.lit(step).alias("step"), F.col("ref_id").cast("bigint").alias("ref_id"),
+                         F.lit(booking).cast("string").alias("booking_status"),
+                         F.lit(agreement).cast("string").alias("agreement_status"),
+                         F.lit(unit).cast("string").alias("unit_status"))
+
+    booked = ev(b.select("booking_id", F.col("created_at").alias("event_time"),
+                         F.col("booking_id").alias("ref_id")),
+                "booked", STEP_BOOKED, "Holding", None, "Hold")
+    agreement = ev(create_agreements(db).select("booking_id", F.col("trigger_payment_id").alias("ref_id"))
+                   .join(receipt_time, "ref_id"),
+                   "agreement_threshold_reached", STEP_AGREEMENT, "Agreement Pending", "Pending",
+                   "Ready for Agreement")
+    completed = ev(complete_bookings(db).select("booking_id", F.col("completing_payment_id").alias("ref_id"))
+                   .join(receipt_time, "ref_id"),
+                   "fully_paid", STEP_COMPLETED, "Completed", None, "Sold")
+    events = db.once("status_events")
+    agreements = db.agreements.select("agreement_id", "booking_id").dropDuplicates(["agreement_id"])
+    signed = ev(events.filter((F.col("entity") == "agreement") & (F.col("new_status") == "Done"))
+                .join(agreements, F.col("entity_id") == F.col("agreement_id"))
+                .select("booking_id", "event_time", F.col("event_id").alias("ref_id")),
+                "agreement_signed", STEP_SIGNED, "Payment Collection", "Done", "Payment Collection")
+    cancelled_b = (events.filter((F.col("entity") == "booking") & (F.col("new_status") == "Cancelled"))
+                   .select(F.col("entity_id").alias("booking_id"), "event_time",
+                           F.col("event_id").alias("ref_id")))
+    cancelled_a = (events.filter((F.col("entity") == "agreement") & (F.col("new_status") == "Cancelled"))
+                   .join(agreements, F.col("entity_id") == F.col("agreement_id"))
+                   .select("booking_id", "event_time", F.col("event_id").alias("ref_id")))
+    cancelled = ev(cancelled_b.unionByName(cancelled_a), "cancelled", STEP_CANCELLED,
+                   "Cancelled", "Cancelled", "Available")
+    all_events = booked.unionByName(agreement).unionByName(completed).unionByName(signed) \
+        .unionByName(cancelled)
+    return all_events.join(b.select("booking_id", "unit_id"), "booking_id")
+
+
+def booking_lifecycle(db: Ledger) -> DataFrame:
+    """Booking, agreement and unit status after every status-changing event,
+    replayed in (event_time, step) order; the last write wins. `is_last`
+    marks each booking's final state, and `unit_final_status` the unit's
+    final status (the last write among all bookings of the unit)."""
+    ev = lifecycle_events(db)
+    order = [F.asc_nulls_first("event_time"), "step", "ref_id"]
+    upto = Window.partitionBy("booking_id").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    hist = ev.select(
+        "booking_id", "unit_id", "event", "event_time", "step", "ref_id",
+        F.last("booking_status", ignorenulls=True).over(upto).alias("booking_status"),
+        F.last("agreement_status", ignorenulls=True).over(upto).alias("agreement_status"),
+        F.col("unit_status"),
+        (F.row_number().over(Window.partitionBy("booking_id").orderBy(*[F.desc_nulls_last("event_time"),
+                                                                         F.desc("step"), F.desc("ref_id")]))
+         == 1).alias("is_last"))
+    # A unit's status is the last write from any of its bookings (a max_by
+    # aggregate, which combines map-side however many bookings a unit has).
+    unit_final = (ev.groupBy("unit_id")
+                  .agg(F.max_by("unit_status", F.struct("event_time", "step",
+                                                        "ref_id")).alias("unit_final_status")))
+    return hist.join(unit_final, "unit_id", "left").select(
+        "booking_id", "unit_id", "event", "event_time", "ref_id", "booking_status",
+        "agreement_status", "unit_status", "is_last", "unit_final_status")

@@ -124,6 +124,10 @@ def mark_overdue(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> Da
     return ledger.mark_overdue(_db(spark, folder), as_of)
 
 
+def booking_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.booking_lifecycle(_db(spark, folder))
+
+
 def schedule_outstanding(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.schedule_outstanding(_db(spark, folder))
 
