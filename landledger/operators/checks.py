@@ -176,9 +176,8 @@ def check_references(db: Ledger) -> DataFrame:
 
 def check_payment_amounts(db: Ledger) -> DataFrame:
     """Receipts whose amount differs from basic amount plus tax."""
-    r = db.once("receipts")
     diff = F.col("amount") - F.col("basic_amount") - F.col("gst_amount")
-    return (r.filter(diff != 0)
+    return (db.once("receipts", diff != 0)
             .select("payment_id", "receipt_no", "amount", "basic_amount", "gst_amount",
                     diff.cast("decimal(14,2)").alias("difference")))
 

@@ -143,8 +143,7 @@ FROM x
 def open_instalments(db: Ledger, include_overdue: bool = False) -> DataFrame:
     """Distinct instalments that can still receive money, with positive dues."""
     statuses = OPEN_STATUSES + (("Overdue",) if include_overdue else ())
-    return (db.once("instalments")
-            .filter(F.col("status").isin(*statuses) & (F.col("due_amount") > 0))
+    return (db.once("instalments", F.col("status").isin(*statuses) & (F.col("due_amount") > 0))
             .select("schedule_id", "booking_id", "instalment_no", "due_date", "due_amount"))
 
 
@@ -161,7 +160,8 @@ def allocate_fifo(db: Ledger, include_overdue: bool = False) -> DataFrame:
     (booking, chunk), so a bulk booking with very many receipts is spread
     over many tasks; only the instalments overlapping a chunk meet it.
     """
-    return overlap_allocations(fifo_receipts(db.once("receipts")),
+    eligible = F.col("schedule_id").isNull() & (F.col("amount") > 0)
+    return overlap_allocations(fifo_receipts(db.once("receipts", eligible)),
                                instalment_intervals(db, include_overdue))
 
 
@@ -192,8 +192,13 @@ def overlap_allocations(pay: DataFrame, inst: DataFrame, base: DataFrame | None
     pay, chunks = chunked_running_total(pay, "booking_id", "payment_id", "amount",
                                         out="p_hi", base=base)
     pay = pay.withColumn("p_lo", (F.col("p_hi") - F.col("amount")).cast(MONEY_SUM))
+    # Chunks that start past all of a booking's dues allocate nothing, so a
+    # long-paid-off bulk booking keeps only its first chunks here.
+    dues = inst.groupBy("booking_id").agg(F.max("s_hi").alias("_due_total"))
+    live = (chunks.join(dues, "booking_id")
+            .filter(F.col("chunk_lo") < F.col("_due_total")).drop("_due_total"))
     # Instalments copied to every receipt chunk of the booking they overlap.
-    per_chunk = (chunks.join(inst, "booking_id")
+    per_chunk = (live.join(inst, "booking_id")
                  .filter((F.col("s_lo") < F.col("chunk_hi")) & (F.col("chunk_lo") < F.col("s_hi")))
                  .select("booking_id", CHUNK, "schedule_id", "s_lo", "s_hi"))
     j = (pay.join(per_chunk, ["booking_id", CHUNK])
@@ -450,7 +455,7 @@ def schedule_outstanding(db: Ledger, allocations: DataFrame | None = None) -> Da
     """Per open instalment: due, allocated first-in-first-out, outstanding and
     the settled status."""
     alloc = allocations if allocations is not None else allocate_fifo(db)
-    inst = (db.once("instalments").filter(F.col("status").isin(*OPEN_STATUSES))
+    inst = (db.once("instalments", F.col("status").isin(*OPEN_STATUSES))
             .select("schedule_id", "booking_id", "instalment_no", "due_date", "due_amount"))
     allocated = F.coalesce(F.col("allocated"), F.lit(0)).cast(MONEY_SUM)
     j = inst.join(allocated_per_schedule(alloc), "schedule_id", "left").withColumn("allocated", allocated)

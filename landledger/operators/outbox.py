@@ -22,10 +22,9 @@ REMINDER_WINDOW_DAYS = 5
 def due_reminders(db: Ledger, as_of: dt.date, days: int = REMINDER_WINDOW_DAYS) -> DataFrame:
     """Open, never-reminded instalments due from `as_of` to `as_of + days`
     on uncancelled bookings with a signed (Done) agreement."""
-    inst = (db.once("instalments")
-            .filter(F.col("status").isin(*OPEN_STATUSES)
-                    & F.col("last_reminder_sent_at").isNull()
-                    & F.col("due_date").between(F.lit(as_of), F.date_add(F.lit(as_of), days))))
+    inst = db.once("instalments", F.col("status").isin(*OPEN_STATUSES)
+                   & F.col("last_reminder_sent_at").isNull()
+                   & F.col("due_date").between(F.lit(as_of), F.date_add(F.lit(as_of), days)))
     bookings = (db.bookings.filter(F.col("booking_status").isNotNull()
                                    & (F.col("booking_status") != "Cancelled"))
                 .select("booking_id", "booking_code", "client_id"))

@@ -42,10 +42,15 @@ class Ledger:
             self._frames[name] = self.spark.read.parquet(path)
         return self._frames[name]
 
-    def once(self, name: str) -> DataFrame:
-        """The table with exported copies removed (one row per natural key)."""
+    def once(self, name: str, where=None) -> DataFrame:
+        """The table with exported copies removed (one row per natural key).
+
+        Copies are identical rows, so a row filter `where` is applied before
+        removing them: it reaches the Parquet scan and shrinks the shuffle."""
         key = COPY_KEYS.get(name)
         df = self.table(name)
+        if where is not None:
+            df = df.filter(where)
         return df.dropDuplicates([key]) if key else df
 
     def replace(self, **frames: DataFrame) -> "Ledger":
