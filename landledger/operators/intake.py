@@ -191,7 +191,10 @@ def ingest_bookings(db: Ledger) -> DataFrame:
 def _sql_number(field: str, cast: str = "DECIMAL(12,2)") -> str:
     digits = (f"regexp_extract(replace(coalesce(json_extract_string(cells, '$.{field}'), ''), ',', ''), "
               f"'^\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?)', 1)")
-    return f"coalesce(TRY_CAST(round(TRY_CAST(nullif({digits}, '') AS DECIMAL(38,10)), 2) AS {cast}), 0)"
+    value = f"coalesce(TRY_CAST(nullif({digits}, '') AS DECIMAL(38,10)), 0)"
+    if cast == "INTEGER":
+        return f"TRY_CAST(trunc({value}) AS INTEGER)"
+    return f"TRY_CAST(round({value}, 2) AS {cast})"
 
 
 INGEST_BOOKINGS_SQL = f"""
@@ -289,8 +292,7 @@ def _sql_date(field: str) -> str:
 
 def payment_cells_sql(source: str) -> str:
     return f"""SELECT row_number, edited_at, {_sql_text('booking_code')} AS booking_code,
-       CAST(TRY_CAST(nullif(regexp_extract(replace(coalesce(json_extract_string(cells, '$.instalment_no'), ''), ',', ''),
-            '^\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?)', 1), '') AS DECIMAL(38,10)) AS BIGINT) AS inst_raw,
+       {_sql_number('instalment_no', 'INTEGER')} AS instalment_no,
        {_sql_text('receipt_no')} AS receipt_no, {_sql_date('payment_date')} AS payment_date,
        {_sql_number('amount')} AS amount, {_sql_number('basic_amount')} AS basic_amount,
        {_sql_number('gst_amount')} AS gst_amount, {_sql_text('payment_mode')} AS payment_mode,
@@ -325,7 +327,7 @@ FROM z
 
 CLEAN_SUBMISSIONS_SQL = f"""
 SELECT row_number, booking_code,
-       CAST(coalesce(inst_raw, 0) AS INTEGER) AS instalment_no, receipt_no, payment_date,
+       instalment_no, receipt_no, payment_date,
        amount, basic_amount, gst_amount, payment_mode, payment_type, bank_name, remarks
 FROM ({payment_cells_sql("(SELECT * FROM sheet_rows WHERE sheet_name = 'Payments_Responses')")})
 """
@@ -538,3 +540,91 @@ def load_staged_payments(db: Ledger, sheet: str = STAGED_PAYMENT_SHEET) -> DataF
     rule = F.when(mismatch, F.lit("project_mismatch")).otherwise(F.col("rule"))
     return (j.withColumn("rule", rule).withColumn("accepted", F.col("rule").isNull())
             .select(*PAYMENT_COLUMNS))
+
+
+# --- statements in SQL of the remaining intake jobs -------------------------------
+
+IMPORT_TEMPLATES_SQL = f"""
+WITH r AS (SELECT row_number, {_sql_text('template_name')} AS template_name,
+                  {_sql_number('instalment_no', 'INTEGER')} AS instalment_no,
+                  {_sql_text('milestone_name')} AS milestone_name,
+                  {_sql_number('percentage', 'DECIMAL(5,2)')} AS percentage
+           FROM sheet_rows WHERE sheet_name = 'Schedule_Templates_Import'),
+x AS (SELECT r.*, CASE WHEN template_name IS NULL THEN 'missing_name'
+                       WHEN milestone_name IS NULL THEN 'missing_milestone' END AS pre,
+             EXISTS (SELECT 1 FROM plan_templates t WHERE t.template_name = r.template_name
+                     AND t.instalment_no = r.instalment_no) AS known
+      FROM r),
+f AS (SELECT template_name, instalment_no, min(row_number) AS first FROM x
+      WHERE pre IS NULL AND NOT known GROUP BY 1, 2),
+z AS (SELECT x.*, coalesce(pre, CASE WHEN known OR f.first < x.row_number THEN 'duplicate' END) AS rule
+      FROM x LEFT JOIN f ON f.template_name = x.template_name AND f.instalment_no = x.instalment_no)
+SELECT row_number, template_name, instalment_no, milestone_name, percentage,
+       rule IS NULL AS accepted, rule
+FROM z
+"""
+
+
+def _sql_json_field(name: str, typ: str | None) -> tuple[str, str]:
+    raw = f"json_extract_string(cells, '$.{name}')"
+    if typ is None:
+        value = raw
+    elif typ == "date":
+        value = f"(CASE WHEN regexp_full_match({raw}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST({raw} AS DATE) END)"
+    elif typ == "bigint":
+        value = f"TRY_CAST({raw} AS BIGINT)"
+    else:
+        value = f"TRY_CAST({raw} AS DECIMAL(12,2))"
+    return value, f"({raw} IS NOT NULL AND {value} IS NULL)"
+
+
+def _ingest_payments_json_sql() -> str:
+    fields = [_sql_json_field(n, t) for n, t in _POST_FIELDS]
+    cols = ",\n       ".join(f"{v} AS {n}" for (v, _), (n, _t) in zip(fields, _POST_FIELDS))
+    failed = " OR ".join(f for _, f in fields)
+    required = " AND ".join(f"{v} IS NOT NULL" for (v, _), (n, _t) in zip(fields, _POST_FIELDS)
+                            if n in ("project_id", "booking_id", "receipt_no", "payment_date", "amount"))
+    return (f"SELECT row_number,\n       {cols},\n       NOT ({failed}) AND {required} AS valid\n"
+            f"FROM sheet_rows WHERE sheet_name = 'payment_rpc'")
+
+
+INGEST_PAYMENTS_JSON_SQL = _ingest_payments_json_sql()
+
+_ROUTE_SQL = """SELECT sheet_name, row_number,
+       CASE sheet_name WHEN 'Clients_Responses' THEN 'client'
+                       WHEN 'Bookings_Responses' THEN 'booking'
+                       WHEN 'Payments_Responses' THEN 'payment' END AS kind,
+       CASE WHEN NOT list_contains(json_keys(cells), 'submit') THEN 'Submit column not found'
+            WHEN sheet_name NOT IN ('Clients_Responses', 'Bookings_Responses', 'Payments_Responses')
+            THEN 'Unknown sheet: ' || sheet_name END AS error
+FROM sheet_rows
+WHERE NOT list_contains(json_keys(cells), 'submit') OR json_extract_string(cells, '$.submit') = 'TRUE'"""
+
+INTAKE_REPORT_SQL = f"""
+WITH routed AS ({_ROUTE_SQL}),
+rules AS (SELECT 'Clients_Responses' AS sheet_name, row_number, rule FROM ({INGEST_CLIENTS_SQL})
+          UNION ALL SELECT 'Bookings_Responses', row_number, rule FROM ({INGEST_BOOKINGS_SQL})
+          UNION ALL SELECT 'Payments_Responses', row_number, rule FROM ({INGEST_PAYMENTS_SQL}))
+SELECT r.sheet_name, r.row_number,
+       CASE WHEN r.error = 'Submit column not found' THEN NULL
+            WHEN coalesce(r.error, x.rule) IS NOT NULL THEN 'TRUE' ELSE 'FALSE' END AS submit,
+       CASE WHEN coalesce(r.error, x.rule) IS NOT NULL THEN 'ERROR' ELSE 'SUCCESS' END AS system_status,
+       coalesce(r.error, x.rule, 'Row inserted successfully') AS system_message
+FROM routed r LEFT JOIN rules x ON x.sheet_name = r.sheet_name AND x.row_number = r.row_number
+"""
+
+
+def append_with_defaults_sql(as_of: dt.date, now: dt.datetime) -> str:
+    return f"""
+WITH a AS (SELECT * FROM ({INGEST_BOOKINGS_SQL}) WHERE accepted),
+s AS (SELECT row_number, edited_at, {_sql_date('booking_date')} AS booking_date
+      FROM sheet_rows WHERE sheet_name = 'Bookings_Responses')
+SELECT CAST((SELECT coalesce(max(booking_id), 0) FROM bookings)
+            + row_number() OVER (ORDER BY s.edited_at, a.row_number) AS BIGINT) AS booking_id,
+       a.booking_code, a.project_id, a.unit_id, a.client_id,
+       coalesce(s.booking_date, DATE '{as_of}') AS booking_date, a.booking_price,
+       CAST(20 AS DECIMAL(5,2)) AS agreement_threshold_percent, a.agreement_threshold_amount,
+       CAST(0 AS DECIMAL(12,2)) AS total_paid, 'Holding' AS booking_status, a.schedule_template,
+       CAST(0 AS DECIMAL(12,2)) AS advance_amount, TIMESTAMPTZ '{now.isoformat()}' AS created_at
+FROM a JOIN s ON s.row_number = a.row_number
+"""

@@ -504,11 +504,13 @@ def overdue_exposure(db: Ledger, as_of: dt.date,
 
 # --- statements of the allocation in SQL -------------------------------------
 
-ALLOCATE_FIFO_SQL = """
+def allocate_fifo_sql(receipts: str = "receipts") -> str:
+    """FIFO allocation in SQL over the receipts relation `receipts`."""
+    return f"""
 WITH p AS (
   SELECT payment_id, booking_id, amount,
          sum(amount) OVER (PARTITION BY booking_id ORDER BY payment_id) AS p_hi
-  FROM (SELECT DISTINCT ON (payment_id) * FROM receipts)
+  FROM (SELECT DISTINCT ON (payment_id) * FROM {receipts})
   WHERE schedule_id IS NULL AND amount > 0),
 s AS (
   SELECT schedule_id, booking_id, due_amount,
@@ -523,6 +525,9 @@ FROM p JOIN s ON s.booking_id = p.booking_id
  AND p.p_hi - p.amount < s.s_hi AND s.s_hi - s.due_amount < p.p_hi
 """
 
+
+ALLOCATE_FIFO_SQL = allocate_fifo_sql()
+
 SETTLE_SCHEDULES_SQL = f"""
 WITH al AS ({ALLOCATE_FIFO_SQL}),
 per AS (SELECT schedule_id, sum(allocated_amount) AS allocated FROM al GROUP BY schedule_id),

@@ -284,3 +284,71 @@ def dashboard_refresh_run(db: Ledger) -> Run:
         df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("dataset"), "row_count")
         for name, df in datasets.items()])
     return Run(counts, datasets)
+
+
+# --- statements in SQL of what the runs return ---------------------------------------
+
+def booking_onboarding_run_sql(as_of: dt.date, now: dt.datetime) -> str:
+    return f"""
+WITH nb AS ({intake.append_with_defaults_sql(as_of, now)}),
+t AS (SELECT DISTINCT * FROM plan_templates),
+ok AS (SELECT template_name, max(instalment_no) AS last_no FROM t GROUP BY template_name
+       HAVING sum(percentage) = 100.00 AND min(instalment_no) >= 1 AND max(instalment_no) <= 15),
+x AS (SELECT b.booking_id, b.booking_price, t.instalment_no, t.milestone_name, ok.last_no,
+             round(b.booking_price * t.percentage / 100, 2) AS share
+      FROM nb b JOIN ok ON ok.template_name = b.schedule_template
+      JOIN t ON t.template_name = ok.template_name),
+plan AS (SELECT booking_id, instalment_no, milestone_name,
+                CAST(CASE WHEN instalment_no = last_no
+                          THEN booking_price - (sum(share) OVER (PARTITION BY booking_id) - share)
+                          ELSE share END AS DECIMAL(12,2)) AS due_amount
+         FROM x)
+SELECT nb.booking_code, nb.unit_id, nb.booking_status, 'Hold' AS unit_status,
+       plan.instalment_no, plan.milestone_name, plan.due_amount,
+       CASE WHEN plan.booking_id IS NOT NULL THEN 'Pending' END AS schedule_status
+FROM nb LEFT JOIN plan ON plan.booking_id = nb.booking_id
+"""
+
+
+PAYMENT_POSTING_RUN_SQL = f"""
+WITH np AS (
+  SELECT CAST((SELECT coalesce(max(payment_id), 0) FROM receipts)
+              + row_number() OVER (ORDER BY s.edited_at, a.row_number) AS BIGINT) AS payment_id,
+         a.booking_id, CAST(NULL AS BIGINT) AS schedule_id, a.receipt_no, a.amount
+  FROM ({intake.INGEST_PAYMENTS_SQL}) a
+  JOIN (SELECT row_number, edited_at FROM sheet_rows WHERE sheet_name = 'Payments_Responses') s
+    ON s.row_number = a.row_number
+  WHERE a.accepted),
+allrec AS (SELECT payment_id, booking_id, schedule_id, amount FROM receipts
+           UNION ALL SELECT payment_id, booking_id, schedule_id, amount FROM np),
+al AS ({ledger.allocate_fifo_sql("allrec")})
+SELECT np.receipt_no, al.booking_id, al.schedule_id, al.allocated_amount
+FROM al JOIN np ON np.payment_id = al.payment_id
+"""
+
+LEDGER_REBUILD_RUN_SQL = f"""
+WITH tp AS ({ledger.REFRESH_TOTAL_PAID_SQL}),
+al AS ({ledger.ALLOCATE_FIFO_SQL}),
+st AS ({ledger.SETTLE_SCHEDULES_SQL}),
+ca AS ({ledger.CREATE_AGREEMENTS_SQL}),
+cb AS ({ledger.COMPLETE_BOOKINGS_SQL}),
+a AS (SELECT booking_id, sum(allocated_amount) AS s FROM al GROUP BY booking_id),
+o AS (SELECT booking_id, count(DISTINCT schedule_id) AS n FROM st
+      WHERE status IN ('Pending', 'Partially Paid') GROUP BY booking_id)
+SELECT tp.booking_id, tp.total_paid, CAST(coalesce(a.s, 0) AS DECIMAL(22,2)) AS allocated,
+       CAST(tp.total_paid - coalesce(a.s, 0) AS DECIMAL(22,2)) AS unallocated,
+       coalesce(o.n, 0) AS open_instalments,
+       ca.booking_id IS NOT NULL AS agreement_created, cb.booking_id IS NOT NULL AS completed
+FROM tp LEFT JOIN a ON a.booking_id = tp.booking_id
+LEFT JOIN o ON o.booking_id = tp.booking_id
+LEFT JOIN ca ON ca.booking_id = tp.booking_id
+LEFT JOIN cb ON cb.booking_id = tp.booking_id
+"""
+
+
+def daily_reminder_run_sql(as_of: dt.date) -> str:
+    return outbox.reminder_outbox_sql(as_of)
+
+
+def staged_schedule_import_run_sql(now: dt.datetime) -> str:
+    return intake.load_staged_schedules_sql(now)

@@ -407,6 +407,15 @@ def reference_sql() -> dict[str, str]:
         "cancel_agreements": ledger.CANCEL_AGREEMENTS_SQL,
         "mark_overdue": ledger.mark_overdue_sql(AS_OF),
         "stream_payment_intake": intake.INGEST_PAYMENTS_SQL,
+        "import_templates": intake.IMPORT_TEMPLATES_SQL,
+        "ingest_payments_json": intake.INGEST_PAYMENTS_JSON_SQL,
+        "intake_report": intake.INTAKE_REPORT_SQL,
+        "append_with_defaults": intake.append_with_defaults_sql(AS_OF, NOW),
+        "booking_onboarding_run": jobs.booking_onboarding_run_sql(AS_OF, NOW),
+        "payment_posting_run": jobs.PAYMENT_POSTING_RUN_SQL,
+        "ledger_rebuild_run": jobs.LEDGER_REBUILD_RUN_SQL,
+        "daily_reminder_run": jobs.daily_reminder_run_sql(AS_OF),
+        "staged_schedule_import_run": jobs.staged_schedule_import_run_sql(NOW),
         "stream_ledger": ledger.ALLOCATE_FIFO_SQL,
         "stream_monthly_revenue": reports.MONTHLY_REVENUE_SQL,
         "due_reminders": outbox.due_reminders_sql(AS_OF),
