@@ -352,3 +352,78 @@ def daily_reminder_run_sql(as_of: dt.date) -> str:
 
 def staged_schedule_import_run_sql(now: dt.datetime) -> str:
     return intake.load_staged_schedules_sql(now)
+
+
+# --- table updates of the single-step ledger operators ------------------------------
+
+def cascade_delete_run(db: Ledger, project_ids: list[int]) -> Run:
+    """Delete projects with everything cascading from them. When a surviving
+    row still points at a deleted one, nothing is written and the result
+    lists the blocking rows."""
+    deleted, blocking = checks.cascade_plan(db, project_ids)
+    if not blocking.isEmpty():
+        return Run(blocking.withColumn("outcome", F.lit("blocked")), {})
+    deleted = stage(deleted)
+    keys = {"projects": "project_id", "towers": "block_id", "units": "unit_id",
+            "bookings": "booking_id", "agreements": "agreement_id",
+            "instalments": "schedule_id", "receipts": "payment_id"}
+    tables = {}
+    for name, key in keys.items():
+        gone = deleted.filter(F.col("table_name") == name).select(F.col("row_id").alias(key))
+        tables[name] = db.table(name).join(gone, key, "left_anti")
+    return Run(deleted.withColumn("outcome", F.lit("deleted")), tables)
+
+
+def hold_units_run(db: Ledger, since: dt.datetime) -> Run:
+    """New bookings (created at or after `since`) become Holding and their
+    units go on Hold."""
+    new = db.bookings.filter(F.col("created_at") >= F.lit(since)).select("booking_id")
+    units = ledger.hold_units(db, since)
+    bookings = _overlay(db.bookings, new.withColumn("booking_status", F.lit("Holding")),
+                        "booking_id", ["booking_status"])
+    return Run(units, {"units": _overlay(db.units, units, "unit_id", ["status"]),
+                       "bookings": bookings})
+
+
+def status_events_run(db: Ledger) -> Run:
+    """Apply staff signings and cancellations to bookings, agreements,
+    instalments and units; per booking the latest event wins.
+
+    The result lists each affected booking with the event that decided it."""
+    signed = ledger.sign_agreements(db).select(
+        "booking_id", "agreement_id", F.col("signed_at").alias("at"), F.lit(0).alias("step"),
+        F.lit("signed").alias("event"))
+    cancelled_b = ledger.cancel_bookings(db).select(
+        "booking_id", F.lit(None).cast("bigint").alias("agreement_id"), F.col("cancelled_at").alias("at"),
+        F.lit(1).alias("step"), F.lit("cancelled").alias("event"))
+    cancelled_a = ledger.cancel_agreements(db).select(
+        "booking_id", F.lit(None).cast("bigint").alias("agreement_id"), F.col("cancelled_at").alias("at"),
+        F.lit(1).alias("step"), F.lit("cancelled").alias("event"))
+    last = (signed.unionByName(cancelled_b).unionByName(cancelled_a)
+            .groupBy("booking_id")
+            .agg(F.max_by(F.struct("event", "agreement_id", "at"), F.struct("at", "step")).alias("e"))
+            .select("booking_id", "e.event", "e.agreement_id", "e.at"))
+    last = stage(last)
+    is_cancel = F.col("event") == "cancelled"
+    booking_status = last.select("booking_id", F.when(is_cancel, "Cancelled")
+                                 .otherwise("Payment Collection").alias("booking_status"))
+    units = (last.join(db.bookings.select("booking_id", "unit_id"), "booking_id")
+             .groupBy("unit_id").agg(F.max_by(F.col("event"), F.col("at")).alias("event"))
+             .select("unit_id", F.when(F.col("event") == "cancelled", "Available")
+                     .otherwise("Payment Collection").alias("status")))
+    agreements = db.agreements.join(last.select("booking_id", "event", F.col("agreement_id").alias("_signed")),
+                                    "booking_id", "left")
+    agreement_status = (F.when(F.col("event") == "cancelled", F.lit("Cancelled"))
+                        .when(F.col("_signed") == F.col("agreement_id"), F.lit("Done"))
+                        .otherwise(F.col("agreement_status")))
+    cancelled_ids = last.filter(is_cancel).select("booking_id", F.lit("Cancelled").alias("status"))
+    instalments = (db.instalments.join(cancelled_ids.withColumnRenamed("status", "_c"), "booking_id", "left")
+                   .withColumn("status", F.coalesce("_c", "status")).select(*db.instalments.columns))
+    tables = {
+        "bookings": _overlay(db.bookings, booking_status, "booking_id", ["booking_status"]),
+        "units": _overlay(db.units, units, "unit_id", ["status"]),
+        "agreements": agreements.withColumn("agreement_status", agreement_status)
+                                .select(*db.agreements.columns),
+        "instalments": instalments,
+    }
+    return Run(last, tables)

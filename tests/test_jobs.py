@@ -106,3 +106,46 @@ def test_lifecycle_final_status_is_last_write(spark, db):
     last = hist.filter("is_last").groupBy("booking_id").count().filter("count > 1")
     assert last.count() == 0
     assert hist.select("booking_id").distinct().count() == db.bookings.count()
+
+
+def test_cascade_run_writes_only_when_unblocked(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    db = ledger(spark,
+                projects=[dict(project_id=1, project_name="A"), dict(project_id=2, project_name="B")],
+                towers=[dict(block_id=10, project_id=1, block_code="A")],
+                units=[dict(unit_id=100, project_id=1, block_id=10, unit_number="1")],
+                bookings=[dict(booking_id=5, project_id=2, unit_id=100, client_id=1, booking_code="X",
+                               booking_price=D("1"), total_paid=D("0"), created_at=t0)])
+    blocked = jobs.cascade_delete_run(db, [1])
+    assert blocked.tables == {} and blocked.result.count() == 1
+    done = jobs.cascade_delete_run(db, [1, 2])
+    assert done.tables["projects"].count() == 0 and done.tables["units"].count() == 0
+
+
+def test_latest_status_event_wins(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    db = ledger(spark,
+                bookings=[dict(booking_id=1, booking_code="A", unit_id=7, booking_price=D("10"),
+                               total_paid=D("0"), booking_status="Completed", created_at=t0),
+                          dict(booking_id=2, booking_code="B", unit_id=8, booking_price=D("10"),
+                               total_paid=D("0"), booking_status="Holding", created_at=t0)],
+                agreements=[dict(agreement_id=11, booking_id=1, client_id=1, agreement_status="Pending"),
+                            dict(agreement_id=12, booking_id=2, client_id=1, agreement_status="Pending")],
+                units=[dict(unit_id=7, status="Sold"), dict(unit_id=8, status="Hold")],
+                instalments=[dict(schedule_id=201, booking_id=2, instalment_no=1, due_amount=D("10"),
+                                  status="Paid", created_at=t0)],
+                status_events=[
+                    dict(event_id=1, event_time=t0, entity="agreement", entity_id=11, new_status="Done",
+                         changed_by="a"),
+                    dict(event_id=2, event_time=t0, entity="agreement", entity_id=12, new_status="Done",
+                         changed_by="a"),
+                    dict(event_id=3, event_time=t0 + dt.timedelta(days=1), entity="booking", entity_id=2,
+                         new_status="Cancelled", changed_by="a")])
+    run = jobs.status_events_run(db)
+    b = {r.booking_id: r.booking_status for r in run.tables["bookings"].collect()}
+    u = {r.unit_id: r.status for r in run.tables["units"].collect()}
+    a = {r.agreement_id: r.agreement_status for r in run.tables["agreements"].collect()}
+    i = {r.schedule_id: r.status for r in run.tables["instalments"].collect()}
+    assert b == {1: "Payment Collection", 2: "Cancelled"}
+    assert u == {7: "Payment Collection", 8: "Available"}
+    assert a == {11: "Done", 12: "Cancelled"} and i == {201: "Cancelled"}
