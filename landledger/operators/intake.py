@@ -56,8 +56,16 @@ def earliest_claims(rows: DataFrame, key: str, candidate: Column,
             .drop("_cand", "_first"))
 
 
-def _existing(values: DataFrame, col: str) -> DataFrame:
-    return values.select(col).filter(F.col(col).isNotNull()).distinct().withColumn("_exists", F.lit(True))
+def _existing(values: DataFrame, col: str, asked: DataFrame) -> DataFrame:
+    """Distinct values of `col` in `values` that also occur in `asked`.
+
+    The form rows asking are far fewer than the stored rows (receipts above
+    all), so the stored table is first semi-joined to the asked keys: the
+    small side is broadcast when its size allows, and only matching keys are
+    shuffled for the distinct."""
+    keys = asked.select(col).filter(F.col(col).isNotNull()).distinct()
+    return (values.select(col).join(keys, col, "left_semi").distinct()
+            .withColumn("_exists", F.lit(True)))
 
 
 # --- clients -----------------------------------------------------------------
@@ -66,7 +74,7 @@ def judge_clients(db: Ledger) -> DataFrame:
     """Cleaned ticked client rows with `rule` (NULL when accepted)."""
     rows = clean_client_cells(ticked(db.sheet_rows, CLIENT_SHEET))
     existing = _existing(db.buyers.select(clean_text(F.col("client_code")).alias("client_code")),
-                         "client_code")
+                         "client_code", rows)
     pre = first_rule((F.col("client_code").isNull(), "missing_code"),
                      (F.col("client_name").isNull(), "missing_name"))
     r = rows.join(existing, "client_code", "left").withColumn("_pre", pre)
@@ -111,17 +119,21 @@ FROM x LEFT JOIN f ON f.client_code = x.client_code
 
 # --- bookings ----------------------------------------------------------------
 
-def client_lookup(db: Ledger) -> DataFrame:
+def client_lookup(db: Ledger, asked: DataFrame | None = None) -> DataFrame:
     """(client_code, client_id, _since) for stored buyers; `_since` NULL means
-    the buyer exists before any form row."""
-    return (db.buyers.groupBy("client_code").agg(F.min("client_id").alias("client_id"))
+    the buyer exists before any form row. With `asked`, only its codes."""
+    buyers = db.buyers if asked is None else db.buyers.join(
+        asked.select("client_code").distinct(), "client_code", "left_semi")
+    return (buyers.groupBy("client_code").agg(F.min("client_id").alias("client_id"))
             .withColumn("_since", F.lit(None).cast("struct<edited_at:timestamp,row_number:bigint>")))
 
 
-def booking_lookup(db: Ledger) -> DataFrame:
+def booking_lookup(db: Ledger, asked: DataFrame | None = None) -> DataFrame:
     """(booking_code, booking_id, project_id, _since) for stored bookings,
-    the lowest booking_id per code."""
-    first = (db.bookings.groupBy("booking_code")
+    the lowest booking_id per code. With `asked`, only its codes."""
+    bookings = db.bookings if asked is None else db.bookings.join(
+        asked.select("booking_code").distinct(), "booking_code", "left_semi")
+    first = (bookings.groupBy("booking_code")
              .agg(F.min_by(F.struct("booking_id", "project_id"), F.col("booking_id")).alias("b")))
     return first.select("booking_code", F.col("b.booking_id").alias("booking_id"),
                         F.col("b.project_id").alias("project_id"),
@@ -155,9 +167,9 @@ def judge_bookings(db: Ledger, clients: DataFrame | None = None) -> DataFrame:
              .agg(F.min("unit_id").alias("unit_id")))
     r = (rows.join(projects, "project_name", "left")
          .join(units, ["project_id", "unit_number"], "left"))
-    r = _resolve(r, clients if clients is not None else client_lookup(db),
+    r = _resolve(r, clients if clients is not None else client_lookup(db, rows),
                  "client_code", ["client_id"])
-    r = r.join(_existing(db.bookings, "booking_code"), "booking_code", "left")
+    r = r.join(_existing(db.bookings, "booking_code", rows), "booking_code", "left")
     checks = broadcast_if_small(template_checks(db))
     r = (r.join(checks, r.schedule_template == checks.template_name, "left")
          .withColumn("_bad_template", F.col("schedule_template").isNotNull()
@@ -250,9 +262,9 @@ def judge_payments(db: Ledger, bookings: DataFrame | None = None,
     if rows is None:
         rows = clean_payment_cells(ticked(db.sheet_rows, PAYMENT_SHEET))
     rows = rows.withColumn("_ord", arrival_order())
-    r = _resolve(rows, bookings if bookings is not None else booking_lookup(db),
+    r = _resolve(rows, bookings if bookings is not None else booking_lookup(db, rows),
                  "booking_code", ["booking_id", "project_id"])
-    r = r.join(_existing(db.receipts, "receipt_no"), "receipt_no", "left")
+    r = r.join(_existing(db.receipts, "receipt_no", rows), "receipt_no", "left")
     amount = F.coalesce(F.col("amount"), F.lit(0))
     pre = first_rule((F.col("booking_code").isNull(), "missing_booking_code"),
                      (F.col("receipt_no").isNull(), "missing_receipt_no"),

@@ -20,12 +20,12 @@ from landledger.functions.money import MONEY_SUM
 from landledger.operators import checks, intake, ledger, outbox, reports
 from landledger.plans.publish import publish, stage
 from landledger.sources.sheets import (
-    BOOKING_SHEET, CLIENT_SHEET, PAYMENT_SHEET, route_submissions, with_cells,
+    BOOKING_SHEET, CLIENT_SHEET, PAYMENT_SHEET, clean_booking_cells, clean_payment_cells,
+    route_submissions, ticked, with_cells,
 )
 from landledger.sources.tables import Ledger
 
 OPEN_STATUSES = ledger.OPEN_STATUSES
-NO_SINCE = "struct<edited_at:timestamp,row_number:bigint>"
 
 
 @dataclass
@@ -67,7 +67,8 @@ def sheet_intake_run(db: Ledger, now: dt.datetime) -> Run:
                                     "client_code")
                     .select("client_code", "client_id",
                             F.struct("edited_at", "row_number").alias("_since")))
-    client_lookup = intake.client_lookup(db).unionByName(client_since)
+    asked_clients = clean_booking_cells(ticked(db.sheet_rows, BOOKING_SHEET)).select("client_code")
+    client_lookup = intake.client_lookup(db, asked_clients).unionByName(client_since)
 
     bookings = intake.judge_bookings(db, clients=client_lookup)
     accepted_b = bookings.filter("accepted")
@@ -77,7 +78,8 @@ def sheet_intake_run(db: Ledger, now: dt.datetime) -> Run:
                      .join(accepted_b.select("booking_code", "edited_at", "row_number"), "booking_code")
                      .select("booking_code", "booking_id", "project_id",
                              F.struct("edited_at", "row_number").alias("_since")))
-    booking_lookup = intake.booking_lookup(db).unionByName(booking_since)
+    asked_bookings = clean_payment_cells(ticked(db.sheet_rows, PAYMENT_SHEET)).select("booking_code")
+    booking_lookup = intake.booking_lookup(db, asked_bookings).unionByName(booking_since)
 
     payments = intake.judge_payments(db, bookings=booking_lookup)
     new_receipts = stage(intake.new_receipts(payments.filter("accepted"),
