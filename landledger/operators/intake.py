@@ -209,7 +209,14 @@ def _sql_number(field: str, cast: str = "DECIMAL(12,2)") -> str:
     return f"TRY_CAST(round({value}, 2) AS {cast})"
 
 
-INGEST_BOOKINGS_SQL = f"""
+STORED_CLIENTS_SQL = """(SELECT client_code, client_id, CAST(NULL AS TIMESTAMPTZ) AS since_at,
+          CAST(NULL AS BIGINT) AS since_row FROM buyers)"""
+
+
+def ingest_bookings_sql(clients: str = STORED_CLIENTS_SQL, extra: str = "") -> str:
+    """Booking form rows judged in SQL; `clients` lists the buyers a row can
+    resolve, each from (since_at, since_row) on (NULL: always)."""
+    return f"""
 WITH r AS (SELECT row_number, edited_at, {_sql_text('booking_code')} AS booking_code,
                   {_sql_text('project_name')} AS project_name, {_sql_text('unit_number')} AS unit_number,
                   {_sql_text('client_code')} AS client_code,
@@ -228,8 +235,10 @@ x AS (SELECT r.*, p.project_id, u.unit_id, c.client_id,
         ON p.project_name = r.project_name
       LEFT JOIN (SELECT project_id, unit_number, min(unit_id) AS unit_id FROM units GROUP BY 1, 2) u
         ON u.project_id = p.project_id AND u.unit_number = r.unit_number
-      LEFT JOIN (SELECT client_code, min(client_id) AS client_id FROM buyers GROUP BY 1) c
-        ON c.client_code = r.client_code
+      LEFT JOIN (SELECT r.row_number, min(l.client_id) AS client_id
+                 FROM r JOIN {clients} l ON l.client_code = r.client_code
+                  AND (l.since_at IS NULL OR (l.since_at, l.since_row) < (r.edited_at, r.row_number))
+                 GROUP BY r.row_number) c ON c.row_number = r.row_number
       LEFT JOIN t ON t.template_name = r.schedule_template),
 y AS (SELECT x.*, CASE WHEN booking_code IS NULL THEN 'missing_booking_code'
                        WHEN client_code IS NULL THEN 'missing_client_code'
@@ -245,11 +254,14 @@ z AS (SELECT y.*, coalesce(pre,
           CASE WHEN bad_template THEN 'invalid_template' END) AS rule
       FROM y LEFT JOIN f ON f.booking_code = y.booking_code)
 SELECT row_number, booking_code, project_id, unit_id, client_id, booking_price,
-       agreement_threshold_amount, schedule_template, rule IS NULL AS accepted, rule
+       agreement_threshold_amount, schedule_template, rule IS NULL AS accepted, rule{extra}
 FROM z
 """
 
 
+INGEST_BOOKINGS_SQL = ingest_bookings_sql()
+
+
 # --- payments ----------------------------------------------------------------
 
 def judge_payments(db: Ledger, bookings: DataFrame | None = None,
@@ -313,7 +325,14 @@ def payment_cells_sql(source: str) -> str:
 FROM {source}"""
 
 
-INGEST_PAYMENTS_SQL = f"""
+STORED_BOOKINGS_SQL = """(SELECT booking_code, booking_id, project_id,
+          CAST(NULL AS TIMESTAMPTZ) AS since_at, CAST(NULL AS BIGINT) AS since_row FROM bookings)"""
+
+
+def ingest_payments_sql(bookings: str = STORED_BOOKINGS_SQL, extra: str = "") -> str:
+    """Payment form rows judged in SQL; `bookings` lists the bookings a row
+    can resolve, each from (since_at, since_row) on (NULL: always)."""
+    return f"""
 WITH r AS ({payment_cells_sql(_TICKED.format(sheet='Payments_Responses'))}),
 x AS (SELECT r.*, b.booking_id, b.project_id,
              r.receipt_no IN (SELECT receipt_no FROM receipts) AS known,
@@ -323,9 +342,11 @@ x AS (SELECT r.*, b.booking_id, b.project_id,
                   WHEN r.payment_date IS NULL THEN 'missing_payment_date'
                   WHEN r.amount = 0 THEN 'zero_amount'
                   WHEN b.booking_id IS NULL THEN 'unknown_booking' END AS pre
-      FROM r LEFT JOIN (SELECT booking_code, arg_min(booking_id, booking_id) AS booking_id,
-                               arg_min(project_id, booking_id) AS project_id
-                        FROM bookings GROUP BY 1) b ON b.booking_code = r.booking_code),
+      FROM r LEFT JOIN (SELECT r.row_number, arg_min(l.booking_id, l.booking_id) AS booking_id,
+                               arg_min(l.project_id, l.booking_id) AS project_id
+                        FROM r JOIN {bookings} l ON l.booking_code = r.booking_code
+                         AND (l.since_at IS NULL OR (l.since_at, l.since_row) < (r.edited_at, r.row_number))
+                        GROUP BY r.row_number) b ON b.row_number = r.row_number),
 f AS (SELECT receipt_no, min((edited_at, row_number)) AS first FROM x
       WHERE pre IS NULL AND NOT known AND NOT mismatch GROUP BY receipt_no),
 z AS (SELECT x.*, coalesce(pre,
@@ -333,10 +354,13 @@ z AS (SELECT x.*, coalesce(pre,
           CASE WHEN mismatch THEN 'amount_mismatch' END) AS rule
       FROM x LEFT JOIN f ON f.receipt_no = x.receipt_no)
 SELECT row_number, booking_code, receipt_no, booking_id, project_id, payment_date, amount,
-       basic_amount, gst_amount, rule IS NULL AS accepted, rule
+       basic_amount, gst_amount, rule IS NULL AS accepted, rule{extra}
 FROM z
 """
 
+
+INGEST_PAYMENTS_SQL = ingest_payments_sql()
+
 CLEAN_SUBMISSIONS_SQL = f"""
 SELECT row_number, booking_code,
        instalment_no, receipt_no, payment_date,

@@ -429,3 +429,44 @@ def status_events_run(db: Ledger) -> Run:
         "instalments": instalments,
     }
     return Run(last, tables)
+
+
+def sheet_intake_run_sql() -> str:
+    """What sheet_intake_run reports, with the cross-sheet lookups in SQL."""
+    def edited(sheet):
+        return f"(SELECT row_number, edited_at FROM sheet_rows WHERE sheet_name = '{sheet}')"
+    return f"""
+WITH cs AS (SELECT c.*, s.edited_at FROM ({intake.INGEST_CLIENTS_SQL}) c
+            JOIN {edited('Clients_Responses')} s ON s.row_number = c.row_number),
+nc AS (SELECT client_code, row_number, edited_at,
+              (SELECT coalesce(max(client_id), 0) FROM buyers)
+              + row_number() OVER (ORDER BY edited_at, row_number) AS new_id
+       FROM cs WHERE accepted),
+cl AS (SELECT client_code, client_id, CAST(NULL AS TIMESTAMPTZ) AS since_at,
+              CAST(NULL AS BIGINT) AS since_row FROM buyers
+       UNION ALL SELECT client_code, new_id, edited_at, row_number FROM nc),
+bs AS ({intake.ingest_bookings_sql("cl", ", edited_at")}),
+nb AS (SELECT booking_code, project_id, row_number, edited_at,
+              (SELECT coalesce(max(booking_id), 0) FROM bookings)
+              + row_number() OVER (ORDER BY edited_at, row_number) AS new_id
+       FROM bs WHERE accepted),
+bl AS (SELECT booking_code, booking_id, project_id, CAST(NULL AS TIMESTAMPTZ) AS since_at,
+              CAST(NULL AS BIGINT) AS since_row FROM bookings
+       UNION ALL SELECT booking_code, new_id, project_id, edited_at, row_number FROM nb),
+ps AS ({intake.ingest_payments_sql("bl", ", edited_at")}),
+np AS (SELECT row_number, (SELECT coalesce(max(payment_id), 0) FROM receipts)
+              + row_number() OVER (ORDER BY edited_at, row_number) AS new_id
+       FROM ps WHERE accepted),
+rules AS (SELECT 'Clients_Responses' AS sheet_name, cs.row_number, cs.rule, nc.new_id
+          FROM cs LEFT JOIN nc ON nc.row_number = cs.row_number
+          UNION ALL SELECT 'Bookings_Responses', bs.row_number, bs.rule, nb.new_id
+          FROM bs LEFT JOIN nb ON nb.row_number = bs.row_number
+          UNION ALL SELECT 'Payments_Responses', ps.row_number, ps.rule, np.new_id
+          FROM ps LEFT JOIN np ON np.row_number = ps.row_number),
+routed AS ({intake._ROUTE_SQL})
+SELECT r.sheet_name, r.row_number,
+       CASE WHEN coalesce(r.error, x.rule) IS NOT NULL THEN 'ERROR' ELSE 'SUCCESS' END AS system_status,
+       coalesce(r.error, x.rule, 'Row inserted successfully') AS system_message,
+       CAST(CASE WHEN coalesce(r.error, x.rule) IS NULL THEN x.new_id END AS BIGINT) AS new_id
+FROM routed r LEFT JOIN rules x ON x.sheet_name = r.sheet_name AND x.row_number = r.row_number
+"""

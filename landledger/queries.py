@@ -413,6 +413,7 @@ def reference_sql() -> dict[str, str]:
         "append_with_defaults": intake.append_with_defaults_sql(AS_OF, NOW),
         "booking_onboarding_run": jobs.booking_onboarding_run_sql(AS_OF, NOW),
         "payment_posting_run": jobs.PAYMENT_POSTING_RUN_SQL,
+        "sheet_intake_run": jobs.sheet_intake_run_sql(),
         "ledger_rebuild_run": jobs.LEDGER_REBUILD_RUN_SQL,
         "daily_reminder_run": jobs.daily_reminder_run_sql(AS_OF),
         "staged_schedule_import_run": jobs.staged_schedule_import_run_sql(NOW),
