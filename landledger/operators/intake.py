@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from landledger.functions.ids import dense_index, next_id
 from landledger.functions.joins import broadcast_if_small
+from landledger.functions.lineage import stage
 from landledger.functions.money import MONEY
 from landledger.functions.parse import (
     clean_text, parse_amount, parse_calendar_date, parse_count, parse_percent,
@@ -72,7 +73,7 @@ def _existing(values: DataFrame, col: str, asked: DataFrame) -> DataFrame:
 
 def judge_clients(db: Ledger) -> DataFrame:
     """Cleaned ticked client rows with `rule` (NULL when accepted)."""
-    rows = clean_client_cells(ticked(db.sheet_rows, CLIENT_SHEET))
+    rows = stage(clean_client_cells(ticked(db.sheet_rows, CLIENT_SHEET)))
     existing = _existing(db.buyers.select(clean_text(F.col("client_code")).alias("client_code")),
                          "client_code", rows)
     pre = first_rule((F.col("client_code").isNull(), "missing_code"),
@@ -159,8 +160,8 @@ def judge_bookings(db: Ledger, clients: DataFrame | None = None) -> DataFrame:
 
     `clients` is the client lookup; a run that also appends new buyers passes
     them in with the time from which they exist."""
-    rows = (clean_booking_cells(ticked(db.sheet_rows, BOOKING_SHEET))
-            .withColumn("_ord", arrival_order()))
+    rows = stage(clean_booking_cells(ticked(db.sheet_rows, BOOKING_SHEET))
+                 .withColumn("_ord", arrival_order()))
     projects = broadcast_if_small(
         db.projects.groupBy("project_name").agg(F.min("project_id").alias("project_id")))
     units = (db.units.groupBy("project_id", "unit_number")
@@ -273,7 +274,7 @@ def judge_payments(db: Ledger, bookings: DataFrame | None = None,
     form rows, e.g. with a stream's micro-batch."""
     if rows is None:
         rows = clean_payment_cells(ticked(db.sheet_rows, PAYMENT_SHEET))
-    rows = rows.withColumn("_ord", arrival_order())
+    rows = stage(rows.withColumn("_ord", arrival_order()))
     r = _resolve(rows, bookings if bookings is not None else booking_lookup(db, rows),
                  "booking_code", ["booking_id", "project_id"])
     r = r.join(_existing(db.receipts, "receipt_no", rows), "receipt_no", "left")

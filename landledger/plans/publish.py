@@ -17,7 +17,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.session import checkpoint_dir
+from landledger.functions.lineage import stage
+
+__all__ = ["publish", "latest_version", "stage"]
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, version: str) -> str:
@@ -41,13 +43,3 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
         return None
     row = m.agg(F.max("version")).first()
     return row[0] if row else None
-
-
-def stage(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an intermediate result that later steps reuse.
-
-    Uses a reliable checkpoint in the cluster's shared checkpoint folder, so
-    a lost executor does not force the whole chain to be recomputed."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
