@@ -599,9 +599,13 @@ def lifecycle_events(db: Ledger) -> DataFrame:
     step, ref_id, booking_status, agreement_status, unit_status); a NULL
     status leaves that status unchanged.
 
-    Receipts only change statuses where the running paid total first reaches
-    the agreement threshold or the price, so each booking contributes at most
-    two receipt events however many receipts it has."""
+    A receipt writes statuses when the running paid total first reaches the
+    agreement threshold (once: afterwards an agreement exists) and whenever
+    the total stands at or above the price (Completed / Sold, written again
+    by every such receipt). Repeating the same write changes nothing, so only
+    the first paid-up receipt overall and the first one after each staff
+    signing or cancellation are kept: a booking contributes a bounded number
+    of receipt events however many receipts it has."""
     b = db.bookings.select("booking_id", "unit_id", "created_at")
     receipt_time = db.once("receipts").select(F.col("payment_id").alias("ref_id"),
                                               F.col("created_at").alias("event_time"))
@@ -620,9 +624,7 @@ def lifecycle_events(db: Ledger) -> DataFrame:
                    .join(receipt_time, "ref_id"),
                    "agreement_threshold_reached", STEP_AGREEMENT, "Agreement Pending", "Pending",
                    "Ready for Agreement")
-    completed = ev(complete_bookings(db).select("booking_id", F.col("completing_payment_id").alias("ref_id"))
-                   .join(receipt_time, "ref_id"),
-                   "fully_paid", STEP_COMPLETED, "Completed", None, "Sold")
+    completed = complete_bookings(db).select("booking_id", F.col("completing_payment_id").alias("ref_id"))
     events = db.once("status_events")
     agreements = db.agreements.select("agreement_id", "booking_id").dropDuplicates(["agreement_id"])
     signed = ev(events.filter((F.col("entity") == "agreement") & (F.col("new_status") == "Done"))
@@ -637,11 +639,42 @@ def lifecycle_events(db: Ledger) -> DataFrame:
                    .select("booking_id", "event_time", F.col("event_id").alias("ref_id")))
     cancelled = ev(cancelled_b.unionByName(cancelled_a), "cancelled", STEP_CANCELLED,
                    "Cancelled", "Cancelled", "Available")
+    staff = signed.unionByName(cancelled).select("booking_id", "event_time", "ref_id")
+    again = paid_up_after(db, staff)
+    completed = ev(completed.unionByName(again).distinct().join(receipt_time, "ref_id"),
+                   "fully_paid", STEP_COMPLETED, "Completed", None, "Sold")
     all_events = booked.unionByName(agreement).unionByName(completed).unionByName(signed) \
         .unionByName(cancelled)
     return all_events.join(b.select("booking_id", "unit_id"), "booking_id")
 
 
+def paid_up_after(db: Ledger, staff: DataFrame) -> DataFrame:
+    """Per staff event (booking_id, event_time, ref_id): the first receipt of
+    the booking arriving after it whose running paid total is at or above the
+    price, as (booking_id, ref_id = payment_id).
+
+    The paid-up receipts of a booking can be very many, so they are first
+    summarised per chunk of payment ids (latest arrival per chunk); an event
+    meets only the chunk summaries, then the rows of the one chunk that holds
+    its answer."""
+    rec = db.once("receipts").select("payment_id", "booking_id", "amount", "created_at")
+    rows, chunks = chunked_running_total(rec, "booking_id", "payment_id", "amount", out="running")
+    prices = db.bookings.select("booking_id", F.col("booking_price").alias("price"))
+    limits = chunks.select("booking_id", CHUNK).join(prices, "booking_id")
+    paid_up = (rows.join(limits, ["booking_id", CHUNK])
+               .filter(F.col("running") >= F.col("price"))
+               .select("booking_id", CHUNK, "payment_id", "created_at"))
+    latest = paid_up.groupBy("booking_id", CHUNK).agg(F.max("created_at").alias("_latest"))
+    first_chunk = (staff.join(latest, "booking_id")
+                   .filter(F.col("_latest") > F.col("event_time"))
+                   .groupBy("booking_id", "ref_id", "event_time").agg(F.min(CHUNK).alias(CHUNK)))
+    return (first_chunk.withColumnRenamed("ref_id", "_event")
+            .join(paid_up, ["booking_id", CHUNK])
+            .filter(F.col("created_at") > F.col("event_time"))
+            .groupBy("booking_id", "_event").agg(F.min("payment_id").alias("ref_id"))
+            .select("booking_id", "ref_id"))
+
+
 def booking_lifecycle(db: Ledger) -> DataFrame:
     """Booking, agreement and unit status after every status-changing event,
     replayed in (event_time, step) order; the last write wins. `is_last`

@@ -140,3 +140,32 @@ def test_cancel_twice_equals_once(spark):
     got = [(r.booking_id, r.cancelled_at, r.unit_status, r.instalments_cancelled, r.total_paid)
            for r in L.cancel_bookings(db).collect()]
     assert got == [(1, T0, "Available", 3, D("0.00"))]
+
+
+def test_lifecycle_receipt_after_cancellation_revives_booking(spark):
+    """Last write wins: a receipt arriving after a cancellation, with the
+    booking still fully paid, marks it Completed again."""
+    t = [T0 + dt.timedelta(days=d) for d in range(6)]
+    db = ledger(
+        spark,
+        bookings=[dict(booking_id=1, booking_code="BK1", unit_id=7, client_id=3,
+                       booking_price=D("100.00"), agreement_threshold_amount=D("20.00"),
+                       total_paid=D("0"), booking_status="Holding", created_at=t[0])],
+        receipts=[dict(payment_id=10, booking_id=1, project_id=1, receipt_no="R1", amount=D("100.00"),
+                       basic_amount=D("100.00"), gst_amount=D("0"), created_at=t[1]),
+                  dict(payment_id=11, booking_id=1, project_id=1, receipt_no="R2", amount=D("5.00"),
+                       basic_amount=D("5.00"), gst_amount=D("0"), created_at=t[3]),
+                  dict(payment_id=12, booking_id=1, project_id=1, receipt_no="R3", amount=D("5.00"),
+                       basic_amount=D("5.00"), gst_amount=D("0"), created_at=t[4])],
+        status_events=[dict(event_id=1, event_time=t[2], entity="booking", entity_id=1,
+                            new_status="Cancelled", changed_by="a")])
+    hist = sorted(L.booking_lifecycle(db).collect(),
+                  key=lambda r: (r.event_time, r.ref_id, r.event == "fully_paid"))
+    assert [(r.event, r.booking_status, r.unit_status) for r in hist] == [
+        ("booked", "Holding", "Hold"),
+        ("agreement_threshold_reached", "Agreement Pending", "Ready for Agreement"),
+        ("fully_paid", "Completed", "Sold"),
+        ("cancelled", "Cancelled", "Available"),
+        ("fully_paid", "Completed", "Sold")]
+    assert [r.ref_id for r in hist][-1] == 11 and hist[-1].is_last
+    assert hist[-1].unit_final_status == "Sold"
