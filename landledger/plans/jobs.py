@@ -168,9 +168,10 @@ def ledger_state(db: Ledger) -> dict[str, DataFrame]:
                       .join(completed.select("booking_id", F.col("booking_status").alias("_done")),
                             "booking_id", "full")
                       .select("booking_id", F.coalesce("_done", "booking_status").alias("booking_status")))
-    bookings = _overlay(_overlay(db.bookings, totals.withColumn("total_paid", F.col("total_paid")
-                                                                  .cast("decimal(12,2)")),
-                                 "booking_id", ["total_paid"]),
+    # The paid total is widened to the width of a sum: one bulk booking's
+    # receipts can exceed what a single money value holds.
+    wide = db.bookings.withColumn("total_paid", F.col("total_paid").cast(MONEY_SUM))
+    bookings = _overlay(_overlay(wide, totals, "booking_id", ["total_paid"]),
                         booking_status, "booking_id", ["booking_status"])
     unit_status = (created.select("unit_id", "unit_status")
                    .join(completed.select("unit_id", F.col("unit_status").alias("_sold")), "unit_id", "full")
