@@ -149,3 +149,19 @@ def test_latest_status_event_wins(spark):
     assert b == {1: "Payment Collection", 2: "Cancelled"}
     assert u == {7: "Payment Collection", 8: "Available"}
     assert a == {11: "Done", 12: "Cancelled"} and i == {201: "Cancelled"}
+
+
+def test_dense_index_is_ordered_consecutive_and_stable(spark):
+    import random
+    from landledger.functions.ids import dense_index
+    rnd = random.Random(3)
+    base = dt.datetime(2024, 1, 1)
+    rows = [(base + dt.timedelta(minutes=rnd.randint(0, 10_000)), i) for i in range(3000)]
+    rows.append((None, 99999))
+    df = spark.createDataFrame(rows, "edited_at timestamp, row_number bigint").repartition(7)
+    got = dense_index(df, ["edited_at", "row_number"], "id", start=101, buckets=16)
+    first, second = sorted(got.collect(), key=lambda r: r.id), sorted(got.collect(), key=lambda r: r.id)
+    assert first == second
+    assert [r.id for r in first] == list(range(101, 101 + len(rows)))
+    keys = [(r.edited_at is not None, r.edited_at or base, r.row_number) for r in first]
+    assert keys == sorted(keys)

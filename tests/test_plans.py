@@ -31,9 +31,9 @@ def formatted_plan(df) -> str:
 def test_plan_has_no_slow_path(spark, data_dir, name):
     plan = formatted_plan(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001")))
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|CartesianProduct|BroadcastNestedLoopJoin", plan)
-    # Unpartitioned windows are only allowed over the per-partition counts of
-    # id assignment (one row per partition).
+    # Unpartitioned windows are only allowed over the per-bucket counts of
+    # id assignment (one row per bucket).
     for args in re.findall(r"\(\d+\) Window\n.*?Arguments: (.*?)\n", plan, re.S):
         parts = args.split("], [")
         if len(parts) >= 2 and parts[1].strip("[] ") == "":
-            assert "_pid" in args, f"{name}: unpartitioned window {args}"
+            assert "_bucket" in args, f"{name}: unpartitioned window {args}"
