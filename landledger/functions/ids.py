@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 64
+# Target rows per bucket; more rows get more buckets.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def _as_number(col: Column, dtype: str) -> Column:
@@ -26,14 +28,15 @@ def _as_number(col: Column, dtype: str) -> Column:
 
 
 def dense_index(df: DataFrame, order: list[str], out: str,
-                start: Column | int = 1, buckets: int = BUCKETS) -> DataFrame:
+                start: Column | int = 1, buckets: int | None = None) -> DataFrame:
     """Add `out` = start, start+1, ... following `order`.
 
     Rows equal in every order column get distinct ids in an unspecified
     order among themselves."""
     dtype = dict(df.dtypes)[order[0]]
     key = _as_number(F.col(order[0]), dtype)
-    lo, hi = df.agg(F.min(key), F.max(key)).first()
+    lo, hi, n = df.agg(F.min(key), F.max(key), F.count("*")).first()
+    buckets = buckets or max(BUCKETS, -(-n // ROWS_PER_BUCKET))
     if lo is None:
         bucket = F.lit(0)
     else:
