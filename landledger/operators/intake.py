@@ -19,9 +19,7 @@ from landledger.functions.ids import dense_index, next_id
 from landledger.functions.joins import broadcast_if_small
 from landledger.functions.lineage import stage
 from landledger.functions.money import MONEY
-from landledger.functions.parse import (
-    clean_text, parse_amount, parse_calendar_date, parse_count, parse_percent,
-)
+from landledger.functions.parse import clean_text
 from landledger.operators.ledger import (
     DEFAULT_THRESHOLD_PERCENT, template_checks, template_rows,
 )

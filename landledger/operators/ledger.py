@@ -125,7 +125,7 @@ WITH t AS (SELECT DISTINCT * FROM plan_templates),
 ok AS (SELECT template_name, max(instalment_no) AS last_no FROM t GROUP BY template_name
        HAVING sum(percentage) = 100.00 AND min(instalment_no) >= 1 AND max(instalment_no) <= 15),
 x AS (SELECT b.booking_id, b.booking_price, t.instalment_no, t.milestone_name, ok.last_no,
-             round(b.booking_price * t.percentage / 100, 2) AS share
+             round(b.booking_price * t.percentage * 0.01, 2) AS share
       FROM bookings b JOIN ok ON ok.template_name = b.schedule_template
       JOIN t ON t.template_name = ok.template_name)
 SELECT booking_id * 100 + instalment_no AS schedule_id, booking_id, instalment_no,
@@ -280,7 +280,7 @@ WITH r AS (SELECT payment_id, booking_id,
            FROM (SELECT DISTINCT ON (payment_id) * FROM receipts)),
 b AS (SELECT booking_id, client_id, unit_id,
              coalesce(agreement_threshold_amount,
-                      CAST(round(booking_price * coalesce(agreement_threshold_percent, 20) / 100, 2)
+                      CAST(round(booking_price * coalesce(agreement_threshold_percent, 20) * 0.01, 2)
                            AS DECIMAL(12,2))) AS threshold
       FROM bookings WHERE booking_id NOT IN (SELECT booking_id FROM agreements))
 SELECT b.booking_id, b.client_id, b.unit_id, min(r.payment_id) AS trigger_payment_id,

@@ -298,7 +298,7 @@ t AS (SELECT DISTINCT * FROM plan_templates),
 ok AS (SELECT template_name, max(instalment_no) AS last_no FROM t GROUP BY template_name
        HAVING sum(percentage) = 100.00 AND min(instalment_no) >= 1 AND max(instalment_no) <= 15),
 x AS (SELECT b.booking_id, b.booking_price, t.instalment_no, t.milestone_name, ok.last_no,
-             round(b.booking_price * t.percentage / 100, 2) AS share
+             round(b.booking_price * t.percentage * 0.01, 2) AS share
       FROM nb b JOIN ok ON ok.template_name = b.schedule_template
       JOIN t ON t.template_name = ok.template_name),
 plan AS (SELECT booking_id, instalment_no, milestone_name,

@@ -169,3 +169,13 @@ def test_lifecycle_receipt_after_cancellation_revives_booking(spark):
         ("fully_paid", "Completed", "Sold")]
     assert [r.ref_id for r in hist][-1] == 11 and hist[-1].is_last
     assert hist[-1].unit_final_status == "Sold"
+
+
+def test_plan_share_rounds_half_cent_away_from_zero(spark):
+    """26837550.00 * 33.33% is exactly 8944955.415: it rounds up."""
+    db = base_case(spark)
+    db = db.replace(bookings=ledger(spark, bookings=[dict(
+        booking_id=1, booking_code="BK1", unit_id=7, client_id=3, booking_price=D("26837550.00"),
+        total_paid=D("0"), schedule_template="Thirds", created_at=T0)]).bookings)
+    got = sorted((r.instalment_no, r.due_amount) for r in L.generate_schedules(db).collect())
+    assert got == [(1, D("8944955.42")), (2, D("8944955.42")), (3, D("8947639.16"))]
