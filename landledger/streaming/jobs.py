@@ -85,32 +85,49 @@ def payment_intake_result(spark: SparkSession, state: str) -> DataFrame:
 
 # --- ledger ----------------------------------------------------------------------------
 
+# A compacted copy of the money line is written every this many batches, so a
+# batch reads one snapshot plus the logs of the batches after it.
+COMPACT_EVERY = 20
+LINE_SCHEMA = "booking_id bigint, line decimal(22,2), paid decimal(22,2)"
+
+
+def _latest_line(spark: SparkSession, line_path: str, snap_path: str, batch_id: int) -> DataFrame:
+    """Per booking, the money line and paid total left by batches before
+    `batch_id`: the newest snapshot plus the logs written after it."""
+    snaps = _earlier(spark, snap_path, LINE_SCHEMA, batch_id)
+    newest = snaps.agg(F.max("batch_id")).first()[0]
+    logs = _earlier(spark, line_path, LINE_SCHEMA, batch_id)
+    if newest is not None:
+        logs = logs.filter(F.col("batch_id") > newest).unionByName(
+            snaps.filter(F.col("batch_id") == newest))
+    return (logs.groupBy("booking_id")
+            .agg(F.max_by(F.struct("line", "paid"), "batch_id").alias("s"))
+            .select("booking_id", F.col("s.line").alias("line"), F.col("s.paid").alias("paid")))
+
+
 def ledger_stream(db: Ledger, receipts: DataFrame, state: str, checkpoint: str,
                   trigger_once: bool = True) -> StreamingQuery:
     """Allocate receipts first-in-first-out as they arrive (in payment_id
     order), keeping per booking the money already allocated and paid, and
-    per instalment what has been allocated to it."""
+    per instalment what has been allocated to it.
+
+    A receipt delivered again is dropped by streaming deduplication on
+    payment_id, whose state lives in the checkpoint (no watermark: a copy may
+    arrive at any time)."""
     spark = db.spark
-    seen_path = os.path.join(state, "seen")
     line_path = os.path.join(state, "money_line")
+    snap_path = os.path.join(state, "money_line_snapshot")
     alloc_path = os.path.join(state, "allocations")
     status_path = os.path.join(state, "instalment_status")
     totals_path = os.path.join(state, "booking_totals")
     intervals = ledger.instalment_intervals(db)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = _earlier(spark, seen_path, "payment_id bigint", batch_id)
-        fresh = (batch.dropDuplicates(["payment_id"])
-                 .join(seen.select("payment_id"), "payment_id", "left_anti")
-                 .select("payment_id", "booking_id", "schedule_id", "amount").persist())
-        line = (_earlier(spark, line_path, "booking_id bigint, line decimal(22,2), paid decimal(22,2)",
-                         batch_id)
-                .groupBy("booking_id").agg(F.max_by(F.struct("line", "paid"), "batch_id").alias("s"))
-                .select("booking_id", F.col("s.line").alias("line"), F.col("s.paid").alias("paid")))
+        fresh = batch.select("payment_id", "booking_id", "schedule_id", "amount").persist()
+        line = _latest_line(spark, line_path, snap_path, batch_id).persist()
         allocations = ledger.overlap_allocations(ledger.fifo_receipts(fresh), intervals,
                                                  base=line.select("booking_id", F.col("line").alias("base")))
         _write_batch(allocations, alloc_path, batch_id)
-        _write_batch(fresh.select("payment_id"), seen_path, batch_id)
         moved = (fresh.groupBy("booking_id")
                  .agg(F.sum(F.when(F.col("schedule_id").isNull() & (F.col("amount") > 0),
                                    F.col("amount")).otherwise(0)).alias("d_line"),
@@ -121,15 +138,21 @@ def ledger_stream(db: Ledger, receipts: DataFrame, state: str, checkpoint: str,
                             (F.coalesce("paid", F.lit(0)) + F.col("d_paid")).cast(MONEY_SUM).alias("paid")))
         _write_batch(new_line, line_path, batch_id)
         _write_batch(new_line.select("booking_id", F.col("paid").alias("total_paid")), totals_path, batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            merged = (line.join(new_line.select("booking_id"), "booking_id", "left_anti")
+                      .unionByName(spark.read.parquet(os.path.join(line_path, f"batch_id={batch_id}"))))
+            _write_batch(merged, snap_path, batch_id)
         # Statuses of the instalments touched in this batch, from all allocations so far.
         touched = allocations.select("schedule_id").distinct()
         so_far = (spark.read.parquet(alloc_path).filter(F.col("batch_id") <= batch_id)
                   .join(touched, "schedule_id", "left_semi"))
         settled = ledger.settle_schedules(db, so_far.drop("batch_id")).join(touched, "schedule_id", "left_semi")
         _write_batch(settled, status_path, batch_id)
+        line.unpersist()
         fresh.unpersist()
 
-    writer = receipts.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    deduped = receipts.dropDuplicates(["payment_id"])
+    writer = deduped.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 

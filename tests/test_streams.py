@@ -54,7 +54,9 @@ def run_twice(spark, tmp_path, table, order_col, start, folder):
     start(streams.table_stream(spark, str(incoming), table, files_per_batch=1, schema=schema)).awaitTermination()
 
 
-def test_ledger_stream_equals_batch(spark, small, tmp_path):
+@pytest.mark.parametrize("compact_every", [20, 1])
+def test_ledger_stream_equals_batch(spark, small, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr(streams, "COMPACT_EVERY", compact_every)
     db = load_ledger(spark, small)
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     run_twice(spark, tmp_path, "receipts", "payment_id",
