@@ -700,3 +700,51 @@ def booking_lifecycle(db: Ledger) -> DataFrame:
     return hist.join(unit_final, "unit_id", "left").select(
         "booking_id", "unit_id", "event", "event_time", "ref_id", "booking_status",
         "agreement_status", "unit_status", "is_last", "unit_final_status")
+
+
+# --- collection ageing ------------------------------------------------------------
+
+AGE_BUCKETS = ((1, 30, "1-30"), (31, 60, "31-60"), (61, 90, "61-90"))
+LAST_AGE_BUCKET = "91+"
+
+
+def collection_ageing(db: Ledger, as_of: dt.date,
+                      allocations: DataFrame | None = None) -> DataFrame:
+    """Per project and age of debt as of a date: instalments past due
+    (Pending, Partially Paid or Overdue, due before `as_of`) that still have
+    money outstanding after first-in-first-out allocation, bucketed by days
+    past due (1-30, 31-60, 61-90, 91+), with their count and outstanding sum."""
+    alloc = allocations if allocations is not None else allocate_fifo(db)
+    late = db.once("instalments", F.col("status").isin(*OPEN_STATUSES, "Overdue")
+                   & (F.col("due_date") < F.lit(as_of)))
+    j = (late.select("schedule_id", "booking_id", "due_date", "due_amount")
+         .join(db.bookings.select("booking_id", "project_id"), "booking_id")
+         .join(allocated_per_schedule(alloc), "schedule_id", "left")
+         .withColumn("outstanding", (F.col("due_amount") - F.coalesce(F.col("allocated"), F.lit(0)))
+                     .cast("decimal(23,2)"))
+         .filter(F.col("outstanding") > 0)
+         .withColumn("days", F.datediff(F.lit(as_of), F.col("due_date"))))
+    bucket = F.lit(LAST_AGE_BUCKET)
+    for lo, hi, name in reversed(AGE_BUCKETS):
+        bucket = F.when(F.col("days").between(lo, hi), F.lit(name)).otherwise(bucket)
+    return (j.groupBy("project_id", bucket.alias("age_bucket"))
+            .agg(F.count("*").alias("instalment_count"),
+                 F.sum("outstanding").cast("decimal(23,2)").alias("outstanding")))
+
+
+def collection_ageing_sql(as_of: dt.date) -> str:
+    cases = " ".join(f"WHEN d BETWEEN {lo} AND {hi} THEN '{name}'" for lo, hi, name in AGE_BUCKETS)
+    return f"""
+WITH al AS ({ALLOCATE_FIFO_SQL}),
+per AS (SELECT schedule_id, sum(allocated_amount) AS allocated FROM al GROUP BY schedule_id),
+i AS (SELECT DISTINCT ON (schedule_id) * FROM instalments
+      WHERE status IN ('Pending', 'Partially Paid', 'Overdue') AND due_date < DATE '{as_of}'),
+x AS (SELECT b.project_id, i.due_amount - coalesce(per.allocated, 0) AS outstanding,
+             DATE '{as_of}' - i.due_date AS d
+      FROM i JOIN bookings b ON b.booking_id = i.booking_id
+      LEFT JOIN per ON per.schedule_id = i.schedule_id)
+SELECT project_id, CASE {cases} ELSE '{LAST_AGE_BUCKET}' END AS age_bucket,
+       count(*) AS instalment_count, CAST(sum(outstanding) AS DECIMAL(23,2)) AS outstanding
+FROM x WHERE outstanding > 0
+GROUP BY 1, 2
+"""

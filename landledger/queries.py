@@ -140,6 +140,10 @@ def overdue_exposure(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -
     return ledger.overdue_exposure(_db(spark, folder), as_of)
 
 
+def collection_ageing(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return ledger.collection_ageing(_db(spark, folder), as_of)
+
+
 # --- intake ---------------------------------------------------------------------
 
 def route_submissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,6 +385,7 @@ def reference_sql() -> dict[str, str]:
         "schedule_outstanding": ledger.SCHEDULE_OUTSTANDING_SQL,
         "unallocated_excess": ledger.UNALLOCATED_EXCESS_SQL,
         "overdue_exposure": ledger.overdue_exposure_sql(AS_OF),
+        "collection_ageing": ledger.collection_ageing_sql(AS_OF),
         "project_monthly_collections": reports.PROJECT_MONTHLY_COLLECTIONS_SQL,
         "route_submissions": sheets.ROUTE_SUBMISSIONS_SQL,
         "clean_submissions": intake.CLEAN_SUBMISSIONS_SQL,
