@@ -60,7 +60,7 @@ def sheet_intake_run(db: Ledger, now: dt.datetime) -> Run:
     bookings accepted from earlier booking rows. The three kinds depend on
     each other in one direction only, so each is judged in one pass with
     lookups that carry the time from which an entry exists."""
-    clients = intake.judge_clients(db)
+    clients = stage(intake.judge_clients(db))
     new_buyers = stage(intake.new_buyers(clients.filter("accepted"), next_id(db.buyers, "client_id"), now))
     new_client_rows = clients.filter("accepted").select("row_number", "edited_at", "client_code")
     client_since = (new_buyers.join(new_client_rows.select("client_code", "edited_at", "row_number"),
@@ -70,7 +70,7 @@ def sheet_intake_run(db: Ledger, now: dt.datetime) -> Run:
     asked_clients = clean_booking_cells(ticked(db.sheet_rows, BOOKING_SHEET)).select("client_code")
     client_lookup = intake.client_lookup(db, asked_clients).unionByName(client_since)
 
-    bookings = intake.judge_bookings(db, clients=client_lookup)
+    bookings = stage(intake.judge_bookings(db, clients=client_lookup))
     accepted_b = bookings.filter("accepted")
     new_bookings = stage(intake.new_bookings(accepted_b, next_id(db.bookings, "booking_id"),
                                              now.date(), now))
@@ -81,7 +81,7 @@ def sheet_intake_run(db: Ledger, now: dt.datetime) -> Run:
     asked_bookings = clean_payment_cells(ticked(db.sheet_rows, PAYMENT_SHEET)).select("booking_code")
     booking_lookup = intake.booking_lookup(db, asked_bookings).unionByName(booking_since)
 
-    payments = intake.judge_payments(db, bookings=booking_lookup)
+    payments = stage(intake.judge_payments(db, bookings=booking_lookup))
     new_receipts = stage(intake.new_receipts(payments.filter("accepted"),
                                              next_id(db.receipts, "payment_id"), now))
 
