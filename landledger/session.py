@@ -33,11 +33,19 @@ def build_session(app_name: str = "landledger", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
+    """The shared checkpoint folder the cluster names, if any.
+
+    The folder comes from the session (`spark.checkpoint.dir`) or from the
+    context; when only the session names it, the context is pointed at it so
+    that `DataFrame.checkpoint` writes there."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
+        spark.sparkContext.setCheckpointDir(value)
         return value
-    return spark.sparkContext.getCheckpointDir()
+    return None
 
 
 def state_folder(spark: SparkSession, name: str) -> str:
