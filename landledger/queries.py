@@ -369,7 +369,7 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- statements of the results in SQL, for DuckDB over the same tables ----------
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """SQL stating what each query returns, keyed by query name."""
     return {
         "check_required": checks.CHECK_REQUIRED_SQL,

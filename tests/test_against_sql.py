@@ -8,7 +8,7 @@ import pytest
 from landledger import queries
 from tests.compare import diff, duck
 
-CASES = sorted(queries.reference_sql())
+CASES = sorted(queries.result_sql())
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -24,5 +24,5 @@ def con(folder):
 @pytest.mark.parametrize("name", CASES)
 def test_query_matches_sql(spark, folder, con, name):
     df = getattr(queries, name)(spark, folder)
-    problem = diff(df, con, queries.reference_sql()[name])
+    problem = diff(df, con, queries.result_sql()[name])
     assert problem is None, f"{name}: {problem}"

@@ -76,7 +76,7 @@ def test_overdue_first_instalment_is_skipped(spark):
 
 
 def sequential_fifo(receipts, instalments):
-    """The reference rule written as a plain loop over receipts."""
+    """The allocation rule written as a plain loop over receipts."""
     open_ = {}
     for s in sorted(instalments, key=lambda s: (s["booking_id"], s["instalment_no"],
                                                  s["due_date"] is None, s["due_date"] or dt.date.min,

@@ -16,7 +16,7 @@ SKIP = {"stream_payment_intake", "stream_ledger", "stream_monthly_revenue",
         "sheet_intake_run", "cascade_delete"}
 NAMES = sorted(n for n, f in vars(queries).items()
                if inspect.isfunction(f) and f.__module__ == queries.__name__
-               and not n.startswith("_") and n != "reference_sql"
+               and not n.startswith("_") and n != "result_sql"
                and n not in SKIP)
 
 
