@@ -247,7 +247,9 @@ FROM bookings b LEFT JOIN (SELECT booking_id, sum(amount) AS s
 # --- agreements and completion ----------------------------------------------
 
 def _receipt_running_totals(db: Ledger) -> tuple[DataFrame, DataFrame]:
-    rec = db.once("receipts").select("payment_id", "booking_id", "amount")
+    # The same columns everywhere, so jobs needing several of these steps
+    # share one computation (Spark reuses identical exchanges in a plan).
+    rec = db.once("receipts").select("payment_id", "booking_id", "amount", "created_at")
     return chunked_running_total(rec, "booking_id", "payment_id", "amount", out="running")
 
 
@@ -657,8 +659,7 @@ def paid_up_after(db: Ledger, staff: DataFrame) -> DataFrame:
     summarised per chunk of payment ids (latest arrival per chunk); an event
     meets only the chunk summaries, then the rows of the one chunk that holds
     its answer."""
-    rec = db.once("receipts").select("payment_id", "booking_id", "amount", "created_at")
-    rows, chunks = chunked_running_total(rec, "booking_id", "payment_id", "amount", out="running")
+    rows, chunks = _receipt_running_totals(db)
     prices = db.bookings.select("booking_id", F.col("booking_price").alias("price"))
     limits = chunks.select("booking_id", CHUNK).join(prices, "booking_id")
     paid_up = (rows.join(limits, ["booking_id", CHUNK])
