@@ -104,7 +104,8 @@ def sheet_intake_run(db: Ledger, now: dt.datetime) -> Run:
     tables = {
         "buyers": db.buyers.unionByName(new_buyers, allowMissingColumns=True),
         "bookings": db.bookings.unionByName(new_bookings, allowMissingColumns=True),
-        "receipts": db.receipts.unionByName(new_receipts, allowMissingColumns=True),
+        # Exported copies are written once, so later jobs shuffle less.
+        "receipts": db.once("receipts").unionByName(new_receipts, allowMissingColumns=True),
         "sheet_rows": write_back(db.sheet_rows, report),
     }
     return Run(result, tables)
@@ -200,7 +201,8 @@ def payment_posting_run(db: Ledger, now: dt.datetime) -> Run:
     result = (state["allocations"].join(new.select("payment_id", "receipt_no"), "payment_id")
               .select("receipt_no", "booking_id", "schedule_id", "allocated_amount"))
     tables = {k: v for k, v in state.items() if not k.startswith("_")}
-    tables["receipts"] = posted.receipts
+    # Exported copies are written once, so later jobs shuffle less.
+    tables["receipts"] = posted.once("receipts")
     return Run(result, tables)
 
 

@@ -165,3 +165,32 @@ def test_dense_index_is_ordered_consecutive_and_stable(spark):
     assert [r.id for r in first] == list(range(101, 101 + len(rows)))
     keys = [(r.edited_at is not None, r.edited_at or base, r.row_number) for r in first]
     assert keys == sorted(keys)
+
+
+def test_integrity_audit_is_the_union_of_the_audits(spark, db):
+    audit = jobs.integrity_audit_run(db).result
+    parts = [checks.check_required(db), checks.check_domains(db), checks.check_unique(db),
+             checks.check_references(db), checks.check_payment_amounts(db)]
+    assert audit.count() == sum(p.count() for p in parts)
+    assert {r.audit for r in audit.select("audit").distinct().collect()} <= {
+        "required", "domain", "unique", "reference", "amount"}
+
+
+def test_dashboard_refresh_counts_match_datasets(spark, db, tmp_path):
+    run = jobs.dashboard_refresh_run(db)
+    counts = {r.dataset: r.row_count for r in run.result.collect()}
+    assert set(counts) == set(jobs.DASHBOARDS)
+    assert counts["unit_financial_summary"] == queries.unit_financial_summary(spark, db.folder).count()
+    folder = jobs.publish_run(run, str(tmp_path), "v1")
+    assert spark.read.parquet(os.path.join(folder, "monthly_revenue.parquet")).count() == counts["monthly_revenue"]
+
+
+def test_staged_payments_judge_every_row_once(spark, db):
+    got = queries.load_staged_payments(spark, db.folder)
+    staged = db.sheet_rows.filter(F.col("sheet_name") == "Payments_Responses_Old")
+    assert got.count() == staged.count() == got.select("row_number").distinct().count()
+    rules = {r.rule for r in got.select("rule").distinct().collect()}
+    assert rules <= {None, "missing_booking_code", "missing_receipt_no", "missing_payment_date",
+                     "zero_amount", "unknown_booking", "duplicate_receipt", "amount_mismatch",
+                     "project_mismatch"}
+    assert got.filter("accepted").filter("amount <> basic_amount + gst_amount").count() == 0
