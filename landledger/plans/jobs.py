@@ -155,9 +155,11 @@ def booking_onboarding_run(db: Ledger, as_of: dt.date, now: dt.datetime) -> Run:
     return Run(rows, tables)
 
 
-def ledger_state(db: Ledger) -> dict[str, DataFrame]:
+def ledger_state(db: Ledger, now: dt.datetime | None = None) -> dict[str, DataFrame]:
     """Allocations, settled instalments, booking totals and statuses, new
-    agreements and unit statuses derived from the stored tables."""
+    agreements and unit statuses derived from the stored tables. New
+    agreements carry the unit number of their booking's unit and are stamped
+    `now` (the job's start when not given)."""
     allocations = stage(ledger.allocate_fifo(db))
     settled = ledger.settle_schedules(db, allocations)
     totals = ledger.refresh_total_paid(db)
@@ -180,10 +182,13 @@ def ledger_state(db: Ledger) -> dict[str, DataFrame]:
     units = _overlay(db.units, unit_status, "unit_id", ["status"])
     numbered = dense_index(created, ["booking_id"], "agreement_id",
                            start=next_id(db.agreements, "agreement_id"))
-    new_agreements = numbered.select(
-        "agreement_id", "booking_id", "client_id",
-        F.lit(None).cast("string").alias("pan_number"), F.lit(None).cast("date").alias("agreement_date"),
-        "agreement_status")
+    stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    new_agreements = (numbered.join(db.units.select("unit_id", "unit_number")
+                                    .dropDuplicates(["unit_id"]), "unit_id", "left")
+                      .select("agreement_id", "booking_id", "client_id",
+                              F.lit(None).cast("string").alias("pan_number"),
+                              F.lit(None).cast("date").alias("agreement_date"),
+                              "agreement_status", "unit_number", stamp.alias("created_at")))
     agreements = db.agreements.unionByName(new_agreements, allowMissingColumns=True)
     return {"allocations": allocations, "instalments": instalments, "bookings": bookings,
             "units": units, "agreements": agreements, "_settled": settled,
@@ -197,7 +202,7 @@ def payment_posting_run(db: Ledger, now: dt.datetime) -> Run:
     judged = intake.judge_payments(db)
     new = stage(intake.new_receipts(judged.filter("accepted"), next_id(db.receipts, "payment_id"), now))
     posted = db.replace(receipts=db.receipts.unionByName(new, allowMissingColumns=True))
-    state = ledger_state(posted)
+    state = ledger_state(posted, now)
     result = (state["allocations"].join(new.select("payment_id", "receipt_no"), "payment_id")
               .select("receipt_no", "booking_id", "schedule_id", "allocated_amount"))
     tables = {k: v for k, v in state.items() if not k.startswith("_")}

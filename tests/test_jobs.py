@@ -194,3 +194,11 @@ def test_staged_payments_judge_every_row_once(spark, db):
                      "zero_amount", "unknown_booking", "duplicate_receipt", "amount_mismatch",
                      "project_mismatch"}
     assert got.filter("accepted").filter("amount <> basic_amount + gst_amount").count() == 0
+
+
+def test_posted_agreements_are_complete_rows(spark, db):
+    run = jobs.payment_posting_run(db, NOW)
+    new = run.tables["agreements"].join(db.agreements.select("agreement_id"), "agreement_id", "left_anti")
+    assert new.count() > 0
+    assert new.filter("unit_number IS NULL OR created_at IS NULL OR client_id IS NULL").count() == 0
+    assert new.select("agreement_id").distinct().count() == new.count()
