@@ -478,3 +478,13 @@ SELECT r.sheet_name, r.row_number,
        CAST(CASE WHEN coalesce(r.error, x.rule) IS NULL THEN x.new_id END AS BIGINT) AS new_id
 FROM routed r LEFT JOIN rules x ON x.sheet_name = r.sheet_name AND x.row_number = r.row_number
 """
+
+
+def write_intake_report(report: DataFrame, folder: str) -> None:
+    """Write the per-row intake outcome as one CSV file per sheet, in
+    `<folder>/sheet_name=<sheet>/`, for pasting back into the form sheets.
+
+    A sheet's report is as long as the sheet's ticked rows, so it is
+    written by one task per sheet."""
+    (report.repartition("sheet_name").sortWithinPartitions("sheet_name", "row_number")
+     .write.mode("overwrite").partitionBy("sheet_name").option("header", True).csv(folder))

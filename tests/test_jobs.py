@@ -202,3 +202,15 @@ def test_posted_agreements_are_complete_rows(spark, db):
     assert new.count() > 0
     assert new.filter("unit_number IS NULL OR created_at IS NULL OR client_id IS NULL").count() == 0
     assert new.select("agreement_id").distinct().count() == new.count()
+
+
+def test_intake_report_is_written_one_file_per_sheet(spark, db, tmp_path):
+    report = queries.intake_report(spark, db.folder)
+    jobs.write_intake_report(report, str(tmp_path / "report"))
+    sheets = [p for p in os.listdir(tmp_path / "report") if p.startswith("sheet_name=")]
+    assert len(sheets) == report.select("sheet_name").distinct().count()
+    for sheet in sheets:
+        files = [f for f in os.listdir(tmp_path / "report" / sheet) if f.endswith(".csv")]
+        assert len(files) == 1
+    back = spark.read.option("header", True).csv(str(tmp_path / "report"))
+    assert back.count() == report.count()
