@@ -488,3 +488,43 @@ def write_intake_report(report: DataFrame, folder: str) -> None:
     written by one task per sheet."""
     (report.repartition("sheet_name").sortWithinPartitions("sheet_name", "row_number")
      .write.mode("overwrite").partitionBy("sheet_name").option("header", True).csv(folder))
+
+
+def template_import_run(db: Ledger) -> Run:
+    """Accepted template sheet rows are appended to the plan templates;
+    rejected rows are logged with their sheet row number and rule."""
+    judged = stage(intake.import_templates(db))
+    accepted = judged.filter("accepted").select("template_name", "instalment_no",
+                                                "milestone_name", "percentage")
+    return Run(judged, {
+        "plan_templates": db.plan_templates.unionByName(accepted),
+        "template_rejections": judged.filter(~F.col("accepted")).select("row_number", "template_name",
+                                                                        "instalment_no", "rule"),
+    })
+
+
+def staged_payment_load_run(db: Ledger, now: dt.datetime) -> Run:
+    """A bulk staged receipt sheet: accepted rows become receipts with new
+    ids, rejected rows are logged with their rule."""
+    judged = stage(intake.load_staged_payments(db))
+    raw = clean_payment_cells(with_cells(
+        db.sheet_rows.filter(F.col("sheet_name") == intake.STAGED_PAYMENT_SHEET)))
+    accepted = (judged.filter("accepted").select("row_number", "booking_id", "project_id")
+                .join(raw.drop("booking_code"), "row_number"))
+    new = intake.new_receipts(accepted, next_id(db.receipts, "payment_id"), now)
+    return Run(judged, {
+        "receipts": db.once("receipts").unionByName(new, allowMissingColumns=True),
+        "staged_payment_rejections": judged.filter(~F.col("accepted")),
+    })
+
+
+def mark_overdue_run(db: Ledger, as_of: dt.date) -> Run:
+    """The instalments table with open instalments past due set to Overdue."""
+    swept = ledger.mark_overdue(db, as_of)
+    return Run(swept, {"instalments": _overlay(db.once("instalments"), swept, "schedule_id", ["status"])})
+
+
+def birthday_run(db: Ledger, as_of: dt.date, sender: str) -> Run:
+    """The day's birthday greetings, written as an outbox for delivery."""
+    messages = outbox.birthday_outbox(db, as_of, sender)
+    return Run(messages, {"birthday_outbox": messages})

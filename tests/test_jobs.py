@@ -214,3 +214,17 @@ def test_intake_report_is_written_one_file_per_sheet(spark, db, tmp_path):
         assert len(files) == 1
     back = spark.read.option("header", True).csv(str(tmp_path / "report"))
     assert back.count() == report.count()
+
+
+def test_single_step_writers(spark, db):
+    t = jobs.template_import_run(db)
+    accepted = t.result.filter("accepted").count()
+    assert t.tables["plan_templates"].count() == db.plan_templates.count() + accepted
+    assert t.tables["template_rejections"].count() == t.result.count() - accepted
+    s = jobs.staged_payment_load_run(db, NOW)
+    new = s.tables["receipts"].join(db.receipts.select("payment_id"), "payment_id", "left_anti")
+    assert new.count() == s.result.filter("accepted").count()
+    assert new.filter("amount <> basic_amount + gst_amount").count() == 0
+    o = jobs.mark_overdue_run(db, dt.date(2026, 3, 2))
+    assert o.tables["instalments"].filter(
+        "status IN ('Pending', 'Partially Paid') AND due_date < DATE'2026-03-02'").count() == 0
