@@ -52,6 +52,11 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
+# A compacted copy of a growing state log is written every this many batches,
+# so a batch reads one snapshot plus the logs of the batches after it.
+COMPACT_EVERY = 20
+
+
 # --- payment intake ----------------------------------------------------------------
 
 def payment_intake_stream(db: Ledger, rows: DataFrame, state: str, checkpoint: str,
@@ -62,16 +67,33 @@ def payment_intake_stream(db: Ledger, rows: DataFrame, state: str, checkpoint: s
     accepted_path = os.path.join(state, "accepted")
     judged_path = os.path.join(state, "judged")
 
+    snap_path = os.path.join(state, "accepted_snapshot")
+
+    def accepted_before(batch_id: int) -> DataFrame:
+        """Receipt numbers accepted by earlier batches: the newest snapshot
+        plus the logs written after it."""
+        snaps = _earlier(spark, snap_path, "receipt_no string", batch_id)
+        newest = snaps.agg(F.max("batch_id")).first()[0]
+        logs = _earlier(spark, accepted_path, "receipt_no string", batch_id)
+        if newest is None:
+            return logs.select("receipt_no")
+        return (logs.filter(F.col("batch_id") > newest).select("receipt_no")
+                .unionByName(snaps.filter(F.col("batch_id") == newest).select("receipt_no")))
+
     def process(batch: DataFrame, batch_id: int) -> None:
         payments = clean_payment_cells(ticked(batch, PAYMENT_SHEET))
-        earlier = _earlier(spark, accepted_path, "receipt_no string", batch_id)
-        known = db.receipts.select("receipt_no").unionByName(earlier.select("receipt_no"))
+        earlier = accepted_before(batch_id)
+        known = db.receipts.select("receipt_no").unionByName(earlier)
         judged = intake.judge_payments(db.replace(receipts=known), rows=payments)
         out = judged.select(*intake.PAYMENT_COLUMNS).persist()
         _write_batch(out, judged_path, batch_id)
         _write_batch(out.filter("accepted").select("receipt_no", "booking_id", "payment_date",
                                                    "amount", "basic_amount", "gst_amount"),
                      accepted_path, batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            now_accepted = earlier.unionByName(
+                spark.read.parquet(os.path.join(accepted_path, f"batch_id={batch_id}")).select("receipt_no"))
+            _write_batch(now_accepted, snap_path, batch_id)
         out.unpersist()
 
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -85,9 +107,6 @@ def payment_intake_result(spark: SparkSession, state: str) -> DataFrame:
 
 # --- ledger ----------------------------------------------------------------------------
 
-# A compacted copy of the money line is written every this many batches, so a
-# batch reads one snapshot plus the logs of the batches after it.
-COMPACT_EVERY = 20
 LINE_SCHEMA = "booking_id bigint, line decimal(22,2), paid decimal(22,2)"
 
 

@@ -71,7 +71,9 @@ def test_revenue_stream_equals_batch(spark, small, tmp_path):
     same(streams.monthly_revenue_result(spark, out), reports.monthly_revenue(load_ledger(spark, small)))
 
 
-def test_payment_intake_stream_equals_batch(spark, small, tmp_path):
+@pytest.mark.parametrize("compact_every", [20, 1])
+def test_payment_intake_stream_equals_batch(spark, small, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr(streams, "COMPACT_EVERY", compact_every)
     db = load_ledger(spark, small)
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     run_twice(spark, tmp_path, "sheet_rows", "edited_at",
