@@ -62,6 +62,11 @@ def test_ledger_stream_equals_batch(spark, small, tmp_path, monkeypatch, compact
     run_twice(spark, tmp_path, "receipts", "payment_id",
               lambda s: streams.ledger_stream(db, s, state, ckpt), small)
     same(streams.ledger_stream_allocations(spark, state), ledger.allocate_fifo(db))
+    totals = (spark.read.parquet(os.path.join(state, "booking_totals"))
+              .groupBy("booking_id").agg(F.max_by("total_paid", "batch_id").alias("total_paid")))
+    expected = (ledger.refresh_total_paid(db)
+                .join(db.receipts.select("booking_id").distinct(), "booking_id", "left_semi"))
+    same(totals.join(db.bookings.select("booking_id"), "booking_id", "left_semi"), expected)
 
 
 def test_revenue_stream_equals_batch(spark, small, tmp_path):
