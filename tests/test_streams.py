@@ -67,6 +67,12 @@ def test_ledger_stream_equals_batch(spark, small, tmp_path, monkeypatch, compact
     expected = (ledger.refresh_total_paid(db)
                 .join(db.receipts.select("booking_id").distinct(), "booking_id", "left_semi"))
     same(totals.join(db.bookings.select("booking_id"), "booking_id", "left_semi"), expected)
+    statuses = (spark.read.parquet(os.path.join(state, "instalment_status"))
+                .groupBy("schedule_id").agg(F.max_by(F.struct("booking_id", "allocated", "status"),
+                                                     "batch_id").alias("s"))
+                .select("schedule_id", "s.booking_id", "s.allocated", "s.status"))
+    settled = ledger.settle_schedules(db).filter("allocated > 0")
+    same(statuses, settled)
 
 
 def test_revenue_stream_equals_batch(spark, small, tmp_path):
