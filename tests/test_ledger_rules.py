@@ -179,3 +179,47 @@ def test_plan_share_rounds_half_cent_away_from_zero(spark):
         total_paid=D("0"), schedule_template="Thirds", created_at=T0)]).bookings)
     got = sorted((r.instalment_no, r.due_amount) for r in L.generate_schedules(db).collect())
     assert got == [(1, D("8944955.42")), (2, D("8944955.42")), (3, D("8947639.16"))]
+
+
+@pytest.mark.parametrize("chunk_ids", [None, 2])
+def test_first_crossings_equal_a_loop(spark, monkeypatch, chunk_ids):
+    """Agreement and completion points against a running sum in Python,
+    with negative receipts; a tiny chunk size spreads bookings over chunks."""
+    if chunk_ids:
+        monkeypatch.setattr(running, "CHUNK_IDS", chunk_ids)
+    rnd = random.Random(11)
+    bookings, receipts, pid = [], [], 0
+    for b in range(1, 15):
+        bookings.append(dict(booking_id=b, booking_code=f"B{b}", unit_id=b, client_id=b,
+                             booking_price=D(rnd.choice(["100.00", "250.50", "0.00"])),
+                             agreement_threshold_amount=rnd.choice([None, D("0.00"), D("40.00")]),
+                             agreement_threshold_percent=rnd.choice([None, D("25.00")]),
+                             total_paid=D("0"), created_at=T0))
+        for _ in range(rnd.randint(0, 9)):
+            pid += rnd.randint(1, 3)
+            receipts.append(dict(payment_id=pid, booking_id=b, project_id=1, receipt_no=f"R{pid}",
+                                 amount=D(rnd.choice(["-20.00", "15.00", "60.00", "0.00"])),
+                                 basic_amount=D("0"), gst_amount=D("0"), created_at=T0))
+    db = ledger(spark, bookings=bookings, receipts=receipts)
+
+    def first(b, limit):
+        total = D("0")
+        for r in sorted((r for r in receipts if r["booking_id"] == b["booking_id"]),
+                        key=lambda r: r["payment_id"]):
+            total += r["amount"]
+            if total >= limit:
+                return r["payment_id"]
+        return None
+
+    def threshold(b):
+        if b["agreement_threshold_amount"] is not None:
+            return b["agreement_threshold_amount"]
+        pct = b["agreement_threshold_percent"] or D("20")
+        return (b["booking_price"] * pct / 100).quantize(D("0.01"), rounding="ROUND_HALF_UP")
+
+    want_agree = {b["booking_id"]: first(b, threshold(b)) for b in bookings}
+    want_done = {b["booking_id"]: first(b, b["booking_price"]) for b in bookings}
+    got_agree = {r.booking_id: r.trigger_payment_id for r in L.create_agreements(db).collect()}
+    got_done = {r.booking_id: r.completing_payment_id for r in L.complete_bookings(db).collect()}
+    assert got_agree == {k: v for k, v in want_agree.items() if v is not None}
+    assert got_done == {k: v for k, v in want_done.items() if v is not None}
