@@ -223,3 +223,13 @@ def test_first_crossings_equal_a_loop(spark, monkeypatch, chunk_ids):
     got_done = {r.booking_id: r.completing_payment_id for r in L.complete_bookings(db).collect()}
     assert got_agree == {k: v for k, v in want_agree.items() if v is not None}
     assert got_done == {k: v for k, v in want_done.items() if v is not None}
+
+
+def test_include_overdue_pays_overdue_instalments_first(spark):
+    db = with_schedules(spark, base_case(spark, receipts=(D("500.00"),)))
+    inst = db.instalments.toPandas()
+    inst.loc[inst.instalment_no == 1, "status"] = "Overdue"
+    db = db.replace(instalments=spark.createDataFrame(inst, db.instalments.schema))
+    got = sorted((r.schedule_id, r.allocated_amount)
+                 for r in L.allocate_fifo(db, include_overdue=True).collect())
+    assert got == [(101, D("333.30")), (102, D("166.70"))]
