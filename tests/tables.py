@@ -21,10 +21,12 @@ SCHEMAS = {
     "agreements": "agreement_id bigint, booking_id bigint, client_id bigint, pan_number string, "
                   "agreement_date date, agreement_status string, unit_number string, "
                   "created_at timestamp",
-    "units": "unit_id bigint, project_id bigint, block_id bigint, unit_number string, status string",
+    "units": "unit_id bigint, project_id bigint, block_id bigint, unit_number string, floor_number int, "
+             "parking_code string, status string",
     "status_events": "event_id bigint, event_time timestamp, entity string, entity_id bigint, "
                      "new_status string, changed_by string",
     "projects": "project_id bigint, project_name string",
+    "buyers": "client_id bigint, client_code string, client_name string, email string, dob date",
     "towers": "block_id bigint, project_id bigint, block_code string",
 }
 

@@ -233,3 +233,27 @@ def test_include_overdue_pays_overdue_instalments_first(spark):
     got = sorted((r.schedule_id, r.allocated_amount)
                  for r in L.allocate_fifo(db, include_overdue=True).collect())
     assert got == [(101, D("333.30")), (102, D("166.70"))]
+
+
+def test_zero_price_percent_rules(spark):
+    """A zero price gives percent 0 on the unit views and NULL on the
+    dashboards that divide by the price directly."""
+    from landledger.operators import reports as R
+    db = ledger(
+        spark,
+        projects=[dict(project_id=1, project_name="P")],
+        towers=[dict(block_id=1, project_id=1, block_code="A")],
+        units=[dict(unit_id=7, project_id=1, block_id=1, unit_number="U7", status="Hold")],
+        buyers=[dict(client_id=3, client_code="C3", client_name="N")],
+        bookings=[dict(booking_id=1, booking_code="BK1", project_id=1, unit_id=7, client_id=3,
+                       booking_price=D("0.00"), total_paid=D("10.00"), booking_status="Holding",
+                       created_at=T0)],
+        receipts=[dict(payment_id=1, booking_id=1, project_id=1, receipt_no="R1", amount=D("10.00"),
+                       basic_amount=D("10.00"), gst_amount=D("0"), created_at=T0)])
+    assert [r.received_percent for r in R.unit_financials(db).collect()] == [D("0.00")]
+    assert [r.received_percent for r in R.unit_financial_summary(db).collect()] == [D("0.00")]
+    assert [r.payment_percent for r in R.unit_live_status(db).collect()] == [D("0.00")]
+    assert [r.received_percent for r in R.dashboard_master(db).collect()] == [None]
+    assert [(r.received_percent, r.agreement_status)
+            for r in R.agreement_dashboard(db).collect()] == [(None, "Not Created")]
+    assert [r.agreement_status for r in R.dashboard_master(db).collect()] == ["Pending"]
