@@ -257,3 +257,24 @@ def test_zero_price_percent_rules(spark):
     assert [(r.received_percent, r.agreement_status)
             for r in R.agreement_dashboard(db).collect()] == [(None, "Not Created")]
     assert [r.agreement_status for r in R.dashboard_master(db).collect()] == ["Pending"]
+
+
+def test_reminder_and_overdue_date_boundaries(spark):
+    """Due on as_of - 1 is overdue; only as_of and as_of + 5 are reminded."""
+    from landledger.operators import outbox
+    as_of = dt.date(2026, 3, 2)
+    offsets = {1: -1, 2: 0, 3: 5, 4: 6, 5: None}
+    db = ledger(
+        spark,
+        buyers=[dict(client_id=3, client_code="C3", client_name="Test Buyer", email="buyer@example.test")],
+        bookings=[dict(booking_id=1, booking_code="BK1", unit_id=7, client_id=3, booking_price=D("10"),
+                       total_paid=D("0"), booking_status="Payment Collection", created_at=T0)],
+        agreements=[dict(agreement_id=1, booking_id=1, client_id=3, agreement_status="Done")],
+        instalments=[dict(schedule_id=100 + n, booking_id=1, instalment_no=n, due_amount=D("1234567.50"),
+                          due_date=None if d is None else as_of + dt.timedelta(days=d),
+                          status="Pending", created_at=T0) for n, d in offsets.items()])
+    overdue = {r.schedule_id for r in L.mark_overdue(db, as_of).collect() if r.status == "Overdue"}
+    assert overdue == {101}
+    sent = outbox.reminder_outbox(db, as_of).collect()
+    assert sorted(r.schedule_id for r in sent) == [102, 103]
+    assert "12,34,567.50" in sent[0].body and sent[0].subject.startswith("Payment Reminder - Instalment ")
