@@ -266,6 +266,7 @@ def test_reminder_and_overdue_date_boundaries(spark):
     offsets = {1: -1, 2: 0, 3: 5, 4: 6, 5: None}
     db = ledger(
         spark,
+        # A made-up buyer and address for the test.
         buyers=[dict(client_id=3, client_code="C3", client_name="Test Buyer", email="buyer@example.test")],
         bookings=[dict(booking_id=1, booking_code="BK1", unit_id=7, client_id=3, booking_price=D("10"),
                        total_paid=D("0"), booking_status="Payment Collection", created_at=T0)],
