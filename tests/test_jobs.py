@@ -228,3 +228,13 @@ def test_single_step_writers(spark, db):
     o = jobs.mark_overdue_run(db, dt.date(2026, 3, 2))
     assert o.tables["instalments"].filter(
         "status IN ('Pending', 'Partially Paid') AND due_date < DATE'2026-03-02'").count() == 0
+
+
+def test_version_without_manifest_is_not_visible(spark, tmp_path):
+    df = spark.createDataFrame([(1,)], "x int")
+    publish(spark, {"t": df}, str(tmp_path), "v1")
+    # A run that died after writing its tables but before its manifest.
+    df.write.parquet(str(tmp_path / "v2" / "t.parquet"))
+    assert latest_version(spark, str(tmp_path)) == "v1"
+    publish(spark, {"t": df}, str(tmp_path), "v2")
+    assert latest_version(spark, str(tmp_path)) == "v2"
