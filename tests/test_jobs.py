@@ -238,3 +238,25 @@ def test_version_without_manifest_is_not_visible(spark, tmp_path):
     assert latest_version(spark, str(tmp_path)) == "v1"
     publish(spark, {"t": df}, str(tmp_path), "v2")
     assert latest_version(spark, str(tmp_path)) == "v2"
+
+
+def test_posted_payloads_are_typed_and_flagged(spark):
+    from landledger.operators import intake as I
+    from landledger.sources.tables import Ledger
+    # Made-up payment payloads for the test: one good, one with a bad id,
+    # one missing its date, one with an impossible date.
+    rows = [(1, '{"project_id": "5", "booking_id": "9", "receipt_no": "R1", "payment_date": "2024-02-29",'
+                ' "amount": "10.50", "basic_amount": "10.50", "gst_amount": "0", "remarks": null}'),
+            (2, '{"project_id": "x", "booking_id": "9", "receipt_no": "R2", "payment_date": "2024-01-01",'
+                ' "amount": "1"}'),
+            (3, '{"project_id": "5", "booking_id": "9", "receipt_no": "R3", "amount": "1"}'),
+            (4, '{"project_id": "5", "booking_id": "9", "receipt_no": "R4", "payment_date": "2023-02-29",'
+                ' "amount": "1"}')]
+    sheet = spark.createDataFrame(
+        [("payment_rpc", n, dt.datetime(2024, 1, 1), c) for n, c in rows],
+        "sheet_name string, row_number bigint, edited_at timestamp, cells string")
+    got = {r.row_number: r for r in I.ingest_payments_json(Ledger(spark, None, {"sheet_rows": sheet})).collect()}
+    assert got[1].valid and got[1].amount == D("10.50") and got[1].payment_date == dt.date(2024, 2, 29)
+    assert not got[2].valid and got[2].project_id is None
+    assert not got[3].valid and got[3].payment_date is None
+    assert not got[4].valid and got[4].payment_date is None
