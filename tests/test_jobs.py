@@ -260,3 +260,20 @@ def test_posted_payloads_are_typed_and_flagged(spark):
     assert not got[2].valid and got[2].project_id is None
     assert not got[3].valid and got[3].payment_date is None
     assert not got[4].valid and got[4].payment_date is None
+
+
+def test_routing_flags_unknown_sheets_and_missing_submit(spark):
+    from landledger.sources.sheets import route_submissions
+    cells = {
+        ("Payments_Responses", 2): '{"booking_code": "B", "submit": "TRUE"}',
+        ("Payments_Responses", 3): '{"booking_code": "B", "submit": "FALSE"}',
+        ("Payments_Responses", 4): '{"booking_code": "B", "submit": " TRUE"}',
+        ("Sheet9", 2): '{"x": "1", "submit": "TRUE"}',
+        ("Old", 2): '{"booking_code": "B"}',
+    }
+    sheet = spark.createDataFrame([(s, n, dt.datetime(2024, 1, 1), c) for (s, n), c in cells.items()],
+                                  "sheet_name string, row_number bigint, edited_at timestamp, cells string")
+    got = sorted(tuple(r) for r in route_submissions(sheet).collect())
+    assert got == [("Old", 2, None, "Submit column not found"),
+                   ("Payments_Responses", 2, "payment", None),
+                   ("Sheet9", 2, None, "Unknown sheet: Sheet9")]
