@@ -277,3 +277,23 @@ def test_routing_flags_unknown_sheets_and_missing_submit(spark):
     assert got == [("Old", 2, None, "Submit column not found"),
                    ("Payments_Responses", 2, "payment", None),
                    ("Sheet9", 2, None, "Unknown sheet: Sheet9")]
+
+
+def test_template_import_rules(spark):
+    from landledger.operators import intake as I
+    from landledger.sources.tables import Ledger
+    rows = [(2, '{"template_name": " Thirds ", "instalment_no": "1", "milestone_name": "Booking", "percentage": "33.33"}'),
+            (3, '{"template_name": "New", "instalment_no": "1", "milestone_name": "Start", "percentage": "50"}'),
+            (4, '{"template_name": "New", "instalment_no": "1.0", "milestone_name": "Again", "percentage": "50"}'),
+            (5, '{"template_name": "", "instalment_no": "2", "milestone_name": "X", "percentage": "5"}'),
+            (6, '{"template_name": "New", "instalment_no": "2", "milestone_name": " ", "percentage": "50"}'),
+            (7, '{"template_name": "New", "instalment_no": "2", "milestone_name": "End", "percentage": "50%"}')]
+    sheet = spark.createDataFrame(
+        [("Schedule_Templates_Import", n, dt.datetime(2024, 1, 1), c) for n, c in rows],
+        "sheet_name string, row_number bigint, edited_at timestamp, cells string")
+    db = ledger(spark, plan_templates=[dict(template_name="Thirds", instalment_no=1,
+                                            milestone_name="Booking", percentage=D("33.33"))])
+    db = Ledger(spark, None, {"sheet_rows": sheet, "plan_templates": db.plan_templates})
+    got = {r.row_number: (r.accepted, r.rule) for r in I.import_templates(db).collect()}
+    assert got == {2: (False, "duplicate"), 3: (True, None), 4: (False, "duplicate"),
+                   5: (False, "missing_name"), 6: (False, "missing_milestone"), 7: (True, None)}
