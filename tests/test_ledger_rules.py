@@ -279,3 +279,19 @@ def test_reminder_and_overdue_date_boundaries(spark):
     sent = outbox.reminder_outbox(db, as_of).collect()
     assert sorted(r.schedule_id for r in sent) == [102, 103]
     assert "12,34,567.50" in sent[0].body and sent[0].subject.startswith("Payment Reminder - Instalment ")
+
+
+def test_hold_units_ignores_availability(spark):
+    since = dt.datetime(2024, 6, 1)
+    db = ledger(
+        spark,
+        units=[dict(unit_id=1, status="Sold"), dict(unit_id=2, status="Available"),
+               dict(unit_id=3, status=None), dict(unit_id=4, status="Available")],
+        bookings=[dict(booking_id=10, booking_code="A", unit_id=1, booking_price=D("1"), total_paid=D("0"),
+                       created_at=since),
+                  dict(booking_id=11, booking_code="B", unit_id=1, booking_price=D("1"), total_paid=D("0"),
+                       created_at=since + dt.timedelta(days=1)),
+                  dict(booking_id=12, booking_code="C", unit_id=2, booking_price=D("1"), total_paid=D("0"),
+                       created_at=since - dt.timedelta(seconds=1))])
+    got = {r.unit_id: r.status for r in L.hold_units(db, since).collect()}
+    assert got == {1: "Hold", 2: "Available", 3: None, 4: "Available"}
