@@ -295,3 +295,18 @@ def test_hold_units_ignores_availability(spark):
                        created_at=since - dt.timedelta(seconds=1))])
     got = {r.unit_id: r.status for r in L.hold_units(db, since).collect()}
     assert got == {1: "Hold", 2: "Available", 3: None, 4: "Available"}
+
+
+def test_double_booked_units_count_only_live_bookings(spark):
+    from landledger.operators import reports as R
+
+    def bk(i, unit, status):
+        return dict(booking_id=i, booking_code=f"B{i}", unit_id=unit, booking_price=D("1"),
+                    total_paid=D("0"), booking_status=status, created_at=T0)
+    db = ledger(spark,
+                units=[dict(unit_id=1, project_id=5, unit_number="U1")],
+                bookings=[bk(3, 1, "Holding"), bk(1, 1, "Completed"), bk(2, 1, "Cancelled"),
+                          bk(4, 2, "Holding"), bk(5, 2, None), bk(6, 9, "Holding"), bk(7, 9, "cancelled")])
+    got = sorted((r.unit_id, r.project_id, r.unit_number, r.booking_count, list(r.booking_ids))
+                 for r in R.double_booked_units(db).collect())
+    assert got == [(1, 5, "U1", 2, [1, 3]), (9, None, None, 2, [6, 7])]
