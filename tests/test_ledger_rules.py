@@ -310,3 +310,22 @@ def test_double_booked_units_count_only_live_bookings(spark):
     got = sorted((r.unit_id, r.project_id, r.unit_number, r.booking_count, list(r.booking_ids))
                  for r in R.double_booked_units(db).collect())
     assert got == [(1, 5, "U1", 2, [1, 3]), (9, None, None, 2, [6, 7])]
+
+
+def test_collection_ageing_buckets(spark):
+    as_of = dt.date(2026, 3, 2)
+    days = {1: 1, 2: 30, 3: 31, 4: 90, 5: 91, 6: 0}
+    db = ledger(
+        spark,
+        bookings=[dict(booking_id=1, booking_code="BK1", project_id=4, unit_id=7, booking_price=D("600"),
+                       total_paid=D("0"), created_at=T0)],
+        instalments=[dict(schedule_id=100 + n, booking_id=1, instalment_no=n, due_amount=D("100.00"),
+                          due_date=as_of - dt.timedelta(days=d), status="Pending", created_at=T0)
+                     for n, d in days.items()],
+        receipts=[dict(payment_id=1, booking_id=1, project_id=4, receipt_no="R1", amount=D("150.00"),
+                       basic_amount=D("150.00"), gst_amount=D("0"), created_at=T0)])
+    got = sorted((r.age_bucket, r.instalment_count, r.outstanding)
+                 for r in L.collection_ageing(db, as_of).collect())
+    # The receipt pays instalment 1 in full and half of instalment 2.
+    assert got == [("1-30", 1, D("50.00")), ("31-60", 1, D("100.00")), ("61-90", 1, D("100.00")),
+                   ("91+", 1, D("100.00"))]
