@@ -13,16 +13,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def pinned(df: DataFrame) -> DataFrame:
-    """`df` computed once and written to the cluster's checkpoint folder.
+    """`df` computed once, as a table in the cluster's checkpoint folder.
 
-    Later steps read the written rows, so they all see the same ones and a lost
+    Later steps read the written rows, so they all see the same ones, and a lost
     executor costs no recomputation of earlier steps. The folder is the one
-    the session names in `spark.checkpoint.dir`; only where none is named, a
-    fresh one beside the warehouse is set."""
+    that the session names in `spark.checkpoint.dir`; only where none is named,
+    one beside the warehouse is used. The files stay until the cluster clears
+    its checkpoints."""
     spark = df.sparkSession
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        context.setCheckpointDir(named or f"{warehouse}/_checkpoints/{uuid.uuid4().hex}")
-    return df.checkpoint(eager=True)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    path = f"{folder.rstrip('/')}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -45,7 +45,7 @@ def letter_codes(lower: bool) -> np.ndarray:
     return codes
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=8)
 def powers(base: int, count: int) -> np.ndarray:
     """base**0, base**1, ... modulo 2**64."""
     out = np.full(count, base, np.uint64)
@@ -87,7 +87,7 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
     counts = np.searchsorted(starts, bounds)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), counts)
-    size = 1 << max(20, (len(body) - 1).bit_length())
+    size = 1 << max(22, (len(body) - 1).bit_length())
     codes = letter_codes(lower)[body] * powers(STEP, size)[:len(body)]
     sums = np.add.reduceat(codes, starts)
     back = powers(pow(STEP, -1, 1 << 64), size)[starts]
