@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.llm.components import components
+from landledger.llm.marks import flagged, flags_of, slot
 from landledger.llm.tables import pinned, table
 from landledger.llm.words import distinct, lists, mixed, shingles, slices, sums, words
 
@@ -102,8 +103,16 @@ def reaching(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tu
 
 def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The `pairs` (a, b) whose true sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = pinned(shingle_sets(docs.join(nodes, "doc_id"), width))
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    flags = flags_of(nodes, "doc_id")
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = pa.array(flagged(flags.value, batch["slot"].to_numpy()))
+            yield batch.select(["doc_id", "text"]).filter(kept)
+
+    part = docs.select("doc_id", "text", slot(F.col("doc_id")).alias("slot")).mapInArrow(chosen, "doc_id long, text string")
+    sets = pinned(shingle_sets(part, width))
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))

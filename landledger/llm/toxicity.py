@@ -188,21 +188,22 @@ def _scored(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, f"{kinds}, worst double")
 
 
-def fit_toxicity(labelled: DataFrame, most_rows: int = 8_000, most_words: int = 1_500) -> ToxicityModel:
-    """A model from `labelled` (text, toxic 0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 8_000, most_words: int = 1_500) -> ToxicityModel:
+    """A model from `docs` (doc_id, text) and `labels` (doc_id, toxic 0 or 1).
 
-    It is fitted on about `most_rows` texts, drawn by a hash, and on at most
+    It is fitted on about `most_rows` texts, drawn by a hash of the
+    id, so the broadcast labels are few, and on at most
     `most_words` words for each of three groups: insults, common harmless words
     and harmless words that look like insults. Rows without text or label are
     left out. Without texts of both kinds every text scores 0."""
-    labelled = labelled.select("text", "toxic").where("text is not null and toxic in (0, 1)")
-    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.select("doc_id", "toxic").where("doc_id is not null and toxic in (0, 1)")
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return ToxicityModel(np.zeros(TRIPLES, np.float32), 0.0, -30.0)
-    draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
     share = F.when(F.col("toxic") == 1, most_rows / 2 / counts[1]).otherwise(most_rows / 2 / counts[0])
-    sample = labelled.where(draw < share).select(
-        "toxic", "text", F.monotonically_increasing_id().alias("doc_id"))
+    sample = pinned(docs.select("doc_id", "text").where("text is not null")
+                    .join(F.broadcast(labels.where(draw < share)), "doc_id"))
     bare = F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\x20\x09-\x0D]+", ""), PIECES)
     # A word counts once after each other word: copies of a text prove nothing new.
     places = F.arrays_zip(bare.alias("word"), F.concat(F.array(F.lit("")), bare).alias("before"))
@@ -262,7 +263,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from two thirds of the labels."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").where(remainder(3) != 1).select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     return score_toxicity(docs, model).select(
         "doc_id", (remainder(3) == 1).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
