@@ -28,6 +28,8 @@ def parse_number(col: Column) -> Column:
     decimal(38,10), to be rounded by the caller.
     """
     digits = F.regexp_extract(F.regexp_replace(col, ",", ""), _LEADING_NUMBER, 1)
+    # Longer fractions are cut, not rounded: the caller rounds once.
+    digits = F.regexp_replace(digits, r"(\.\d{10})\d+$", "$1")
     value = F.when(digits != "", digits).try_cast("decimal(38,10)")
     return F.coalesce(value, F.lit(0).cast("decimal(38,10)"))
 

@@ -244,9 +244,15 @@ def staged_schedule_import_run(db: Ledger, now: dt.datetime) -> Run:
     """Staged instalments matched to bookings are appended with new ids;
     rows without a due date and rows matching no booking are reported."""
     loaded = intake.load_staged_schedules(db, now)
-    first = next_id(db.instalments, "schedule_id")
+    # Plan ids end in an instalment number below 50 (booking_id * 100 + number).
+    # Imported ids end in 50 to 99, so no plan, present or later, can get one of them.
+    end = F.pmod("schedule_id", F.lit(100))
+    imported = db.instalments.where(end >= 50).select(
+        (F.floor(F.col("schedule_id") / 100) * 50 + end - 50).alias("place"))
     with_ids = dense_index(loaded, ["booking_id", "instalment_no", "due_date", "due_amount"],
-                           "schedule_id", start=first)
+                           "schedule_id", start=next_id(imported, "place"))
+    place = F.col("schedule_id")
+    with_ids = with_ids.withColumn("schedule_id", (F.floor(place / 50) * 100 + 50 + place % 50).cast("bigint"))
     staged = db.staged_instalments.withColumn("_code", F.upper(F.trim("booking_code")))
     codes = db.bookings.select(F.upper(F.trim("booking_code")).alias("_code")).distinct()
     unmatched = staged.join(codes, "_code", "left_anti").drop("_code")
@@ -397,46 +403,56 @@ def hold_units_run(db: Ledger, since: dt.datetime) -> Run:
 
 def status_events_run(db: Ledger) -> Run:
     """Apply staff signings and cancellations to bookings, agreements,
-    instalments and units; per booking the latest event wins.
-
-    The result lists each affected booking with the event that decided it."""
-    signed = ledger.sign_agreements(db).select(
-        "booking_id", "agreement_id", F.col("signed_at").alias("at"), F.lit(0).alias("step"),
-        F.lit("signed").alias("event"))
-    cancelled_b = ledger.cancel_bookings(db).select(
-        "booking_id", F.lit(None).cast("bigint").alias("agreement_id"), F.col("cancelled_at").alias("at"),
-        F.lit(1).alias("step"), F.lit("cancelled").alias("event"))
-    cancelled_a = ledger.cancel_agreements(db).select(
-        "booking_id", F.lit(None).cast("bigint").alias("agreement_id"), F.col("cancelled_at").alias("at"),
-        F.lit(1).alias("step"), F.lit("cancelled").alias("event"))
-    last = (signed.unionByName(cancelled_b).unionByName(cancelled_a)
-            .groupBy("booking_id")
-            .agg(F.max_by(F.struct("event", "agreement_id", "at"), F.struct("at", "step")).alias("e"))
-            .select("booking_id", "e.event", "e.agreement_id", "e.at"))
-    last = stage(last)
-    is_cancel = F.col("event") == "cancelled"
-    booking_status = last.select("booking_id", F.when(is_cancel, "Cancelled")
-                                 .otherwise("Payment Collection").alias("booking_status"))
-    units = (last.join(db.bookings.select("booking_id", "unit_id"), "booking_id")
-             .groupBy("unit_id").agg(F.max_by(F.col("event"), F.col("at")).alias("event"))
-             .select("unit_id", F.when(F.col("event") == "cancelled", "Available")
-                     .otherwise("Payment Collection").alias("status")))
-    agreements = db.agreements.join(last.select("booking_id", "event", F.col("agreement_id").alias("_signed")),
-                                    "booking_id", "left")
-    agreement_status = (F.when(F.col("event") == "cancelled", F.lit("Cancelled"))
-                        .when(F.col("_signed") == F.col("agreement_id"), F.lit("Done"))
-                        .otherwise(F.col("agreement_status")))
-    cancelled_ids = last.filter(is_cancel).select("booking_id", F.lit("Cancelled").alias("status"))
-    instalments = (db.instalments.join(cancelled_ids.withColumnRenamed("status", "_c"), "booking_id", "left")
-                   .withColumn("status", F.coalesce("_c", "status")).select(*db.instalments.columns))
+    instalments and units, in event order: the last write wins.
+
+    The result has one row per booking with an event: its statuses, its unit's,
+    and how many agreements and instalments are signed or cancelled now."""
+    events = db.once("status_events").select(
+        F.struct("event_time", "event_id").alias("at"), "entity", "entity_id", "new_status")
+    owners = db.agreements.select("agreement_id", "booking_id")
+    of_agreement = events.where("entity = 'agreement' AND new_status IN ('Done', 'Cancelled')").join(
+        owners, F.col("entity_id") == F.col("agreement_id")).select("booking_id", "agreement_id", "at", "new_status")
+    of_booking = events.where("entity = 'booking' AND new_status = 'Cancelled'").select(
+        F.col("entity_id").alias("booking_id"), F.lit(None).cast("bigint").alias("agreement_id"), "at", "new_status")
+    applied = stage(of_agreement.unionByName(of_booking)
+                    .join(db.bookings.select("booking_id", "unit_id"), "booking_id"))
+    cancels = F.col("new_status") == "Cancelled"
+    last = applied.groupBy("booking_id").agg(
+        F.first("unit_id").alias("unit_id"), F.max("at")["event_time"].alias("last_event_at"),
+        F.when(F.max_by(cancels, "at"), "Cancelled").otherwise("Payment Collection").alias("booking_status"),
+        F.max(F.when(cancels, F.col("at"))).alias("_cancelled"))
+    units = applied.groupBy("unit_id").agg(
+        F.when(F.max_by(cancels, "at"), "Available").otherwise("Payment Collection").alias("status"))
+    signed = applied.where(~cancels).groupBy("agreement_id").agg(F.max("at").alias("_signed"))
+    later = F.col("_signed").isNotNull() & (F.col("_cancelled").isNull() | (F.col("_signed") > F.col("_cancelled")))
+    agreements = (db.agreements.join(signed, "agreement_id", "left")
+                  .join(last.select("booking_id", "_cancelled"), "booking_id", "left")
+                  .withColumn("agreement_status", F.when(later, "Done").when(F.col("_cancelled").isNotNull(), "Cancelled")
+                              .otherwise(F.col("agreement_status"))).select(*db.agreements.columns))
+    cancelled = last.where("_cancelled IS NOT NULL").select("booking_id", F.lit("Cancelled").alias("_new"))
+    instalments = (db.instalments.join(cancelled, "booking_id", "left")
+                   .withColumn("status", F.coalesce("_new", "status")).select(*db.instalments.columns))
+
+    def counted(rows: DataFrame, key: str, status: str, value: str) -> DataFrame:
+        return (rows.where(F.col(status) == value).join(last.select("booking_id"), "booking_id", "left_semi")
+                .groupBy("booking_id").agg(F.countDistinct(key).alias(f"n_{value}")))
+
+    marks = (counted(agreements, "agreement_id", "agreement_status", "Done")
+             .join(counted(agreements, "agreement_id", "agreement_status", "Cancelled"), "booking_id", "full"))
+    plans = counted(instalments, "schedule_id", "status", "Cancelled").withColumnRenamed("n_Cancelled", "n_plans")
+    result = (last.join(units.withColumnRenamed("status", "unit_status"), "unit_id")
+              .join(marks, "booking_id", "left").join(plans, "booking_id", "left")
+              .select("booking_id", "unit_id", "last_event_at", "booking_status", "unit_status",
+                      F.coalesce("n_Done", F.lit(0)).cast("bigint").alias("agreements_done"),
+                      F.coalesce("n_Cancelled", F.lit(0)).cast("bigint").alias("agreements_cancelled"),
+                      F.coalesce("n_plans", F.lit(0)).cast("bigint").alias("instalments_cancelled")))
     tables = {
-        "bookings": _overlay(db.bookings, booking_status, "booking_id", ["booking_status"]),
+        "bookings": _overlay(db.bookings, last.select("booking_id", "booking_status"), "booking_id", ["booking_status"]),
         "units": _overlay(db.units, units, "unit_id", ["status"]),
-        "agreements": agreements.withColumn("agreement_status", agreement_status)
-                                .select(*db.agreements.columns),
+        "agreements": agreements,
         "instalments": instalments,
     }
-    return Run(last, tables)
+    return Run(result, tables)
 
 
 def sheet_intake_run_sql() -> str:

@@ -14,6 +14,7 @@ import datetime as dt
 import json
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,9 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     path = os.path.join(root, "_manifests")
     try:
         m = spark.read.schema("version string").option("recursiveFileLookup", "true").json(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = m.agg(F.max("version")).first()
     return row[0] if row else None

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landledger.operators import checks, intake, ledger, outbox, reports
+from landledger.operators import checks, intake, ledger, outbox, reports, statements
 from landledger.plans import jobs
 from landledger.session import state_folder
 from landledger.sources import sheets
@@ -301,6 +301,22 @@ def intake_report(spark: SparkSession, folder: str) -> DataFrame:
     return intake.intake_report(_db(spark, folder))
 
 
+def account_statement(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return statements.account_statement(_db(spark, folder), as_of)
+
+
+def receivables_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.receivables_rollforward(_db(spark, folder))
+
+
+def allocation_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.allocation_reconciliation(_db(spark, folder))
+
+
+def status_events_run(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.status_events_run(_db(spark, folder)).result
+
+
 def load_staged_payments(spark: SparkSession, folder: str) -> DataFrame:
     return intake.load_staged_payments(_db(spark, folder))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "projects", "towers", "plan_templates", "units", "buyers", "bookings",
     "agreements", "instalments", "receipts", "sheet_rows", "status_events",
-    "staged_instalments",
+    "staged_instalments", "allocations", "staged_receipts",
 )
 
 # Natural keys of tables whose repeated rows are exact copies of each other.

@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from landledger.functions.money import MONEY_SUM
@@ -29,21 +30,22 @@ from landledger.sources.tables import Ledger
 def table_stream(spark: SparkSession, folder: str, table: str,
                  files_per_batch: int | None = None, schema=None) -> DataFrame:
     """Stream the Parquet files named `<table>*.parquet` as they appear in
-    `folder`; the schema is taken from `<folder>/<table>.parquet` if not given."""
+    `folder`, and the part files of folders so named; the schema is taken from `<folder>/<table>.parquet` if not given."""
     if schema is None:
         schema = spark.read.parquet(os.path.join(folder, f"{table}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    reader = reader.option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{table}*.parquet"))
 
 
 def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
     """State rows written by batches before `batch_id` (empty if none)."""
     try:
         df = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # a state that cannot be read must not count as empty
         return spark.createDataFrame([], schema + ", batch_id bigint")
     return df.filter(F.col("batch_id") < batch_id)
 
