@@ -21,23 +21,39 @@ from pyspark.sql import functions as F
 from landledger.llm.components import components
 from landledger.llm.marks import flagged, flags_of, slot
 from landledger.llm.tables import pinned, table
-from landledger.llm.words import distinct, lists, mixed, shingles, slices, sums, words
+from landledger.llm.words import Words, distinct, lists, mixed, shingles, slices, sums, words
 
 GROUPS = 32
+FINE_GROUPS = 512  # for the last test before two sets are compared
 LEAF = 32  # points in one tree node
 COMMON_SAMPLE = 20_000  # documents that show which shingles are common
 BLOCK = 2_000  # documents of one shingle in one tree
 
 
+def counted(sets: Words, groups: int) -> pa.Array:
+    """For each set, how many of its hashes fall in each group, as packed 32-bit counts."""
+    group = (sets.hashes >> np.uint64(7)) % np.uint64(groups)
+    many = len(sets.bounds) - 1
+    counts = np.bincount(sets.owners() * groups + group.astype(np.int64), minlength=many * groups)
+    return pa.array([row.tobytes() for row in counts.reshape(many, groups).astype(np.uint32)], pa.binary())
+
+
+def unpacked(points: pa.ChunkedArray | pa.Array, groups: int) -> np.ndarray:
+    """The counts that `counted` packed, one row for each set."""
+    return np.frombuffer(b"".join(points.to_pylist()), np.uint32).reshape(-1, groups)
+
+
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id and its distinct shingles, as 64-bit hashes."""
+    """doc_id, n (set size), point (fine counts) and the distinct shingles, as 64-bit hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 found = distinct(shingles(words(part["text"], lower=True), width))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], lists(*found)], ["doc_id", "shingles"])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(np.diff(found.bounds)), counted(found, FINE_GROUPS), lists(*found)],
+                    ["doc_id", "n", "point", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, point binary, shingles array<long>")
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -62,8 +78,6 @@ def described(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 found = distinct(shingles(words(part["text"], lower=True), width))
                 n, owners = np.diff(found.bounds), found.owners()
                 hashes = found.hashes
-                groups = (hashes >> np.uint64(7)) % np.uint64(GROUPS)
-                points = np.bincount(owners * GROUPS + groups.astype(np.int64), minlength=len(n) * GROUPS)
                 late = np.isin(hashes, common.value)
                 order = np.lexsort((hashes, late, owners))
                 need = -(-n * percent // 100)
@@ -73,7 +87,7 @@ def described(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(n), pa.array(sums(hashes, found.bounds).view(np.int64)),
                      pa.array(sums(mixed(hashes), found.bounds).view(np.int64)),
-                     pa.array([p.tobytes() for p in points.reshape(-1, GROUPS).astype(np.uint16)], pa.binary()),
+                     counted(found, GROUPS),
                      lists(hashes[order][kept], bounds)], ["doc_id", "n", "one", "two", "point", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -102,7 +116,10 @@ def reaching(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tu
 
 
 def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The `pairs` (a, b) whose true sets are similar enough."""
+    """The `pairs` (a, b) whose true sets are similar enough.
+
+    Fine counts rule out most pairs, so that few whole sets are copied to their partners."""
+    pairs = pinned(pairs)
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     flags = flags_of(nodes, "doc_id")
 
@@ -113,16 +130,13 @@ def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
 
     part = docs.select("doc_id", "text", slot(F.col("doc_id")).alias("slot")).mapInArrow(chosen, "doc_id long, text string")
     sets = pinned(shingle_sets(part, width))
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+    close = pinned(_possible(pairs, sets.select("doc_id", "n", "point"), percent, FINE_GROUPS))
+    both = (close.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))
     return both.where(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b")
 
 
-def _packed_points(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["point"].to_pylist()), np.uint16).reshape(-1, GROUPS)
-
-
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id reachable by links) of each document.
 
@@ -140,12 +154,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     leaders = every.where("n > 0").groupBy("n", "one", "two").agg(F.min("doc_id").alias("leader"))
     single = every.join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
     keys = single.select("doc_id", F.explode("prefix").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    met = pinned(keys.join(shared.where("first < last").select("key", "first"), "key"))
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("many"))
+    met = pinned(keys.join(shared.where("many > 1").select("key", "first"), "key"))
 
     points = single.select("doc_id", "n", "point")
     links = pinned(compared(_possible(met.where("doc_id > first").select(
-        F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), points, percent), docs, width, percent))
+        F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), points, percent, GROUPS), docs, width, percent))
     grouped = components(links)
     placed = met.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
@@ -160,12 +174,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                     F.coalesce("component", "leader", "doc_id").alias("component_id")))
 
 
-def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, points: DataFrame, percent: int, groups: int) -> DataFrame:
     """The pairs whose points allow enough overlap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            x, y = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint16).reshape(-1, GROUPS) for c in ("x", "y"))
-            overlap = np.minimum(x, y).sum(1, dtype=np.int64) * (100 + percent)
+            overlap = np.minimum(unpacked(rows["x"], groups), unpacked(rows["y"], groups)).sum(1, dtype=np.int64) * (100 + percent)
             kept = overlap >= percent * (rows["n"].to_numpy() + rows["m"].to_numpy())
             yield rows.select(["a", "b"]).filter(pa.array(kept))
 
@@ -189,7 +202,7 @@ def _between(placed: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _trees(batches):
             ids, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
-            for a, b in reaching(_packed_points(rows), rows["n"].to_numpy(), percent):
+            for a, b in reaching(unpacked(rows["point"], GROUPS), rows["n"].to_numpy(), percent):
                 apart = component[a] != component[b]
                 a, b = ids[a[apart]], ids[b[apart]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `name` of `folder`."""
@@ -19,9 +21,15 @@ def pinned(df: DataFrame) -> DataFrame:
     executor costs no recomputation of earlier steps. The folder is the one
     that the session names in `spark.checkpoint.dir`; only where none is named,
     one beside the warehouse is used. The files stay until the cluster clears
-    its checkpoints."""
+    its checkpoints. The shuffle files behind `df` are of no more use once the table
+    is written, so they are removed then, not at the end of the job."""
     spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     path = f"{folder.rstrip('/')}/steps/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
