@@ -172,14 +172,19 @@ def fifo_receipts(receipts: DataFrame) -> DataFrame:
 
 
 def instalment_intervals(db: Ledger, include_overdue: bool = False) -> DataFrame:
-    """Open instalments as [s_lo, s_hi) on their booking's money line.
+    """Open instalments as [s_lo, s_hi) on their booking's money line."""
+    return money_line(open_instalments(db, include_overdue))
+
+
+def money_line(dues: DataFrame) -> DataFrame:
+    """Instalments that take `due_amount` each as [s_lo, s_hi) on their booking's money line.
 
     A booking has at most a hundred instalments (schedule ids are
     booking_id * 100 + instalment_no), so the window per booking is small."""
     order = (Window.partitionBy("booking_id")
              .orderBy("instalment_no", F.asc_nulls_last("due_date"), "schedule_id")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (open_instalments(db, include_overdue)
+    return (dues
             .withColumn("s_hi", F.sum("due_amount").over(order).cast(MONEY_SUM))
             .withColumn("s_lo", (F.col("s_hi") - F.col("due_amount")).cast(MONEY_SUM))
             .select("booking_id", "schedule_id", "s_lo", "s_hi"))
@@ -208,6 +213,32 @@ def overlap_allocations(pay: DataFrame, inst: DataFrame, base: DataFrame | None
             .filter(F.col("allocated_amount") > 0))
 
 
+def new_receipts(db: Ledger) -> DataFrame:
+    """Receipts that arrived after the last posting and have no allocation yet;
+    all receipts where nothing was ever posted."""
+    last = db.allocations.agg(F.unix_micros(F.max("created_at"))).first()[0]
+    later = None if last is None else F.col("created_at") > F.timestamp_micros(F.lit(last))
+    return db.once("receipts", later).join(db.allocations.select("payment_id"), "payment_id", "left_anti")
+
+
+def allocate_new(db: Ledger, receipts: DataFrame) -> DataFrame:
+    """Apply `receipts` first-in-first-out to what posted allocations left open.
+
+    An instalment takes its due less everything posted to it. `schedule_status`
+    is its status once these allocations are posted too."""
+    open_now = open_instalments(db).join(receipts.select("booking_id"), "booking_id", "left_semi")
+    posted = allocated_per_schedule(db.allocations.join(open_now.select("schedule_id"), "schedule_id", "left_semi"))
+    room = (open_now.join(posted, "schedule_id", "left")
+            .withColumn("due_amount", (F.col("due_amount") - F.coalesce("allocated", F.lit(0))).cast(MONEY_SUM))
+            .drop("allocated").where("due_amount > 0"))
+    made = overlap_allocations(fifo_receipts(receipts), money_line(room))
+    filled = (allocated_per_schedule(made).join(room.select("schedule_id", "due_amount"), "schedule_id")
+              .select("schedule_id", F.when(F.col("allocated") >= F.col("due_amount"), "Paid")
+                      .otherwise("Partially Paid").alias("schedule_status")))
+    return made.join(filled, "schedule_id").select(
+        "payment_id", "booking_id", "schedule_id", "allocated_amount", "schedule_status")
+
+
 def allocated_per_schedule(allocations: DataFrame) -> DataFrame:
     return (allocations.groupBy("schedule_id")
             .agg(F.sum("allocated_amount").cast(MONEY_SUM).alias("allocated")))

@@ -155,17 +155,32 @@ def booking_onboarding_run(db: Ledger, as_of: dt.date, now: dt.datetime) -> Run:
     return Run(rows, tables)
 
 
-def ledger_state(db: Ledger, now: dt.datetime | None = None) -> dict[str, DataFrame]:
+def ledger_state(db: Ledger, now: dt.datetime | None = None, paying: DataFrame | None = None) -> dict[str, DataFrame]:
     """Allocations, settled instalments, booking totals and statuses, new
-    agreements and unit statuses derived from the stored tables. New
-    agreements carry the unit number of their booking's unit and are stamped
-    `now` (the job's start when not given)."""
+    agreements and unit statuses derived from the stored tables.
+
+    With `paying` (booking_id), only these bookings, their instalments and
+    units change; allocations are those of all bookings."""
     allocations = stage(ledger.allocate_fifo(db))
     settled = ledger.settle_schedules(db, allocations)
-    totals = ledger.refresh_total_paid(db)
-    created = ledger.create_agreements(db)
-    completed = ledger.complete_bookings(db)
-    instalments = _overlay(db.once("instalments"), settled, "schedule_id", ["status"])
+    changed = settled if paying is None else settled.join(paying, "booking_id", "left_semi")
+    instalments = _overlay(db.once("instalments"), changed, "schedule_id", ["status"])
+    return {"allocations": allocations, "instalments": instalments, "_settled": settled,
+            **booking_state(db, now, paying)}
+
+
+def booking_state(db: Ledger, now: dt.datetime | None, paying: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Booking totals and statuses, new agreements and unit statuses after the
+    stored receipts, for the bookings `paying` (all when not given).
+
+    New agreements carry the unit number of their booking's unit and are
+    stamped `now` (the job's start when not given)."""
+    part = db if paying is None else db.replace(
+        bookings=db.bookings.join(paying, "booking_id", "left_semi"),
+        receipts=db.receipts.join(paying, "booking_id", "left_semi"))
+    totals = ledger.refresh_total_paid(part)
+    created = ledger.create_agreements(part)
+    completed = ledger.complete_bookings(part)
     # Completion is applied after the agreement step, so it wins on the booking.
     booking_status = (created.select("booking_id", "booking_status")
                       .join(completed.select("booking_id", F.col("booking_status").alias("_done")),
@@ -190,19 +205,17 @@ def ledger_state(db: Ledger, now: dt.datetime | None = None) -> dict[str, DataFr
                               F.lit(None).cast("date").alias("agreement_date"),
                               "agreement_status", "unit_number", stamp.alias("created_at")))
     agreements = db.agreements.unionByName(new_agreements, allowMissingColumns=True)
-    return {"allocations": allocations, "instalments": instalments, "bookings": bookings,
-            "units": units, "agreements": agreements, "_settled": settled,
-            "_created": created, "_completed": completed, "_totals": totals}
+    return {"bookings": bookings, "units": units, "agreements": agreements, "_created": created, "_completed": completed, "_totals": totals}
 
 
 def payment_posting_run(db: Ledger, now: dt.datetime) -> Run:
     """Accepted payment rows become receipts; all receipts are allocated
-    first-in-first-out and the ledger refreshed. Reports the allocations
-    made to the new receipts."""
+    first-in-first-out and the bookings that were paid refreshed. Reports the
+    allocations made to the new receipts."""
     judged = intake.judge_payments(db)
     new = stage(intake.new_receipts(judged.filter("accepted"), next_id(db.receipts, "payment_id"), now))
     posted = db.replace(receipts=db.receipts.unionByName(new, allowMissingColumns=True))
-    state = ledger_state(posted, now)
+    state = ledger_state(posted, now, new.select("booking_id"))
     result = (state["allocations"].join(new.select("payment_id", "receipt_no"), "payment_id")
               .select("receipt_no", "booking_id", "schedule_id", "allocated_amount"))
     tables = {k: v for k, v in state.items() if not k.startswith("_")}
@@ -211,6 +224,24 @@ def payment_posting_run(db: Ledger, now: dt.datetime) -> Run:
     return Run(result, tables)
 
 
+def incremental_posting_run(db: Ledger, now: dt.datetime) -> Run:
+    """Post the receipts that arrived since the last posting.
+
+    They fill what earlier allocations left open; those never change. Only
+    bookings with new receipts get new totals, agreements and statuses.
+    Running again on the published tables posts nothing."""
+    new = stage(ledger.new_receipts(db))
+    made = stage(ledger.allocate_new(db, new))
+    rows = (dense_index(made, ["payment_id", "schedule_id"], "allocation_id",
+                        start=next_id(db.allocations, "allocation_id"))
+            .join(new.select("payment_id", "created_at"), "payment_id").select(*db.allocations.columns))
+    filled = made.select("schedule_id", F.col("schedule_status").alias("status"))
+    tables = {"allocations": db.allocations.unionByName(rows),
+              "instalments": _overlay(db.once("instalments"), filled, "schedule_id", ["status"])}
+    state = booking_state(db, now, new.select("booking_id"))
+    return Run(made, {**tables, **{k: v for k, v in state.items() if not k.startswith("_")}})
+
+
 def ledger_rebuild_run(db: Ledger) -> Run:
     """The whole ledger rebuilt from stored tables, summarised per booking."""
     state = ledger_state(db)

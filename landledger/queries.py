@@ -336,6 +336,10 @@ def payment_posting_run(spark: SparkSession, folder: str, now: dt.datetime = NOW
     return jobs.payment_posting_run(_db(spark, folder), now).result
 
 
+def incremental_posting_run(spark: SparkSession, folder: str, now: dt.datetime = NOW) -> DataFrame:
+    return jobs.incremental_posting_run(_db(spark, folder), now).result
+
+
 def ledger_rebuild_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ledger_rebuild_run(_db(spark, folder)).result
 

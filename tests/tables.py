@@ -16,6 +16,8 @@ SCHEMAS = {
     "instalments": "schedule_id bigint, booking_id bigint, instalment_no int, milestone_name string, "
                    "due_date date, due_amount decimal(12,2), gst_amount decimal(12,2), status string, "
                    "last_reminder_sent_at timestamp, remarks string, created_at timestamp",
+    "allocations": "allocation_id bigint, payment_id bigint, booking_id bigint, schedule_id bigint, "
+                   "allocated_amount decimal(12,2), created_at timestamp",
     "plan_templates": "template_name string, instalment_no int, milestone_name string, "
                       "percentage decimal(5,2)",
     "agreements": "agreement_id bigint, booking_id bigint, client_id bigint, pan_number string, "
