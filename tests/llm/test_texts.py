@@ -7,9 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import pytest
 
-from landledger.llm import chat, fingerprints, langid, mixing, packing, repeats, scoring, similar, spelling, toxicity
+from landledger.llm import chat, fingerprints, grams, langid, mixing, packing, repeats, scoring, similar, spelling, toxicity
 from landledger.llm.words import shingles, words
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -142,6 +143,36 @@ def test_scores_match_plain_counts(docs, texts):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_scores_follow_word_order(spark):
+    text = invented(20, 60).split()
+    rows = [(k, " ".join(text), True) for k in range(5)] + [(k, invented(k, 60), True) for k in range(30, 50)]
+    rows += [(5, " ".join(text[:40]), False), (6, " ".join(text[:40][::-1]), False), (7, None, False)]
+    found = {r.doc_id: r for r in scoring.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string, learns boolean")).collect()}
+    assert found[5].base_score == pytest.approx(found[6].base_score)
+    assert found[5].score > found[6].score + 20
+
+
+def test_gram_counts_match_plain_counts(texts):
+    rows = [pa.table({"block": [k] * 8, "text": pa.array([*texts.values()][8 * k:8 * k + 8], pa.string()),
+                      "learns": [i % 3 > 0 for i in range(8)]}) for k in range(2)]
+    counts, asked = Counter(), []
+    for block in rows:
+        asked.append(set())
+        for text, learns in zip(block["text"].to_pylist(), block["learns"].to_pylist()):
+            line = ["", *scoring.tokens(text)]
+            own = [tuple(line[k:k + n]) for n in (2, 3) for k in range(len(line) - n + 1)]
+            asked[-1].update(own)
+            counts.update(own if learns else [])
+    sent = pa.concat_tables([grams.block_grams(block, 3) for block in rows]).append_column("shards", pa.array([3] * 6))
+    back = [grams.shard_counts(sent.filter(pa.compute.equal(sent["shard"], k))) for k in range(3)]
+    for k in range(2):
+        found = [n for part in back for n in grams.long(part["totals"][k].as_py()).tolist()]
+        assert sorted(found) == sorted(counts[g] for g in asked[k])
+    spread = sum(np.array(part["spread"][0].as_py()) for part in back)
+    assert spread[:2].tolist() == [sum(n == 1 and len(g) == size for g, n in counts.items()) for size in (2, 3)]
+
+
 def test_trie_finds_its_numbers_and_sums_to_one():
     numbers = np.unique(np.random.default_rng(1).integers(0, 5000 * 256, 4000))
     at = spelling.level(numbers, 5000 * 256, np.ones(len(numbers)), np.ones(len(numbers)))
