@@ -6,7 +6,10 @@ Every document is a reference for the later ones, so one automaton for all, or
 automata that all documents stream through, would not scale. Instead the
 reference is dealt by content: each window of words belongs to the smallest
 hash of the short word groups inside it. Equal windows share that anchor, so
-an anchor's automaton sees every document that can match."""
+an anchor's automaton sees every document that can match.
+
+Where an anchor has very many runs, as a frequent line has with other words around
+it each time, its windows are dealt one by one, each by the hash of all its words."""
 
 from __future__ import annotations
 
@@ -16,15 +19,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.llm.marks import SLOTS, flagged
 from landledger.llm.mixing import word_count
-from landledger.llm.tables import table
+from landledger.llm.tables import pinned, table
 from landledger.llm.words import Words, shingles, slices, words
 
 GRAM = 5  # words in an anchor
+CROWD = 5_000  # runs that one automaton reads at most
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
 
@@ -127,16 +132,22 @@ def _slots(anchors: np.ndarray) -> np.ndarray:
     return (anchors.view(np.uint64) >> np.uint64(3)).astype(np.int64) % SLOTS
 
 
-def repeated_spans(docs: DataFrame, length: int = 13) -> DataFrame:
-    """doc_id, first and end (words) of spans that occur in a document with a smaller doc_id."""
-    docs = docs.select("doc_id", "text").where("text is not null")
-    shared = _anchors(docs, length).groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+def shared_anchors(docs: DataFrame, length: int) -> tuple[Broadcast, Broadcast]:
+    """Flags of the anchors that several documents have: those for automata, and the crowded ones."""
+    shared = _anchors(docs, length).groupBy("anchor").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("many"))
     # Fixed size: more shared anchors let more runs pass, but never lose one.
     place = F.shiftrightunsigned("anchor", 3) % SLOTS
-    known = np.zeros(SLOTS, bool)
-    known[shared.where("low < high").select(place.alias("place")).distinct().toArrow()["place"].to_numpy()] = True
-    flags = docs.sparkSession.sparkContext.broadcast(np.packbits(known))
+    found = (shared.where("low < high").groupBy(place.alias("place"))
+             .agg(F.max(F.col("many") > CROWD).alias("crowded")).toArrow())
+    places, crowded = found["place"].to_numpy(), found["crowded"].to_numpy()
+    flags = np.zeros((2, SLOTS), bool)
+    flags[crowded.astype(int), places] = True
+    return tuple(docs.sparkSession.sparkContext.broadcast(np.packbits(own)) for own in flags)
+
 
+def dealt_runs(docs: DataFrame, length: int, flags: Broadcast) -> DataFrame:
+    """anchor, doc_id, first and words of the runs whose anchor is flagged."""
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -150,6 +161,34 @@ def repeated_spans(docs: DataFrame, length: int = 13) -> DataFrame:
                     [pa.array(anchor.view(np.int64)), pa.array(part["doc_id"].to_numpy()[owner]),
                      pa.array(first), pa.array(parts, pa.binary())], ["anchor", "doc_id", "first", "words"])
 
+    return docs.mapInArrow(texts, "anchor long, doc_id long, first long, words binary")
+
+
+def dealt_windows(docs: DataFrame, length: int, flags: Broadcast) -> DataFrame:
+    """window (hash), doc_id and first of each window whose anchor is flagged."""
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                found = words(part["text"])
+                all_runs = runs(found, length)
+                kept = flagged(flags.value, _slots(all_runs.anchor))
+                _, owner, first, many, _ = (x[kept] for x in all_runs)
+                step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+                owner, first = np.repeat(owner, many), np.repeat(first, many) + step
+                whole = shingles(found, length, whole=False)
+                window = whole.hashes[whole.bounds[owner] + first].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(window), pa.array(part["doc_id"].to_numpy()[owner]), pa.array(first)],
+                    ["window", "doc_id", "first"])
+
+    return docs.mapInArrow(texts, "window long, doc_id long, first long")
+
+
+def repeated_spans(docs: DataFrame, length: int = 13) -> DataFrame:
+    """doc_id, first and end (words) of spans that occur in a document with a smaller doc_id."""
+    docs = docs.select("doc_id", "text").where("text is not null")
+    flags, crowded = shared_anchors(docs, length)
+
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(length)
         for batch in batches:
@@ -157,9 +196,16 @@ def repeated_spans(docs: DataFrame, length: int = 13) -> DataFrame:
             columns = list(zip(*out)) or [[], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "first", "end"])
 
-    return (docs.mapInArrow(texts, "anchor long, doc_id long, first long, words binary")
-            .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-            .mapInArrow(matched, "doc_id long, first long, end long"))
+    spans = (dealt_runs(docs, length, flags)
+             .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+             .mapInArrow(matched, "doc_id long, first long, end long"))
+    if not crowded.value.any():
+        return spans
+    windows = pinned(dealt_windows(docs, length, crowded))
+    earliest = (windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                .where("low < high").select("window", "low"))
+    return spans.unionByName(windows.join(earliest, "window").where("doc_id > low")
+                             .select("doc_id", "first", (F.col("first") + length).alias("end")))
 
 
 class Reader:

@@ -85,6 +85,18 @@ def test_repeats_match_a_set_of_windows(docs, texts):
     assert {r.doc_id: r.text for r in rows if not r.n_removed}.items() <= texts.items()
 
 
+def test_frequent_line_does_not_fill_one_automaton(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 20)
+    line, passage = invented(40, 9), invented(41, 8)
+    rows = [(i, f"{invented(100 + i, 15)} {line} {passage if i % 10 == 0 else invented(300 + i, 15)}") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    flags, _ = repeats.shared_anchors(docs, 13)
+    most = repeats.dealt_runs(docs, 13, flags).groupBy("anchor").count().agg({"count": "max"}).first()[0]
+    assert (most or 0) <= 20
+    removed = {r.doc_id: r.n_removed for r in repeats.without_repeats(docs).collect()}
+    assert removed == {i: 17 if i and i % 10 == 0 else 0 for i in range(80)}
+
+
 def test_mix_meets_targets_and_limits(docs, texts):
     rows = mixing.fair_shares(docs).collect()
     assert len(rows) == len(texts) and sum(r["size"] for r in rows) * 1.5 == pytest.approx(sum(r.taken for r in rows), abs=3)
