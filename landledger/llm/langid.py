@@ -60,16 +60,17 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, landmarks: int =
                   ridge: float = 1e-3) -> LanguageModel:
     """A model of the languages in `labelled` (text, lang).
 
-    It is fitted on about `per_language` texts of each language, drawn by a
+    It is fitted on about `per_language` different texts of each language, drawn by a
     hash of the text; the driver receives 4 KB for each. Rows without text or
     language are left out. Without rows the model knows no language."""
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    different = labelled.select("lang", F.xxhash64("text")).distinct()
+    counts = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     share = F.lit(0.0)
     for lang, count in counts.items():
         share = F.when(F.col("lang") == lang, min(1.0, per_language / count)).otherwise(share)
     draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
-    rows = labelled.where(draw < share).mapInArrow(_packed, "lang string, flags binary").collect()
+    rows = labelled.select("text", "lang").where(draw < share).distinct().mapInArrow(_packed, "lang string, flags binary").collect()
     rows.sort(key=lambda r: (bytes(r["flags"][:64]), r["lang"]))
     if not rows:
         return LanguageModel([], np.zeros((FLAGS, 0), np.float32))

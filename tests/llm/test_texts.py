@@ -212,6 +212,13 @@ def test_languages_of_unseen_texts(spark):
     assert {found[i].lang_pred for i in (100, 101, 102)} == {"und"}
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    rows = [(invented(i, 40), "xy"[i % 2]) for i in range(60)]
+    once, copied = (langid.fit_languages(spark.createDataFrame(r, "text string, lang string"), per_language=30)
+                    for r in (rows, rows + rows[1:2] * 2000))
+    assert np.allclose(once.weights, copied.weights, atol=1e-4)
+
+
 def test_toxicity_tolerates_inserted_characters(spark):
     # Made-up insults in made-up texts.
     insults = ["grobnik", "zwatsch", "flunzer"]
