@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute
 import pytest
 
+import corpus_pipeline
 from landledger.llm import chat, fingerprints, grams, langid, mixing, packing, repeats, scoring, similar, spelling, toxicity
 from landledger.llm.words import shingles, words
 
@@ -97,6 +98,13 @@ def test_frequent_line_does_not_fill_one_automaton(spark, monkeypatch):
     assert removed == {i: 17 if i and i % 10 == 0 else 0 for i in range(80)}
 
 
+def test_pipeline_cuts_short_passages(spark):
+    passage = invented(50, 15)
+    docs = spark.createDataFrame([(1, f"{invented(51, 9)} {passage}"), (2, f"{passage} {invented(52, 9)}")], "doc_id long, text string")
+    kept = {r.doc_id: r.text.split() for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert kept[2] == invented(52, 9).split() and len(kept[1]) == 24
+
+
 def test_mix_meets_targets_and_limits(docs, texts):
     rows = mixing.fair_shares(docs).collect()
     assert len(rows) == len(texts) and sum(r["size"] for r in rows) * 1.5 == pytest.approx(sum(r.taken for r in rows), abs=3)
