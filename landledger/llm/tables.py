@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # folders of pinned tables
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,8 +22,8 @@ def pinned(df: DataFrame) -> DataFrame:
     Later steps read the written rows, so they all see the same ones, and a lost
     executor costs no recomputation of earlier steps. The folder is the one
     that the session names in `spark.checkpoint.dir`; only where none is named,
-    one beside the warehouse is used. The files stay until the cluster clears
-    its checkpoints. The shuffle files behind `df` are of no more use once the table
+    one beside the warehouse is used. The files stay until `unpinned` or the cluster
+    clears them. The shuffle files behind `df` are of no more use once the table
     is written, so they are removed then, not at the end of the job."""
     spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
@@ -32,4 +34,12 @@ def pinned(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    WRITTEN[written] = path
+    return written
+
+
+def unpinned(written: DataFrame) -> None:
+    """Delete the files of a table that `pinned` returned, when no later step reads it."""
+    path = written.sparkSession._jvm.org.apache.hadoop.fs.Path(WRITTEN.pop(written))
+    path.getFileSystem(written.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
