@@ -4,7 +4,7 @@ Every vector is rotated by a random orthogonal matrix and kept as the signs of
 its coordinates, with two scalars: its length and the cosine between the
 vector and its code. They estimate any inner product without bias, and the
 error is bounded with high probability. Only candidates whose upper bound
-reaches the k-th best lower bound are ranked by the original vectors."""
+reaches the k-th best score measured so far are ranked by the original vectors."""
 
 from __future__ import annotations
 
@@ -34,34 +34,30 @@ def encoded(vectors: np.ndarray, turned: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
-            turned: np.ndarray, sure: float = 4.0) -> pd.DataFrame:
+            turned: np.ndarray, sure: float = 2.0) -> pd.DataFrame:
     """The best `k` of one block for each query: query_id, vec_id, score.
 
-    `sure` is the number of standard errors that the bounds allow for."""
+    The candidates with the best estimates are measured first. Of the others only those are measured
+    that can still beat the k-th of them, where `sure` is the number of standard errors
+    that an estimate may be off."""
     size = vectors.shape[1]
     bits, length, cosine = encoded(vectors, turned)
     signs = np.unpackbits(bits, axis=1, count=size).astype(np.float32) * 2 - 1
+    scale = (length / (cosine * np.sqrt(size))).astype(np.float32)
+    error = length * np.sqrt(np.maximum(1 - cosine ** 2, 0)) / cosine / np.sqrt(max(size - 1, 1))
     found = []
-    for first in range(0, len(queries), 256):
-        part, part_ids = queries[first:first + 256], query_ids[first:first + 256]
-        moved = (part @ turned).astype(np.float32)
-        guess = moved @ signs.T * (length / (cosine * np.sqrt(size))).astype(np.float32)
-        slack = np.outer(np.linalg.norm(part, axis=1),
-                         length * np.sqrt(np.maximum(1 - cosine ** 2, 0)) / cosine / np.sqrt(max(size - 1, 1)))
-        slack = slack * sure + 1e-5 * np.abs(guess)
-        own = part_ids[:, None] == ids[None, :]
-        low, high = np.where(own, -np.inf, guess - slack), np.where(own, -np.inf, guess + slack)
-        if k < len(ids):
-            floor = np.partition(low, -k, axis=1)[:, -k]
-            high[high < floor[:, None]] = -np.inf
-        rows, columns = np.nonzero(high > -np.inf)
-        exact = np.einsum("ij,ij->i", part[rows], vectors[columns])
-        order = np.lexsort((ids[columns], -exact, rows))
-        rows, columns, exact = rows[order], columns[order], exact[order]
-        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        top = place < k
-        found.append(pd.DataFrame({"query_id": part_ids[rows[top]], "vec_id": ids[columns[top]],
-                                   "score": exact[top]}))
+    for own, query in zip(query_ids, queries):
+        guess = signs @ (query @ turned).astype(np.float32) * scale
+        first = np.argpartition(-guess, 3 * k)[:3 * k] if 3 * k < len(ids) else np.arange(len(ids))
+        tested = vectors[first] @ query
+        tested[ids[first] == own] = -np.inf
+        floor = np.partition(tested, -k)[-k] if k < len(first) else -np.inf
+        high = guess + np.linalg.norm(query) * error * sure + 1e-5 * np.abs(guess)
+        left = np.union1d(np.flatnonzero(high >= floor), first)
+        left = left[ids[left] != own]
+        exact = np.einsum("ij,j->i", vectors[left], query)
+        best = np.lexsort((ids[left], -exact))[:k]
+        found.append(pd.DataFrame({"query_id": own, "vec_id": ids[left][best], "score": exact[best]}))
     return pd.concat(found)
 
 

@@ -259,6 +259,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("score", 1 / (1 + F.exp(-line))).drop("worst")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.7) -> DataFrame:
+    """The rows of `docs` that score below `limit`, with all their columns as they are.
+
+    Null and empty texts have no insult and stay; equal texts stay or go together."""
+    shared = docs.sparkSession.sparkContext.broadcast(model.weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                line = worst_words(part["text"], shared.value) * model.slope + model.offset
+                yield part.filter(pa.array(1 / (1 + np.exp(-line)) < limit))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from two thirds of the labels."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
