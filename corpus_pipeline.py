@@ -10,14 +10,13 @@ from landledger.llm.packing import packed
 from landledger.llm.repeats import without_repeats
 from landledger.llm.similar import similar_groups
 from landledger.llm.tables import pinned, table
-from landledger.llm.toxicity import fit_toxicity, score_toxicity
+from landledger.llm.toxicity import fit_toxicity, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.7 for toxicity, learned from all labels."""
     model = fit_toxicity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    kept = score_toxicity(docs.withColumn("_text", docs["text"]), model).where("score < 0.7")
-    return kept.withColumnRenamed("_text", "text").select(docs.columns)
+    return without_toxic(docs, model, 0.7)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
