@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landledger.llm.tables import pinned
+from landledger.llm.tables import pinned, unpinned
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -26,8 +26,9 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         larger = smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         near = smallest(larger.where("u > v").distinct())
-        edges = pinned(near.select(F.col("v").alias("u"), F.col("low").alias("v"))
+        old, edges = edges, pinned(near.select(F.col("v").alias("u"), F.col("low").alias("v"))
                        .unionByName(near.select("u", F.col("low").alias("v"))).where("u > v").distinct())
+        unpinned(old)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break

@@ -23,13 +23,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm.marks import SLOTS, flagged
+from landledger.llm.marks import flagged
 from landledger.llm.mixing import word_count
 from landledger.llm.tables import pinned, table
 from landledger.llm.words import Words, shingles, slices, words
 
 GRAM = 5  # words in an anchor
 CROWD = 5_000  # runs that one automaton reads at most
+SLOTS = 1 << 27  # bits of the filter for shared anchors: 16 MB
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
 
@@ -137,13 +138,17 @@ def shared_anchors(docs: DataFrame, length: int) -> tuple[Broadcast, Broadcast]:
     shared = _anchors(docs, length).groupBy("anchor").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("many"))
     # Fixed size: more shared anchors let more runs pass, but never lose one.
-    place = F.shiftrightunsigned("anchor", 3) % SLOTS
-    found = (shared.where("low < high").groupBy(place.alias("place"))
-             .agg(F.max(F.col("many") > CROWD).alias("crowded")).toArrow())
-    places, crowded = found["place"].to_numpy(), found["crowded"].to_numpy()
-    flags = np.zeros((2, SLOTS), bool)
-    flags[crowded.astype(int), places] = True
-    return tuple(docs.sparkSession.sparkContext.broadcast(np.packbits(own)) for own in flags)
+    place = F.shiftrightunsigned("anchor", 3) % SLOTS + 1  # bitmaps count from 1
+    found = (shared.where("low < high").select((F.col("many") > CROWD).alias("crowded"), place.alias("place"))
+             .withColumn("bucket", F.bitmap_bucket_number("place")).repartition("bucket")
+             .groupBy("bucket", "crowded").agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+             .toArrow())
+    flags = np.zeros((2, SLOTS // 8), np.uint8)
+    for bucket, crowded, bits in zip(*(found[c].to_pylist() for c in ("bucket", "crowded", "bits"))):
+        own = np.packbits(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little"))
+        flags[int(crowded), (bucket - 1) * len(own):bucket * len(own)] = own
+    flags[0] &= ~flags[1]
+    return tuple(docs.sparkSession.sparkContext.broadcast(own) for own in flags)
 
 
 def dealt_runs(docs: DataFrame, length: int, flags: Broadcast) -> DataFrame:

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from landledger.llm.components import components
 from landledger.llm.marks import flagged, flags_of, slot
-from landledger.llm.tables import pinned, table
+from landledger.llm.tables import pinned, table, unpinned
 from landledger.llm.words import Words, distinct, lists, mixed, shingles, slices, sums, words
 
-GROUPS = 32
+GROUPS = 128
 FINE_GROUPS = 512  # for the last test before two sets are compared
 LEAF = 32  # points in one tree node
 COMMON_SAMPLE = 20_000  # documents that show which shingles are common
@@ -116,7 +116,7 @@ def reaching(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tu
 
 
 def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The `pairs` (a, b) whose true sets are similar enough.
+    """The `pairs` (a, b) whose true sets are similar enough, as a written table.
 
     Fine counts rule out most pairs, so that few whole sets are copied to their partners."""
     pairs = pinned(pairs)
@@ -134,7 +134,10 @@ def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     both = (close.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))
-    return both.where(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b")
+    found = pinned(both.where(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b"))
+    for step in (pairs, sets, close):
+        unpinned(step)
+    return found
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -158,15 +161,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     met = pinned(keys.join(shared.where("many > 1").select("key", "first"), "key"))
 
     points = single.select("doc_id", "n", "point")
-    links = pinned(compared(_possible(met.where("doc_id > first").select(
-        F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), points, percent, GROUPS), docs, width, percent))
+    links = compared(_possible(met.where("doc_id > first").select(
+        F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), points, percent, GROUPS), docs, width, percent)
     grouped = components(links)
     placed = met.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                      F.count("*").alias("many")).where("low < high")
-    rest = pinned(compared(_between(placed.join(split.select("key", "many"), "key").join(points, "doc_id"), percent)
-                           .distinct(), docs, width, percent))
+    # Keys with the same documents show the same pairs: one of them is enough.
+    split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.count("*").alias("many"), F.bit_xor(F.xxhash64("doc_id")).alias("one"),
+                                       F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("two"))
+             .where("low < high").groupBy("many", "one", "two").agg(F.min("key").alias("key")))
+    rest = compared(_between(placed.join(split.select("key", "many"), "key").join(points, "doc_id"), percent)
+                    .distinct(), docs, width, percent)
+    unpinned(met)
     final = components(links.unionByName(rest))
     return (every.select("doc_id", "n", "one", "two").join(leaders, ["n", "one", "two"], "left")
             .join(final.withColumnRenamed("node", "leader"), "leader", "left")
