@@ -499,14 +499,15 @@ def new_bookings(accepted: DataFrame, first_id: int, as_of: dt.date,
         F.lit("Holding").alias("booking_status"),
         "schedule_template",
         F.lit(0).cast(MONEY).alias("advance_amount"),
-        F.lit(now).cast("timestamp").alias("created_at"))
+        F.lit(now).cast("timestamp").alias("created_at"),
+        "booked_by", "remarks")
 
 
 def append_with_defaults(db: Ledger, as_of: dt.date, now: dt.datetime) -> DataFrame:
     """Accepted booking form rows as new bookings rows with defaults filled
     and ids above every existing booking_id."""
     accepted = judge_bookings(db).filter("accepted")
-    return new_bookings(accepted, next_id(db.bookings, "booking_id"), as_of, now)
+    return new_bookings(accepted, next_id(db.bookings, "booking_id"), as_of, now).drop("booked_by", "remarks")
 
 
 def new_receipts(accepted: DataFrame, first_id: int, now: dt.datetime) -> DataFrame:

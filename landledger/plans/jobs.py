@@ -2,8 +2,9 @@
 the updated tables, which `publish` writes together as one version.
 
 A job returns a `Run`: `result` is the dataset the job reports, `tables` the
-new state of every table it changes. Nothing is written until the caller
-publishes, so a failed run leaves the previous version in place.
+new state of every table it changes, and `changes` only the rows that are new or
+have other values. Nothing is written until the caller publishes or commits, so a
+failed run leaves the previous version in place.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from landledger.functions.ids import dense_index, next_id
 from landledger.functions.money import MONEY_SUM
 from landledger.operators import checks, intake, ledger, outbox, reports
 from landledger.plans.publish import publish, stage
+from landledger.plans.store import Change, Store, overlay
 from landledger.sources.sheets import (
     BOOKING_SHEET, CLIENT_SHEET, PAYMENT_SHEET, clean_booking_cells, clean_payment_cells,
     route_submissions, ticked, with_cells,
@@ -32,6 +34,13 @@ OPEN_STATUSES = ledger.OPEN_STATUSES
 class Run:
     result: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    changes: list[Change] = field(default_factory=list)
+
+
+def changed(db: Ledger, result: DataFrame, changes: list[Change], **reports: DataFrame) -> Run:
+    """A run that makes `changes` to the stored tables and also writes `reports`."""
+    tables = {c.table: c.applied(db.once(c.table)) for c in changes}
+    return Run(result, {**tables, **reports}, changes)
 
 
 def publish_run(run: Run, root: str, version: str) -> str:
@@ -40,13 +49,17 @@ def publish_run(run: Run, root: str, version: str) -> str:
     return publish(spark, {**run.tables, "result": run.result}, root, version)
 
 
+def commit_run(store: Store, version: str, run: Run) -> None:
+    """Write the run's changes and reports to `store` as one version.
+
+    Of the stored tables only new rows and the parts with changed rows are written."""
+    in_place = {c.table for c in run.changes}
+    store.commit(version, run.changes, {name: rows for name, rows in run.tables.items() if name not in in_place})
+
+
 def _overlay(base: DataFrame, updates: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """`base` with `cols` replaced from `updates` where the key matches."""
-    u = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in cols]).dropDuplicates([key])
-    j = base.join(u, key, "left")
-    for c in cols:
-        j = j.withColumn(c, F.coalesce(F.col(f"_new_{c}"), F.col(c)))
-    return j.select(*base.columns)
+    return overlay(base, updates.select(key, *cols), [key])
 
 
 # --- form intake ----------------------------------------------------------------
@@ -59,7 +72,9 @@ def sheet_intake_run(db: Ledger, now: dt.datetime) -> Run:
     row sees buyers accepted from earlier client rows, a payment row sees
     bookings accepted from earlier booking rows. The three kinds depend on
     each other in one direction only, so each is judged in one pass with
-    lookups that carry the time from which an entry exists."""
+    lookups that carry the time from which an entry exists. A row that an
+    earlier run has judged is taken up again only once it was edited."""
+    stored, db = db, db.replace(sheet_rows=unjudged(db.sheet_rows))
     clients = stage(intake.judge_clients(db))
     new_buyers = stage(intake.new_buyers(clients.filter("accepted"), next_id(db.buyers, "client_id"), now))
     new_client_rows = clients.filter("accepted").select("row_number", "edited_at", "client_code")
@@ -101,38 +116,55 @@ def sheet_intake_run(db: Ledger, now: dt.datetime) -> Run:
     result = (report.join(ids, ["sheet_name", "row_number"], "left")
               .select("sheet_name", "row_number", "system_status", "system_message",
                       F.when(F.col("system_status") == "SUCCESS", F.col("new_id")).alias("new_id")))
-    tables = {
-        "buyers": db.buyers.unionByName(new_buyers, allowMissingColumns=True),
-        "bookings": db.bookings.unionByName(new_bookings, allowMissingColumns=True),
-        # Exported copies are written once, so later jobs shuffle less.
-        "receipts": db.once("receipts").unionByName(new_receipts, allowMissingColumns=True),
-        "sheet_rows": write_back(db.sheet_rows, report),
-    }
-    return Run(result, tables)
+    return changed(stored, result, [
+        Change("buyers", added=new_buyers), Change("bookings", added=new_bookings),
+        Change("receipts", added=new_receipts),
+        Change("sheet_rows", updated=written_back(db.sheet_rows, report))])
 
 
-def write_back(sheet_rows: DataFrame, report: DataFrame) -> DataFrame:
-    """Sheet rows with status, message and submit written into their cells.
+JUDGED_AT = "system_edited_at"  # the edit time of a row when it was judged
 
-    Clearing submit on success is what makes a second run append nothing."""
+
+def unjudged(sheet_rows: DataFrame) -> DataFrame:
+    """Sheet rows that no run has judged since their last edit."""
+    judged = F.get_json_object("cells", f"$.{JUDGED_AT}")
+    return sheet_rows.where(judged.isNull() | (judged != edit_time()))
+
+
+def edit_time() -> F.Column:
+    return F.coalesce(F.col("edited_at").cast("string"), F.lit(""))
+
+
+def written_back(sheet_rows: DataFrame, report: DataFrame) -> DataFrame:
+    """New cells of the rows in `report`: status, message, submit and the edit that was judged.
+
+    Submit is cleared on success only."""
     r = report.select("sheet_name", "row_number", F.col("submit").alias("_submit"),
                       "system_status", "system_message")
-    j = with_cells(sheet_rows).join(r, ["sheet_name", "row_number"], "left")
-    updates = F.create_map(F.lit("system_status"), F.col("system_status"),
-                           F.lit("system_message"), F.col("system_message"))
-    cells = F.when(F.col("system_status").isNull(), F.col("cells")).otherwise(
-        F.to_json(F.map_concat(
-            F.map_filter("m", lambda k, v: ~k.isin("system_status", "system_message", "submit")),
-            updates,
-            F.when(F.col("has_submit"), F.create_map(F.lit("submit"), F.col("_submit")))
-            .otherwise(F.create_map().cast("map<string,string>")))))
-    return j.select("sheet_name", "row_number", "edited_at", cells.alias("cells"))
+    rows = with_cells(sheet_rows).join(r, ["sheet_name", "row_number"])
+    updates = F.create_map(
+        F.lit("system_status"), F.col("system_status"), F.lit("system_message"), F.col("system_message"),
+        F.lit(JUDGED_AT), edit_time())
+    kept = F.map_filter("m", lambda k, v: ~k.isin("system_status", "system_message", "submit", JUDGED_AT))
+    submit = F.when(F.col("has_submit"), F.create_map(F.lit("submit"), F.col("_submit"))).otherwise(
+        F.create_map().cast("map<string,string>"))
+    return rows.select("sheet_name", "row_number", F.to_json(F.map_concat(kept, updates, submit)).alias("cells"))
+
+
+def sheet_report(sheet_rows: DataFrame, sheet: str, judged: DataFrame) -> Change:
+    """The outcome of every judged row of one sheet, written into its cells."""
+    rows = sheet_rows.where(F.col("sheet_name") == sheet)
+    rules = judged.select(F.lit(sheet).alias("sheet_name"), "row_number", "rule")
+    routed = route_submissions(rows).join(rules, ["sheet_name", "row_number"], "left_semi")
+    return Change("sheet_rows", updated=written_back(rows, intake.report_rows(routed, rules)))
 
 
 def booking_onboarding_run(db: Ledger, as_of: dt.date, now: dt.datetime) -> Run:
     """Accepted booking rows become Holding bookings, their units go on Hold
-    and each gets its instalment plan."""
-    accepted = intake.judge_bookings(db).filter("accepted")
+    and each gets its instalment plan; every judged row gets its outcome."""
+    stored, db = db, db.replace(sheet_rows=unjudged(db.sheet_rows))
+    judged = stage(intake.judge_bookings(db))
+    accepted = judged.filter("accepted")
     new = stage(intake.new_bookings(accepted, next_id(db.bookings, "booking_id"), as_of, now))
     plans = ledger.expand_plans(new.select("booking_id", "booking_price", "schedule_template"),
                                 ledger.usable_plans(db))
@@ -147,81 +179,75 @@ def booking_onboarding_run(db: Ledger, as_of: dt.date, now: dt.datetime) -> Run:
         F.lit(0).cast("decimal(12,2)").alias("gst_amount"), "status",
         F.lit(None).cast("timestamp").alias("last_reminder_sent_at"),
         F.lit(None).cast("string").alias("remarks"), F.lit(now).cast("timestamp").alias("created_at"))
-    tables = {
-        "bookings": db.bookings.unionByName(new, allowMissingColumns=True),
-        "units": _overlay(db.units, held, "unit_id", ["status"]),
-        "instalments": db.instalments.unionByName(instalments, allowMissingColumns=True),
-    }
-    return Run(rows, tables)
+    return changed(stored, rows, [
+        Change("bookings", added=new), Change("units", updated=held), Change("instalments", added=instalments),
+        sheet_report(db.sheet_rows, BOOKING_SHEET, judged)])
 
 
-def ledger_state(db: Ledger, now: dt.datetime | None = None, paying: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Allocations, settled instalments, booking totals and statuses, new
-    agreements and unit statuses derived from the stored tables.
+def post_allocations(db: Ledger, receipts: DataFrame) -> tuple[DataFrame, list[Change]]:
+    """Allocate `receipts` to what stored allocations left open; those never change.
 
-    With `paying` (booking_id), only these bookings, their instalments and
-    units change; allocations are those of all bookings."""
-    allocations = stage(ledger.allocate_fifo(db))
-    settled = ledger.settle_schedules(db, allocations)
-    changed = settled if paying is None else settled.join(paying, "booking_id", "left_semi")
-    instalments = _overlay(db.once("instalments"), changed, "schedule_id", ["status"])
-    return {"allocations": allocations, "instalments": instalments, "_settled": settled,
-            **booking_state(db, now, paying)}
+    Returns the new allocations with the status that each instalment gets, and the
+    changes to both tables."""
+    made = stage(ledger.allocate_new(db, receipts))
+    rows = (dense_index(made, ["payment_id", "schedule_id"], "allocation_id",
+                        start=next_id(db.allocations, "allocation_id"))
+            .join(receipts.select("payment_id", "created_at"), "payment_id").select(*db.allocations.columns))
+    filled = made.select("schedule_id", F.col("schedule_status").alias("status")).distinct()
+    return made, [Change("allocations", added=rows), Change("instalments", updated=filled)]
 
 
-def booking_state(db: Ledger, now: dt.datetime | None, paying: DataFrame | None = None) -> dict[str, DataFrame]:
+def refresh_bookings(db: Ledger, now: dt.datetime, paying: DataFrame | None = None) -> list[Change]:
     """Booking totals and statuses, new agreements and unit statuses after the
     stored receipts, for the bookings `paying` (all when not given).
 
-    New agreements carry the unit number of their booking's unit and are
-    stamped `now` (the job's start when not given)."""
+    New agreements carry the unit number of their booking's unit and are stamped `now`."""
     part = db if paying is None else db.replace(
         bookings=db.bookings.join(paying, "booking_id", "left_semi"),
         receipts=db.receipts.join(paying, "booking_id", "left_semi"))
-    totals = ledger.refresh_total_paid(part)
-    created = ledger.create_agreements(part)
-    completed = ledger.complete_bookings(part)
+    created = stage(ledger.create_agreements(part))
+    completed = stage(ledger.complete_bookings(part))
     # Completion is applied after the agreement step, so it wins on the booking.
-    booking_status = (created.select("booking_id", "booking_status")
-                      .join(completed.select("booking_id", F.col("booking_status").alias("_done")),
-                            "booking_id", "full")
-                      .select("booking_id", F.coalesce("_done", "booking_status").alias("booking_status")))
-    # The paid total is widened to the width of a sum: one bulk booking's
-    # receipts can exceed what a single money value holds.
-    wide = db.bookings.withColumn("total_paid", F.col("total_paid").cast(MONEY_SUM))
-    bookings = _overlay(_overlay(wide, totals, "booking_id", ["total_paid"]),
-                        booking_status, "booking_id", ["booking_status"])
+    status = (created.select("booking_id", "booking_status")
+              .join(completed.select("booking_id", F.col("booking_status").alias("_done")), "booking_id", "full")
+              .select("booking_id", F.coalesce("_done", "booking_status").alias("booking_status")))
     unit_status = (created.select("unit_id", "unit_status")
                    .join(completed.select("unit_id", F.col("unit_status").alias("_sold")), "unit_id", "full")
-                   .select("unit_id", F.coalesce("_sold", "unit_status").alias("status")))
-    units = _overlay(db.units, unit_status, "unit_id", ["status"])
+                   .groupBy("unit_id").agg(F.coalesce(F.max("_sold"), F.max("unit_status")).alias("status")))
     numbered = dense_index(created, ["booking_id"], "agreement_id",
                            start=next_id(db.agreements, "agreement_id"))
-    stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     new_agreements = (numbered.join(db.units.select("unit_id", "unit_number")
                                     .dropDuplicates(["unit_id"]), "unit_id", "left")
                       .select("agreement_id", "booking_id", "client_id",
                               F.lit(None).cast("string").alias("pan_number"),
                               F.lit(None).cast("date").alias("agreement_date"),
-                              "agreement_status", "unit_number", stamp.alias("created_at")))
-    agreements = db.agreements.unionByName(new_agreements, allowMissingColumns=True)
-    return {"bookings": bookings, "units": units, "agreements": agreements, "_created": created, "_completed": completed, "_totals": totals}
+                              "agreement_status", "unit_number", F.lit(now).cast("timestamp").alias("created_at")))
+    return [Change("bookings", updated=ledger.refresh_total_paid(part).join(status, "booking_id", "left")),
+            Change("units", updated=unit_status), Change("agreements", added=new_agreements)]
 
 
 def payment_posting_run(db: Ledger, now: dt.datetime) -> Run:
-    """Accepted payment rows become receipts; all receipts are allocated
-    first-in-first-out and the bookings that were paid refreshed. Reports the
-    allocations made to the new receipts."""
-    judged = intake.judge_payments(db)
+    """Accepted payment rows become receipts, these are allocated and their
+    bookings refreshed; every judged row gets its outcome.
+
+    The result shows what the new receipts pay when all receipts of their bookings are
+    applied first-in-first-out to the instalments that are open now. What is written
+    builds on the stored allocations: those stay, and the new receipts, with any that no
+    earlier run has posted, fill what they left open. Both are the same where
+    nothing was posted before."""
+    stored, db = db, db.replace(sheet_rows=unjudged(db.sheet_rows))
+    judged = stage(intake.judge_payments(db))
     new = stage(intake.new_receipts(judged.filter("accepted"), next_id(db.receipts, "payment_id"), now))
     posted = db.replace(receipts=db.receipts.unionByName(new, allowMissingColumns=True))
-    state = ledger_state(posted, now, new.select("booking_id"))
-    result = (state["allocations"].join(new.select("payment_id", "receipt_no"), "payment_id")
+    paid = db.replace(**{name: posted.table(name).join(new, "booking_id", "left_semi")
+                         for name in ("receipts", "instalments")})
+    result = (ledger.allocate_fifo(paid).join(new.select("payment_id", "receipt_no"), "payment_id")
               .select("receipt_no", "booking_id", "schedule_id", "allocated_amount"))
-    tables = {k: v for k, v in state.items() if not k.startswith("_")}
-    # Exported copies are written once, so later jobs shuffle less.
-    tables["receipts"] = posted.once("receipts")
-    return Run(result, tables)
+    due = stage(ledger.new_receipts(db).unionByName(new, allowMissingColumns=True))
+    _, changes = post_allocations(posted, due)
+    return changed(stored, result, [
+        Change("receipts", added=new), *changes, *refresh_bookings(posted, now, due.select("booking_id").distinct()),
+        sheet_report(db.sheet_rows, PAYMENT_SHEET, judged)])
 
 
 def incremental_posting_run(db: Ledger, now: dt.datetime) -> Run:
@@ -231,36 +257,33 @@ def incremental_posting_run(db: Ledger, now: dt.datetime) -> Run:
     bookings with new receipts get new totals, agreements and statuses.
     Running again on the published tables posts nothing."""
     new = stage(ledger.new_receipts(db))
-    made = stage(ledger.allocate_new(db, new))
-    rows = (dense_index(made, ["payment_id", "schedule_id"], "allocation_id",
-                        start=next_id(db.allocations, "allocation_id"))
-            .join(new.select("payment_id", "created_at"), "payment_id").select(*db.allocations.columns))
-    filled = made.select("schedule_id", F.col("schedule_status").alias("status"))
-    tables = {"allocations": db.allocations.unionByName(rows),
-              "instalments": _overlay(db.once("instalments"), filled, "schedule_id", ["status"])}
-    state = booking_state(db, now, new.select("booking_id"))
-    return Run(made, {**tables, **{k: v for k, v in state.items() if not k.startswith("_")}})
-
-
-def ledger_rebuild_run(db: Ledger) -> Run:
-    """The whole ledger rebuilt from stored tables, summarised per booking."""
-    state = ledger_state(db)
-    alloc = (state["allocations"].groupBy("booking_id")
-             .agg(F.sum("allocated_amount").cast(MONEY_SUM).alias("allocated")))
-    open_count = (state["_settled"].filter(F.col("status").isin(*OPEN_STATUSES))
+    made, changes = post_allocations(db, new)
+    return changed(db, made, [*changes, *refresh_bookings(db, now, new.select("booking_id").distinct())])
+
+
+def ledger_rebuild_run(db: Ledger, now: dt.datetime) -> Run:
+    """The whole ledger rebuilt from stored tables, summarised per booking.
+
+    The summary applies all receipts first-in-first-out to the instalments that are open
+    now. Written allocations keep the stored ones and add those of receipts that have
+    none, so a second rebuild on what the first one wrote posts no money twice."""
+    allocations = stage(ledger.allocate_fifo(db))
+    alloc = allocations.groupBy("booking_id").agg(F.sum("allocated_amount").cast(MONEY_SUM).alias("allocated"))
+    open_count = (ledger.settle_schedules(db, allocations).filter(F.col("status").isin(*OPEN_STATUSES))
                   .groupBy("booking_id").agg(F.countDistinct("schedule_id").alias("open_instalments")))
-    j = (state["_totals"].join(alloc, "booking_id", "left").join(open_count, "booking_id", "left")
-         .join(state["_created"].select("booking_id", F.lit(True).alias("agreement_created")),
-               "booking_id", "left")
-         .join(state["_completed"].select("booking_id", F.lit(True).alias("completed")),
-               "booking_id", "left"))
+    created, completed = ledger.create_agreements(db), ledger.complete_bookings(db)
+    j = (ledger.refresh_total_paid(db).join(alloc, "booking_id", "left").join(open_count, "booking_id", "left")
+         .join(created.select("booking_id", F.lit(True).alias("agreement_created")), "booking_id", "left")
+         .join(completed.select("booking_id", F.lit(True).alias("completed")), "booking_id", "left"))
     allocated = F.coalesce(F.col("allocated"), F.lit(0)).cast(MONEY_SUM)
     result = j.select("booking_id", "total_paid", allocated.alias("allocated"),
                       (F.col("total_paid") - allocated).cast(MONEY_SUM).alias("unallocated"),
                       F.coalesce("open_instalments", F.lit(0)).alias("open_instalments"),
                       F.coalesce("agreement_created", F.lit(False)).alias("agreement_created"),
                       F.coalesce("completed", F.lit(False)).alias("completed"))
-    return Run(result, {k: v for k, v in state.items() if not k.startswith("_")})
+    unposted = stage(db.once("receipts").join(db.allocations.select("payment_id"), "payment_id", "left_anti"))
+    _, changes = post_allocations(db, unposted)
+    return changed(db, result, [*changes, *refresh_bookings(db, now)])
 
 
 def daily_reminder_run(db: Ledger, as_of: dt.date, now: dt.datetime) -> Run:
@@ -268,7 +291,8 @@ def daily_reminder_run(db: Ledger, as_of: dt.date, now: dt.datetime) -> Run:
     messages = stage(outbox.reminder_outbox(db, as_of))
     swept = _overlay(db.once("instalments"), ledger.mark_overdue(db, as_of), "schedule_id", ["status"])
     stamped = outbox.stamp_reminders(swept, messages, now)
-    return Run(messages, {"instalments": stamped, "outbox": messages})
+    marks = stamped.select("schedule_id", "status", "last_reminder_sent_at")
+    return changed(db, messages, [Change("instalments", updated=marks)], outbox=messages)
 
 
 def staged_schedule_import_run(db: Ledger, now: dt.datetime) -> Run:
@@ -287,9 +311,8 @@ def staged_schedule_import_run(db: Ledger, now: dt.datetime) -> Run:
     staged = db.staged_instalments.withColumn("_code", F.upper(F.trim("booking_code")))
     codes = db.bookings.select(F.upper(F.trim("booking_code")).alias("_code")).distinct()
     unmatched = staged.join(codes, "_code", "left_anti").drop("_code")
-    tables = {"instalments": db.instalments.unionByName(with_ids, allowMissingColumns=True),
-              "missing_due_dates": intake.missing_due_dates(db), "unmatched_codes": unmatched}
-    return Run(loaded, tables)
+    return changed(db, loaded, [Change("instalments", added=with_ids)],
+                   missing_due_dates=intake.missing_due_dates(db), unmatched_codes=unmatched)
 
 
 def integrity_audit_run(db: Ledger) -> Run:
@@ -426,10 +449,8 @@ def hold_units_run(db: Ledger, since: dt.datetime) -> Run:
     units go on Hold."""
     new = db.bookings.filter(F.col("created_at") >= F.lit(since)).select("booking_id")
     units = ledger.hold_units(db, since)
-    bookings = _overlay(db.bookings, new.withColumn("booking_status", F.lit("Holding")),
-                        "booking_id", ["booking_status"])
-    return Run(units, {"units": _overlay(db.units, units, "unit_id", ["status"]),
-                       "bookings": bookings})
+    bookings = new.withColumn("booking_status", F.lit("Holding"))
+    return changed(db, units, [Change("units", updated=units), Change("bookings", updated=bookings)])
 
 
 def status_events_run(db: Ledger) -> Run:
@@ -559,16 +580,14 @@ def staged_payment_load_run(db: Ledger, now: dt.datetime) -> Run:
     accepted = (judged.filter("accepted").select("row_number", "booking_id", "project_id")
                 .join(raw.drop("booking_code"), "row_number"))
     new = intake.new_receipts(accepted, next_id(db.receipts, "payment_id"), now)
-    return Run(judged, {
-        "receipts": db.once("receipts").unionByName(new, allowMissingColumns=True),
-        "staged_payment_rejections": judged.filter(~F.col("accepted")),
-    })
+    return changed(db, judged, [Change("receipts", added=new)],
+                   staged_payment_rejections=judged.filter(~F.col("accepted")))
 
 
 def mark_overdue_run(db: Ledger, as_of: dt.date) -> Run:
     """The instalments table with open instalments past due set to Overdue."""
     swept = ledger.mark_overdue(db, as_of)
-    return Run(swept, {"instalments": _overlay(db.once("instalments"), swept, "schedule_id", ["status"])})
+    return changed(db, swept, [Change("instalments", updated=swept)])
 
 
 def birthday_run(db: Ledger, as_of: dt.date, sender: str) -> Run:

@@ -340,8 +340,8 @@ def incremental_posting_run(spark: SparkSession, folder: str, now: dt.datetime =
     return jobs.incremental_posting_run(_db(spark, folder), now).result
 
 
-def ledger_rebuild_run(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.ledger_rebuild_run(_db(spark, folder)).result
+def ledger_rebuild_run(spark: SparkSession, folder: str, now: dt.datetime = NOW) -> DataFrame:
+    return jobs.ledger_rebuild_run(_db(spark, folder), now).result
 
 
 def daily_reminder_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,

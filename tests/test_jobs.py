@@ -74,6 +74,7 @@ def test_sheet_intake_rerun_appends_nothing(spark, db, tmp_path):
 
 
 def test_payment_posting_laws(spark, db):
+    db = db.replace(allocations=db.allocations.limit(0))
     run = jobs.payment_posting_run(db, NOW)
     alloc = run.tables["allocations"]
     receipts = run.tables["receipts"].dropDuplicates(["payment_id"])
@@ -83,7 +84,7 @@ def test_payment_posting_laws(spark, db):
                 .join(db.once("instalments"), "schedule_id").filter("s > due_amount"))
     assert over_receipt.count() == 0 and over_due.count() == 0
     old = queries.allocate_fifo(spark, db.folder)
-    kept = alloc.join(db.receipts.select("payment_id").distinct(), "payment_id", "left_semi")
+    kept = alloc.join(db.receipts.select("payment_id").distinct(), "payment_id", "left_semi").select(old.columns)
     assert sorted(kept.collect()) == sorted(old.collect())
 
 
