@@ -33,13 +33,6 @@ def sql_indian_digits(digits: str) -> str:
             f"ELSE {grouped} || ',' || right({digits}, 3) END)")
 
 
-def sql_indian_rupees(value: str) -> str:
-    whole = f"CAST(round({value}, 0) AS HUGEINT)"
-    digits = f"CAST(abs({whole}) AS VARCHAR)"
-    return (f"(CASE WHEN {value} IS NULL THEN NULL ELSE "
-            f"(CASE WHEN {whole} < 0 THEN '-' ELSE '' END) || {sql_indian_digits(digits)} END)")
-
-
 def sql_indian_amount(value: str) -> str:
     cents = f"CAST(round({value} * 100, 0) AS HUGEINT)"
     integer = f"CAST(abs({cents}) // 100 AS VARCHAR)"

@@ -273,20 +273,28 @@ def judge_payments(db: Ledger, bookings: DataFrame | None = None,
     if rows is None:
         rows = clean_payment_cells(ticked(db.sheet_rows, PAYMENT_SHEET))
     rows = stage(rows.withColumn("_ord", arrival_order()))
-    r = _resolve(rows, bookings if bookings is not None else booking_lookup(db, rows),
-                 "booking_code", ["booking_id", "project_id"])
-    r = r.join(_existing(db.receipts, "receipt_no", rows), "receipt_no", "left")
+    return apply_payment_rules(db, _resolve(
+        rows, bookings if bookings is not None else booking_lookup(db, rows),
+        "booking_code", ["booking_id", "project_id"]))
+
+
+def apply_payment_rules(db: Ledger, rows: DataFrame, unresolved: tuple[tuple[Column, str], ...] = ()) -> DataFrame:
+    """`rule` and `accepted` of payment rows whose booking was looked up.
+
+    `unresolved` are rules that say more than `unknown_booking` where it is missing. A
+    receipt number is claimed by the first row, by `_ord`, that passes all other rules."""
+    r = rows.join(_existing(db.receipts, "receipt_no", rows), "receipt_no", "left")
     amount = F.coalesce(F.col("amount"), F.lit(0))
     pre = first_rule((F.col("booking_code").isNull(), "missing_booking_code"),
                      (F.col("receipt_no").isNull(), "missing_receipt_no"),
                      (F.col("payment_date").isNull(), "missing_payment_date"),
-                     (amount == 0, "zero_amount"),
+                     (amount == 0, "zero_amount"), *unresolved,
                      (F.col("booking_id").isNull(), "unknown_booking"))
     mismatch = ~(F.col("amount") == F.col("basic_amount") + F.col("gst_amount"))
     mismatch = F.coalesce(mismatch, F.lit(True))
     r = r.withColumn("_pre", pre).withColumn("_mismatch", mismatch)
     r = earliest_claims(r, "receipt_no", F.col("_pre").isNull() & F.col("_exists").isNull()
-                        & ~F.col("_mismatch"))
+                        & ~F.col("_mismatch"), order=F.col("_ord"))
     rule = F.coalesce(F.col("_pre"),
                       F.when(F.col("_exists").isNotNull() | F.col("_taken"), F.lit("duplicate_receipt")),
                       F.when(F.col("_mismatch"), F.lit("amount_mismatch")))
@@ -510,10 +518,11 @@ def append_with_defaults(db: Ledger, as_of: dt.date, now: dt.datetime) -> DataFr
     return new_bookings(accepted, next_id(db.bookings, "booking_id"), as_of, now).drop("booked_by", "remarks")
 
 
-def new_receipts(accepted: DataFrame, first_id: int, now: dt.datetime) -> DataFrame:
+def new_receipts(accepted: DataFrame, first_id: int, now: dt.datetime,
+                 order: tuple[str, ...] = ("edited_at", "row_number")) -> DataFrame:
     """Receipt rows for accepted payment rows, ids from `first_id` on in
-    (edited_at, row_number) order, with no named instalment."""
-    with_ids = dense_index(accepted, ["edited_at", "row_number"], "payment_id", start=first_id)
+    the given order, with no named instalment."""
+    with_ids = dense_index(accepted, list(order), "payment_id", start=first_id)
     return with_ids.select(
         "payment_id", "project_id", "booking_id", F.lit(None).cast("bigint").alias("schedule_id"),
         "receipt_no", "payment_date", "amount", "basic_amount", "gst_amount", "payment_mode",
@@ -557,25 +566,40 @@ def report_rows(routed: DataFrame, rules: DataFrame) -> DataFrame:
 
 # --- bulk staged receipts ------------------------------------------------------------
 
-STAGED_PAYMENT_SHEET = "Payments_Responses_Old"
-
-
-def load_staged_payments(db: Ledger, sheet: str = STAGED_PAYMENT_SHEET) -> DataFrame:
-    """A bulk receipt sheet (every row, no submit box) judged under the
-    payment form's rules. Where a row names a project, it must be the
-    booking's project ('project_mismatch')."""
-    raw = with_cells(db.sheet_rows.filter(F.col("sheet_name") == sheet))
-    rows = (clean_payment_cells(raw)
-            .join(raw.select("row_number", clean_text(F.col("m")["project_name"]).alias("project_name")),
-                  "row_number"))
-    judged = judge_payments(db, rows=rows)
-    names = db.projects.select("project_id", F.col("project_name").alias("_booking_project"))
-    j = judged.join(names, "project_id", "left")
-    mismatch = (F.col("rule").isNull() & F.col("project_name").isNotNull()
-                & ~F.col("project_name").eqNullSafe(F.col("_booking_project")))
-    rule = F.when(mismatch, F.lit("project_mismatch")).otherwise(F.col("rule"))
-    return (j.withColumn("rule", rule).withColumn("accepted", F.col("rule").isNull())
-            .select(*PAYMENT_COLUMNS))
+def staged_key(text: Column) -> Column:
+    """Project names and booking codes as staged files are matched: trimmed, in upper case."""
+    return F.upper(clean_text(text))
+
+
+def judge_staged_receipts(db: Ledger) -> DataFrame:
+    """Rows of the staged receipt file with the booking that they mean and `rule`.
+
+    Neither key is unique: two projects can share a name, and a code can stand in several
+    projects. Name and code are therefore looked up together, and a row that still
+    fits several bookings is `ambiguous_booking`, not given to one of them. Blank tax
+    counts as none, as in the form. Earlier rows of the file come first."""
+    file = stage(db.staged_receipts.withColumns({
+        "_name": staged_key(F.col("project_name")), "_code": staged_key(F.col("booking_code")),
+        "booking_code": clean_text(F.col("booking_code")), "receipt_no": clean_text(F.col("receipt_no")),
+        "basic_amount": F.coalesce("basic_amount", F.lit(0).cast(MONEY)),
+        "gst_amount": F.coalesce("gst_amount", F.lit(0).cast(MONEY)), "_ord": F.col("row_number")}))
+    named = db.projects.select("project_id", staged_key(F.col("project_name")).alias("_name"))
+    coded = (db.bookings.select("booking_id", "project_id", staged_key(F.col("booking_code")).alias("_code"))
+             .join(file.select("_code").distinct(), "_code", "left_semi"))
+    fits = (coded.join(named, "project_id").groupBy("_name", "_code")
+            .agg(F.count("*").alias("_fits"), F.min(F.struct("booking_id", "project_id")).alias("_only")))
+    known = named.select("_name").distinct().withColumn("_named", F.lit(True))
+    only = F.when(F.col("_fits") == 1, F.col("_only"))
+    rows = (file.join(known, "_name", "left").join(fits, ["_name", "_code"], "left")
+            .withColumns({"booking_id": only["booking_id"], "project_id": only["project_id"]}))
+    return apply_payment_rules(db, rows, (
+        (F.col("_name").isNull(), "missing_project"), (F.col("_named").isNull(), "unknown_project"),
+        (F.col("_fits") > 1, "ambiguous_booking")))
+
+
+def load_staged_payments(db: Ledger) -> DataFrame:
+    """The staged receipt file judged under the payment form's rules, one row each."""
+    return judge_staged_receipts(db).select("project_name", *PAYMENT_COLUMNS)
 
 
 # --- statements in SQL of the remaining intake jobs -------------------------------

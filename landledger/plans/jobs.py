@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from landledger.functions.ids import dense_index, next_id
 from landledger.functions.money import MONEY_SUM
-from landledger.operators import checks, intake, ledger, outbox, reports
+from landledger.operators import checks, intake, ledger, outbox, reports, statements
 from landledger.plans.publish import publish, stage
 from landledger.plans.store import Change, Store, overlay
 from landledger.sources.sheets import (
@@ -341,15 +341,26 @@ DASHBOARDS = {
     "booking_trends": reports.booking_trends,
     "collection_progress": reports.collection_progress,
     "agreement_completion_rate": reports.agreement_completion_rate,
+    "project_monthly_collections": reports.project_monthly_collections,
+    "double_booked_units": reports.double_booked_units,
+    "total_paid_drift": reports.total_paid_drift,
+    "receivables_rollforward": statements.receivables_rollforward,
 }
 
 
-def dashboard_refresh_run(db: Ledger) -> Run:
-    """Every dashboard dataset from one read of the tables; the result lists
+def dashboard_refresh_run(db: Ledger, as_of: dt.date) -> Run:
+    """Every dashboard and report dataset from one read of the tables; the result lists
     each dataset with its row count. Receipts are deduplicated and staged
-    once, since most datasets start from them."""
+    once, since most datasets start from them, and so are their allocations."""
     shared = db.replace(receipts=stage(db.once("receipts")))
-    datasets = {name: fn(shared) for name, fn in DASHBOARDS.items()}
+    allocations = stage(ledger.allocate_fifo(shared))
+    datasets = {name: fn(shared) for name, fn in DASHBOARDS.items()} | {
+        "account_statement": statements.account_statement(shared, as_of),
+        "schedule_outstanding": ledger.schedule_outstanding(shared, allocations),
+        "unallocated_excess": ledger.unallocated_excess(shared, allocations),
+        "overdue_exposure": ledger.overdue_exposure(shared, as_of, allocations),
+        "collection_ageing": ledger.collection_ageing(shared, as_of, allocations),
+    }
     counts = reduce(DataFrame.unionByName, [
         df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("dataset"), "row_count")
         for name, df in datasets.items()])
@@ -572,16 +583,14 @@ def template_import_run(db: Ledger) -> Run:
 
 
 def staged_payment_load_run(db: Ledger, now: dt.datetime) -> Run:
-    """A bulk staged receipt sheet: accepted rows become receipts with new
-    ids, rejected rows are logged with their rule."""
-    judged = stage(intake.load_staged_payments(db))
-    raw = clean_payment_cells(with_cells(
-        db.sheet_rows.filter(F.col("sheet_name") == intake.STAGED_PAYMENT_SHEET)))
-    accepted = (judged.filter("accepted").select("row_number", "booking_id", "project_id")
-                .join(raw.drop("booking_code"), "row_number"))
-    new = intake.new_receipts(accepted, next_id(db.receipts, "payment_id"), now)
-    return changed(db, judged, [Change("receipts", added=new)],
-                   staged_payment_rejections=judged.filter(~F.col("accepted")))
+    """The staged receipt file: accepted rows become receipts with new ids in
+    the order of the file, rejected rows are logged with their rule."""
+    judged = stage(intake.judge_staged_receipts(db))
+    accepted = judged.filter("accepted").withColumn("remarks", F.lit(""))
+    new = intake.new_receipts(accepted, next_id(db.receipts, "payment_id"), now, order=("row_number",))
+    report = judged.select("project_name", *intake.PAYMENT_COLUMNS)
+    return changed(db, report, [Change("receipts", added=new)],
+                   staged_payment_rejections=report.filter(~F.col("accepted")))
 
 
 def mark_overdue_run(db: Ledger, as_of: dt.date) -> Run:

@@ -358,8 +358,8 @@ def integrity_audit_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.integrity_audit_run(_db(spark, folder)).result
 
 
-def dashboard_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.dashboard_refresh_run(_db(spark, folder)).result
+def dashboard_refresh_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return jobs.dashboard_refresh_run(_db(spark, folder), as_of).result
 
 
 # --- streams (run until the available input is processed) -------------------------
@@ -448,15 +448,11 @@ def result_sql() -> dict[str, str]:
         "reminder_outbox": outbox.reminder_outbox_sql(AS_OF),
         "mark_reminders_sent": outbox.mark_reminders_sent_sql(AS_OF, NOW),
         "birthday_outbox": outbox.birthday_outbox_sql(AS_OF, SENDER),
-        "unit_financials": reports.UNIT_FINANCIALS_SQL,
         "current_due_schedule": reports.CURRENT_DUE_SCHEDULE_SQL,
-        "unit_dashboard": reports.UNIT_DASHBOARD_SQL,
         "unit_financial_summary": reports.UNIT_FINANCIAL_SUMMARY_SQL,
         "portfolio_kpis": reports.PORTFOLIO_KPIS_SQL,
         "received_by_unit": reports.RECEIVED_BY_UNIT_SQL,
         "demand_vs_received": reports.DEMAND_VS_RECEIVED_SQL,
-        "dashboard_master": reports.DASHBOARD_MASTER_SQL,
-        "agreement_dashboard": reports.AGREEMENT_DASHBOARD_SQL,
         "agreement_summary": reports.AGREEMENT_SUMMARY_SQL,
         "latest_active_booking": reports.LATEST_ACTIVE_BOOKING_SQL,
         "unit_live_status": reports.UNIT_LIVE_STATUS_SQL,

@@ -29,6 +29,10 @@ SCHEMAS = {
                      "new_status string, changed_by string",
     "projects": "project_id bigint, project_name string",
     "buyers": "client_id bigint, client_code string, client_name string, email string, dob date",
+    "staged_receipts": "row_number bigint, project_name string, booking_code string, instalment_no int, "
+                       "receipt_no string, payment_date date, amount decimal(12,2), basic_amount decimal(12,2), "
+                       "gst_amount decimal(12,2), payment_mode string, payment_type string, bank_name string, "
+                       "created_at timestamp",
     "towers": "block_id bigint, project_id bigint, block_code string",
 }
 

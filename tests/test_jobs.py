@@ -178,9 +178,11 @@ def test_integrity_audit_is_the_union_of_the_audits(spark, db):
 
 
 def test_dashboard_refresh_counts_match_datasets(spark, db, tmp_path):
-    run = jobs.dashboard_refresh_run(db)
+    run = jobs.dashboard_refresh_run(db, dt.date(2026, 3, 2))
     counts = {r.dataset: r.row_count for r in run.result.collect()}
-    assert set(counts) == set(jobs.DASHBOARDS)
+    assert set(counts) == {*jobs.DASHBOARDS, "account_statement", "schedule_outstanding", "unallocated_excess",
+                           "overdue_exposure", "collection_ageing"}
+    assert counts["collection_ageing"] == queries.collection_ageing(spark, db.folder).count()
     assert counts["unit_financial_summary"] == queries.unit_financial_summary(spark, db.folder).count()
     folder = jobs.publish_run(run, str(tmp_path), "v1")
     assert spark.read.parquet(os.path.join(folder, "monthly_revenue.parquet")).count() == counts["monthly_revenue"]
@@ -188,13 +190,9 @@ def test_dashboard_refresh_counts_match_datasets(spark, db, tmp_path):
 
 def test_staged_payments_judge_every_row_once(spark, db):
     got = queries.load_staged_payments(spark, db.folder)
-    staged = db.sheet_rows.filter(F.col("sheet_name") == "Payments_Responses_Old")
-    assert got.count() == staged.count() == got.select("row_number").distinct().count()
-    rules = {r.rule for r in got.select("rule").distinct().collect()}
-    assert rules <= {None, "missing_booking_code", "missing_receipt_no", "missing_payment_date",
-                     "zero_amount", "unknown_booking", "duplicate_receipt", "amount_mismatch",
-                     "project_mismatch"}
-    assert got.filter("accepted").filter("amount <> basic_amount + gst_amount").count() == 0
+    assert got.count() == db.staged_receipts.count() == got.select("row_number").distinct().count()
+    assert got.filter("accepted").count() > got.count() / 2
+    assert got.filter("accepted").filter("amount <> basic_amount + gst_amount OR booking_id IS NULL").count() == 0
 
 
 def test_posted_agreements_are_complete_rows(spark, db):
