@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.joins import broadcast_if_small
+from landledger.functions.lineage import stage
 from landledger.functions.money import MONEY, MONEY_SUM
 from landledger.functions.running import (
-    CHUNK, chunked_running_total, first_reaching,
+    CHUNK, chunked_running_total, first_reaching, spread_to_chunks,
 )
 from landledger.sources.tables import Ledger
 
@@ -621,116 +622,116 @@ GROUP BY b.project_id
 
 # --- lifecycle replay -----------------------------------------------------------
 
-# Order of status writes that fall on the same instant: the booking itself,
-# then a receipt's agreement step before its completion step (as the payment
-# trigger applies them), then staff signings, then cancellations.
-STEP_BOOKED, STEP_AGREEMENT, STEP_COMPLETED, STEP_SIGNED, STEP_CANCELLED = range(5)
+# Order of events of one instant: receipts, then signings, then cancellations.
+STEP_BOOKED, STEP_RECEIPT, STEP_SIGNED, STEP_CANCELLED = range(4)
+AFTER_ALL = (1 << 63) - 1
 
 
-def lifecycle_events(db: Ledger) -> DataFrame:
-    """Status writes per booking: (booking_id, unit_id, event, event_time,
-    step, ref_id, booking_status, agreement_status, unit_status); a NULL
-    status leaves that status unchanged.
-
-    A receipt writes statuses when the running paid total first reaches the
-    agreement threshold (once: afterwards an agreement exists) and whenever
-    the total stands at or above the price (Completed / Sold, written again
-    by every such receipt). Repeating the same write changes nothing, so only
-    the first paid-up receipt overall and the first one after each staff
-    signing or cancellation are kept: a booking contributes a bounded number
-    of receipt events however many receipts it has."""
-    b = db.bookings.select("booking_id", "unit_id", "created_at")
-    receipt_time = db.once("receipts").select(F.col("payment_id").alias("ref_id"),
-                                              F.col("created_at").alias("event_time"))
-
-    def ev(df, event, step, booking, agreement, unit):
-        return df.select("booking_id", F.lit(event).alias("event"), "event_time",
-                         F.lit(step).alias("step"), F.col("ref_id").cast("bigint").alias("ref_id"),
-                         F.lit(booking).cast("string").alias("booking_status"),
-                         F.lit(agreement).cast("string").alias("agreement_status"),
-                         F.lit(unit).cast("string").alias("unit_status"))
-
-    booked = ev(b.select("booking_id", F.col("created_at").alias("event_time"),
-                         F.col("booking_id").alias("ref_id")),
-                "booked", STEP_BOOKED, "Holding", None, "Hold")
-    agreement = ev(create_agreements(db).select("booking_id", F.col("trigger_payment_id").alias("ref_id"))
-                   .join(receipt_time, "ref_id"),
-                   "agreement_threshold_reached", STEP_AGREEMENT, "Agreement Pending", "Pending",
-                   "Ready for Agreement")
-    completed = complete_bookings(db).select("booking_id", F.col("completing_payment_id").alias("ref_id"))
-    events = db.once("status_events")
-    agreements = db.agreements.select("agreement_id", "booking_id").dropDuplicates(["agreement_id"])
-    signed = ev(events.filter((F.col("entity") == "agreement") & (F.col("new_status") == "Done"))
-                .join(agreements, F.col("entity_id") == F.col("agreement_id"))
-                .select("booking_id", "event_time", F.col("event_id").alias("ref_id")),
-                "agreement_signed", STEP_SIGNED, "Payment Collection", "Done", "Payment Collection")
-    cancelled_b = (events.filter((F.col("entity") == "booking") & (F.col("new_status") == "Cancelled"))
-                   .select(F.col("entity_id").alias("booking_id"), "event_time",
-                           F.col("event_id").alias("ref_id")))
-    cancelled_a = (events.filter((F.col("entity") == "agreement") & (F.col("new_status") == "Cancelled"))
-                   .join(agreements, F.col("entity_id") == F.col("agreement_id"))
-                   .select("booking_id", "event_time", F.col("event_id").alias("ref_id")))
-    cancelled = ev(cancelled_b.unionByName(cancelled_a), "cancelled", STEP_CANCELLED,
-                   "Cancelled", "Cancelled", "Available")
-    staff = signed.unionByName(cancelled).select("booking_id", "event_time", "ref_id")
-    again = paid_up_after(db, staff)
-    completed = ev(completed.unionByName(again).distinct().join(receipt_time, "ref_id"),
-                   "fully_paid", STEP_COMPLETED, "Completed", None, "Sold")
-    all_events = booked.unionByName(agreement).unionByName(completed).unionByName(signed) \
-        .unionByName(cancelled)
-    return all_events.join(b.select("booking_id", "unit_id"), "booking_id")
-
-
-def paid_up_after(db: Ledger, staff: DataFrame) -> DataFrame:
-    """Per staff event (booking_id, event_time, ref_id): the first receipt of
-    the booking arriving after it whose running paid total is at or above the
-    price, as (booking_id, ref_id = payment_id).
-
-    The paid-up receipts of a booking can be very many, so they are first
-    summarised per chunk of payment ids (latest arrival per chunk); an event
-    meets only the chunk summaries, then the rows of the one chunk that holds
-    its answer."""
+def counting_receipts(db: Ledger) -> DataFrame:
+    """Receipts that can change a status: booking_id, _chunk, payment_id, created_at,
+    reaches (the running total is at the agreement threshold or above) and pays (at the price)."""
     rows, chunks = _receipt_running_totals(db)
-    prices = db.bookings.select("booking_id", F.col("booking_price").alias("price"))
-    limits = chunks.select("booking_id", CHUNK).join(prices, "booking_id")
-    paid_up = (rows.join(limits, ["booking_id", CHUNK])
-               .filter(F.col("running") >= F.col("price"))
-               .select("booking_id", CHUNK, "payment_id", "created_at"))
-    latest = paid_up.groupBy("booking_id", CHUNK).agg(F.max("created_at").alias("_latest"))
-    first_chunk = (staff.join(latest, "booking_id")
-                   .filter(F.col("_latest") > F.col("event_time"))
-                   .groupBy("booking_id", "ref_id", "event_time").agg(F.min(CHUNK).alias(CHUNK)))
-    return (first_chunk.withColumnRenamed("ref_id", "_event")
-            .join(paid_up, ["booking_id", CHUNK])
-            .filter(F.col("created_at") > F.col("event_time"))
-            .groupBy("booking_id", "_event").agg(F.min("payment_id").alias("ref_id"))
-            .select("booking_id", "ref_id"))
+    limits = db.bookings.select("booking_id", agreement_threshold().alias("threshold"), F.col("booking_price").alias("price"))
+    return (rows.join(spread_to_chunks(chunks, limits, "booking_id"), ["booking_id", CHUNK])
+            .select("booking_id", CHUNK, "payment_id", "created_at", (F.col("running") >= F.col("threshold")).alias("reaches"),
+                    (F.col("running") >= F.col("price")).alias("pays")).where("reaches or pays"))
+
+
+def staff_events(db: Ledger) -> DataFrame:
+    """Signings and cancellations with their booking: booking_id, event_time, ref_id, step and
+    `names`, whether the event is about an agreement, which then exists."""
+    events = db.once("status_events", F.col("new_status").isin("Done", "Cancelled"))
+    owners = db.agreements.select("agreement_id", "booking_id").dropDuplicates(["agreement_id"])
+    step = F.when(F.col("new_status") == "Done", STEP_SIGNED).otherwise(STEP_CANCELLED).alias("step")
+    about = events.where("entity = 'agreement'").join(owners, F.col("entity_id") == F.col("agreement_id"))
+    direct = events.where("entity = 'booking' and new_status = 'Cancelled'").withColumn("booking_id", F.col("entity_id"))
+    return about.select("booking_id", "event_time", F.col("event_id").alias("ref_id"), step, F.lit(True).alias("names")).unionByName(
+        direct.select("booking_id", "event_time", F.col("event_id").alias("ref_id"), step, F.lit(False).alias("names")))
+
+
+def paid_up_after(counting: DataFrame, marks: DataFrame) -> DataFrame:
+    """The first receipt after each mark (booking_id, mark) that pays its booking up.
+
+    A mark is a (created_at, payment_id). Paying receipts can be very many, so a mark meets one
+    summary for each chunk of them, then only the rows of the chunk with its answer."""
+    place = F.struct("created_at", "payment_id")
+    paying = counting.where("pays").withColumn("place", place)
+    latest = paying.groupBy("booking_id", CHUNK).agg(F.max("place").alias("latest"))
+    chunk = (marks.join(latest, "booking_id").where(F.col("latest") > F.col("mark"))
+             .groupBy("booking_id", "mark").agg(F.min(CHUNK).alias(CHUNK)))
+    return (chunk.join(paying, ["booking_id", CHUNK]).where(F.col("place") > F.col("mark"))
+            .groupBy("booking_id", "mark").agg(F.min("payment_id").alias("payment_id")).select("booking_id", "payment_id").distinct())
+
+
+def lifecycle_events(db: Ledger) -> DataFrame:
+    """Every event that writes a status, with what it does: booking_id, event_time, ref_id, step,
+    names (see `staff_events`), creates (an agreement) and pays (the booking up).
+
+    A receipt counts if it creates the agreement, which only the first one at the threshold can and
+    only while staff have named none, or if it is the first to pay the booking up since
+    another status was written. So a booking has few events however many receipts it has."""
+    counting, staff = stage(counting_receipts(db)), stage(staff_events(db))
+    first = counting.where("reaches").groupBy("booking_id").agg(F.min(F.struct("created_at", "payment_id")).alias("place"))
+    named = staff.where("names").groupBy("booking_id").agg(F.min("event_time").alias("named"))
+    creating = (first.join(named, "booking_id", "left").where(F.col("named").isNull() | (F.col("named") >= F.col("place.created_at")))
+                .select("booking_id", F.col("place.payment_id").alias("payment_id"), "place", F.lit(True).alias("creates")))
+
+    def mark(at: F.Column, number: F.Column | int) -> F.Column:
+        return F.struct(at.cast("timestamp").alias("created_at"), F.lit(number).cast("bigint").alias("payment_id")).alias("mark")
+
+    marks = (db.bookings.select("booking_id", mark(F.lit(None), -1))
+             .unionByName(creating.select("booking_id", mark(F.col("place.created_at"), F.col("payment_id") - 1)))
+             .unionByName(staff.select("booking_id", mark(F.col("event_time"), AFTER_ALL))))
+    counted = (creating.select("booking_id", "payment_id", "creates")
+               .join(paid_up_after(counting, marks), ["booking_id", "payment_id"], "full")
+               .join(counting.select("booking_id", "payment_id", "created_at", "pays"), ["booking_id", "payment_id"])
+               .select("booking_id", F.col("created_at").alias("event_time"), F.col("payment_id").alias("ref_id"),
+                       F.lit(STEP_RECEIPT).alias("step"), F.lit(False).alias("names"),
+                       F.coalesce("creates", F.lit(False)).alias("creates"), "pays"))
+    later = counted.unionByName(staff.withColumns({"creates": F.lit(False), "pays": F.lit(False)}))
+    # A booking may have been entered after its first receipt; it still comes first.
+    begun = (db.bookings.select("booking_id", "created_at")
+             .join(later.groupBy("booking_id").agg(F.min("event_time").alias("first")), "booking_id", "left")
+             .select("booking_id", F.least("created_at", "first").alias("event_time"), F.col("booking_id").alias("ref_id"),
+                     F.lit(STEP_BOOKED).alias("step"), *(F.lit(False).alias(c) for c in ("names", "creates", "pays"))))
+    return later.join(db.bookings.select("booking_id"), "booking_id", "left_semi").unionByName(begun)
 
 
 def booking_lifecycle(db: Ledger) -> DataFrame:
-    """Booking, agreement and unit status after every status-changing event,
-    replayed in (event_time, step) order; the last write wins. `is_last`
-    marks each booking's final state, and `unit_final_status` the unit's
-    final status (the last write among all bookings of the unit)."""
-    ev = lifecycle_events(db)
-    order = [F.asc_nulls_first("event_time"), "step", "ref_id"]
-    upto = Window.partitionBy("booking_id").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    hist = ev.select(
-        "booking_id", "unit_id", "event", "event_time", "step", "ref_id",
-        F.last("booking_status", ignorenulls=True).over(upto).alias("booking_status"),
-        F.last("agreement_status", ignorenulls=True).over(upto).alias("agreement_status"),
-        F.col("unit_status"),
-        (F.row_number().over(Window.partitionBy("booking_id").orderBy(*[F.desc_nulls_last("event_time"),
-                                                                         F.desc("step"), F.desc("ref_id")]))
-         == 1).alias("is_last"))
-    # A unit's status is the last write from any of its bookings (a max_by
-    # aggregate, which combines map-side however many bookings a unit has).
-    unit_final = (ev.groupBy("unit_id")
-                  .agg(F.max_by("unit_status", F.struct("event_time", "step",
-                                                        "ref_id")).alias("unit_final_status")))
-    return hist.join(unit_final, "unit_id", "left").select(
-        "booking_id", "unit_id", "event", "event_time", "ref_id", "booking_status",
+    """Booking, agreement and unit status after every event that writes one.
+
+    Events are a booking, receipts in order of arrival (payment_id), agreement signings and
+    cancellations, each at its own time; the last write wins. `event_no` counts a booking's
+    events and `is_last` marks its final state. A cancellation cancels the agreement if there
+    is one. `unit_final_status` is the last write of all bookings of the unit."""
+    events = lifecycle_events(db)
+    upto = (Window.partitionBy("booking_id").orderBy(F.col("step") > STEP_BOOKED, F.asc_nulls_first("event_time"), "step", "ref_id")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    step = F.col("step")
+
+    def write(booked: str | None, created: str, paid: str | None, signed: str, cancelled: F.Column) -> F.Column:
+        of_receipt = F.when(F.col("creates"), created)
+        if paid:
+            of_receipt = F.when(F.col("pays"), paid).when(F.col("creates"), created)
+        return (F.when(step == STEP_BOOKED, F.lit(booked).cast("string")).when(step == STEP_RECEIPT, of_receipt)
+                .when(step == STEP_SIGNED, signed).otherwise(cancelled))
+
+    exists = F.max(F.col("creates") | F.col("names")).over(upto)
+    written = events.select(
+        "booking_id", "event_time", "ref_id", "step", F.row_number().over(upto).alias("event_no"),
+        F.when(step == STEP_BOOKED, "booked").when(step == STEP_SIGNED, "agreement_signed").when(step == STEP_CANCELLED, "cancelled")
+        .when(F.col("pays"), "fully_paid").otherwise("agreement_threshold_reached").alias("event"),
+        write("Holding", "Agreement Pending", "Completed", "Payment Collection", F.lit("Cancelled")).alias("booking_status"),
+        write(None, "Pending", None, "Done", F.when(exists, "Cancelled")).alias("agreement_write"),
+        write("Hold", "Ready for Agreement", "Sold", "Payment Collection", F.lit("Available")).alias("unit_status"))
+    hist = written.withColumns({
+        "agreement_status": F.last("agreement_write", ignorenulls=True).over(upto),
+        "is_last": F.col("event_no") == F.count("*").over(Window.partitionBy("booking_id")),
+    }).join(db.bookings.select("booking_id", "unit_id"), "booking_id")
+    final = hist.where("is_last").groupBy("unit_id").agg(
+        F.max_by("unit_status", F.struct("event_time", "step", "ref_id")).alias("unit_final_status"))
+    return hist.join(final, "unit_id", "left").select(
+        "booking_id", "unit_id", "event_no", "event", "event_time", "ref_id", "booking_status",
         "agreement_status", "unit_status", "is_last", "unit_final_status")
 
 
