@@ -697,13 +697,8 @@ def lifecycle_events(db: Ledger) -> DataFrame:
     return later.join(db.bookings.select("booking_id"), "booking_id", "left_semi").unionByName(begun)
 
 
-def booking_lifecycle(db: Ledger) -> DataFrame:
-    """Booking, agreement and unit status after every event that writes one.
-
-    Events are a booking, receipts in order of arrival (payment_id), agreement signings and
-    cancellations, each at its own time; the last write wins. `event_no` counts a booking's
-    events and `is_last` marks its final state. A cancellation cancels the agreement if there
-    is one. `unit_final_status` is the last write of all bookings of the unit."""
+def lifecycle_history(db: Ledger) -> DataFrame:
+    """`booking_lifecycle` without the units' final statuses, and with `step`."""
     events = lifecycle_events(db)
     upto = (Window.partitionBy("booking_id").orderBy(F.col("step") > STEP_BOOKED, F.asc_nulls_first("event_time"), "step", "ref_id")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -724,13 +719,27 @@ def booking_lifecycle(db: Ledger) -> DataFrame:
         write("Holding", "Agreement Pending", "Completed", "Payment Collection", F.lit("Cancelled")).alias("booking_status"),
         write(None, "Pending", None, "Done", F.when(exists, "Cancelled")).alias("agreement_write"),
         write("Hold", "Ready for Agreement", "Sold", "Payment Collection", F.lit("Available")).alias("unit_status"))
-    hist = written.withColumns({
+    return written.withColumns({
         "agreement_status": F.last("agreement_write", ignorenulls=True).over(upto),
         "is_last": F.col("event_no") == F.count("*").over(Window.partitionBy("booking_id")),
     }).join(db.bookings.select("booking_id", "unit_id"), "booking_id")
-    final = hist.where("is_last").groupBy("unit_id").agg(
+
+
+def final_unit_statuses(last: DataFrame) -> DataFrame:
+    """unit_id and unit_final_status: the latest write among the last events of a unit's bookings."""
+    return last.groupBy("unit_id").agg(
         F.max_by("unit_status", F.struct("event_time", "step", "ref_id")).alias("unit_final_status"))
-    return hist.join(final, "unit_id", "left").select(
+
+
+def booking_lifecycle(db: Ledger) -> DataFrame:
+    """Booking, agreement and unit status after every event that writes one.
+
+    Events are a booking, receipts in order of arrival (payment_id), agreement signings and
+    cancellations, each at its own time; the last write wins. `event_no` counts a booking's
+    events and `is_last` marks its final state. A cancellation cancels the agreement if there
+    is one. `unit_final_status` is the last write of all bookings of the unit."""
+    hist = lifecycle_history(db)
+    return hist.join(final_unit_statuses(hist.where("is_last")), "unit_id", "left").select(
         "booking_id", "unit_id", "event_no", "event", "event_time", "ref_id", "booking_status",
         "agreement_status", "unit_status", "is_last", "unit_final_status")
 

@@ -380,6 +380,13 @@ def stream_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return streams.ledger_stream_allocations(spark, f"{state}/state")
 
 
+def stream_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    state, db = state_folder(spark, "stream_lifecycle"), _db(spark, folder)
+    receipts, events = (streams.table_stream(spark, folder, name) for name in ("receipts", "status_events"))
+    streams.lifecycle_stream(db, receipts, events, f"{state}/state", f"{state}/checkpoint").awaitTermination()
+    return streams.lifecycle_stream_result(db, f"{state}/state")
+
+
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     state = state_folder(spark, "stream_monthly_revenue")
     receipts = streams.table_stream(spark, folder, "receipts")

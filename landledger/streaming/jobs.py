@@ -17,7 +17,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from landledger.functions.money import MONEY_SUM
@@ -25,6 +24,7 @@ from landledger.operators import intake, ledger
 from landledger.plans.publish import latest_version, publish
 from landledger.sources.sheets import PAYMENT_SHEET, clean_payment_cells, ticked
 from landledger.sources.tables import Ledger
+from landledger.streaming.state import KeyedState
 
 
 def table_stream(spark: SparkSession, folder: str, table: str,
@@ -39,64 +39,33 @@ def table_stream(spark: SparkSession, folder: str, table: str,
     return reader.parquet(os.path.join(folder, f"{table}*.parquet"))
 
 
-def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """State rows written by batches before `batch_id` (empty if none)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise  # a state that cannot be read must not count as empty
-        return spark.createDataFrame([], schema + ", batch_id bigint")
-    return df.filter(F.col("batch_id") < batch_id)
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
-# A compacted copy of a growing state log is written every this many batches,
-# so a batch reads one snapshot plus the logs of the batches after it.
-COMPACT_EVERY = 20
-
-
 # --- payment intake ----------------------------------------------------------------
 
 def payment_intake_stream(db: Ledger, rows: DataFrame, state: str, checkpoint: str,
                           trigger_once: bool = True) -> StreamingQuery:
-    """Judge payment form rows as they arrive; a receipt number accepted in
-    any earlier batch makes later rows with it duplicates."""
-    spark = db.spark
-    accepted_path = os.path.join(state, "accepted")
-    judged_path = os.path.join(state, "judged")
-
-    snap_path = os.path.join(state, "accepted_snapshot")
-
-    def accepted_before(batch_id: int) -> DataFrame:
-        """Receipt numbers accepted by earlier batches: the newest snapshot
-        plus the logs written after it."""
-        snaps = _earlier(spark, snap_path, "receipt_no string", batch_id)
-        newest = snaps.agg(F.max("batch_id")).first()[0]
-        logs = _earlier(spark, accepted_path, "receipt_no string", batch_id)
-        if newest is None:
-            return logs.select("receipt_no")
-        return (logs.filter(F.col("batch_id") > newest).select("receipt_no")
-                .unionByName(snaps.filter(F.col("batch_id") == newest).select("receipt_no")))
+    """Judge payment form rows as they arrive and write accepted ones as receipts.
+
+    A receipt number makes later rows with it duplicates forever. Known numbers are state:
+    those of the stored receipts at first, then also those that were accepted."""
+    numbers = KeyedState(db.spark, f"{state}/numbers", "receipt_no string", "receipt_no")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            numbers.write(db.receipts.select("receipt_no").distinct(), -1)
         payments = clean_payment_cells(ticked(batch, PAYMENT_SHEET))
-        earlier = accepted_before(batch_id)
-        known = db.receipts.select("receipt_no").unionByName(earlier)
-        judged = intake.judge_payments(db.replace(receipts=known), rows=payments)
-        out = judged.select(*intake.PAYMENT_COLUMNS).persist()
-        _write_batch(out, judged_path, batch_id)
-        _write_batch(out.filter("accepted").select("receipt_no", "booking_id", "payment_date",
-                                                   "amount", "basic_amount", "gst_amount"),
-                     accepted_path, batch_id)
-        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            now_accepted = earlier.unionByName(
-                spark.read.parquet(os.path.join(accepted_path, f"batch_id={batch_id}")).select("receipt_no"))
-            _write_batch(now_accepted, snap_path, batch_id)
-        out.unpersist()
+        known = numbers.before(batch_id, payments)
+        judged = intake.judge_payments(db.replace(receipts=known), rows=payments).persist()
+        _write_batch(judged.select(*intake.PAYMENT_COLUMNS), f"{state}/judged", batch_id)
+        accepted = judged.filter("accepted")
+        _write_batch(accepted.select(
+            "receipt_no", "project_id", "booking_id", "payment_date", "amount", "basic_amount", "gst_amount",
+            "payment_mode", "payment_type", "bank_name", "remarks"), f"{state}/accepted", batch_id)
+        numbers.write(accepted, batch_id)
+        judged.unpersist()
 
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
@@ -109,68 +78,42 @@ def payment_intake_result(spark: SparkSession, state: str) -> DataFrame:
 
 # --- ledger ----------------------------------------------------------------------------
 
-LINE_SCHEMA = "booking_id bigint, line decimal(22,2), paid decimal(22,2)"
-
-
-def _latest_line(spark: SparkSession, line_path: str, snap_path: str, batch_id: int) -> DataFrame:
-    """Per booking, the money line and paid total left by batches before
-    `batch_id`: the newest snapshot plus the logs written after it."""
-    snaps = _earlier(spark, snap_path, LINE_SCHEMA, batch_id)
-    newest = snaps.agg(F.max("batch_id")).first()[0]
-    logs = _earlier(spark, line_path, LINE_SCHEMA, batch_id)
-    if newest is not None:
-        logs = logs.filter(F.col("batch_id") > newest).unionByName(
-            snaps.filter(F.col("batch_id") == newest))
-    return (logs.groupBy("booking_id")
-            .agg(F.max_by(F.struct("line", "paid"), "batch_id").alias("s"))
-            .select("booking_id", F.col("s.line").alias("line"), F.col("s.paid").alias("paid")))
+OPEN_SCHEMA = ("schedule_id bigint, booking_id bigint, instalment_no int, due_date date, due_amount decimal(12,2), "
+               "open decimal(22,2)")
 
 
 def ledger_stream(db: Ledger, receipts: DataFrame, state: str, checkpoint: str,
                   trigger_once: bool = True) -> StreamingQuery:
-    """Allocate receipts first-in-first-out as they arrive (in payment_id
-    order), keeping per booking the money already allocated and paid, and
-    per instalment what has been allocated to it.
-
-    A receipt delivered again is dropped by streaming deduplication on
-    payment_id, whose state lives in the checkpoint (no watermark: a copy may
-    arrive at any time)."""
-    spark = db.spark
-    line_path = os.path.join(state, "money_line")
-    snap_path = os.path.join(state, "money_line_snapshot")
-    alloc_path = os.path.join(state, "allocations")
-    status_path = os.path.join(state, "instalment_status")
-    totals_path = os.path.join(state, "booking_totals")
-    intervals = ledger.instalment_intervals(db)
+    """Allocate receipts first-in-first-out as they arrive (in payment_id order).
+
+    The state is what every instalment still takes and what every booking has paid. A batch
+    reads and writes both for its own bookings only. A receipt delivered again is
+    dropped by streaming deduplication on payment_id, whose state lives in the checkpoint
+    (no watermark: a copy may arrive at any time)."""
+    dues = KeyedState(db.spark, f"{state}/open", OPEN_SCHEMA, "booking_id", newest=["booking_id", "schedule_id"])
+    paid = KeyedState(db.spark, f"{state}/paid", "booking_id bigint, total_paid decimal(22,2)", "booking_id", newest=["booking_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            dues.write(ledger.open_instalments(db).withColumn("open", F.col("due_amount")), -1)
+            paid.write(db.bookings.select("booking_id", F.lit(0).alias("total_paid")).limit(0), -1)
         fresh = batch.select("payment_id", "booking_id", "schedule_id", "amount").persist()
-        line = _latest_line(spark, line_path, snap_path, batch_id).persist()
-        allocations = ledger.overlap_allocations(ledger.fifo_receipts(fresh), intervals,
-                                                 base=line.select("booking_id", F.col("line").alias("base")))
-        _write_batch(allocations, alloc_path, batch_id)
-        moved = (fresh.groupBy("booking_id")
-                 .agg(F.sum(F.when(F.col("schedule_id").isNull() & (F.col("amount") > 0),
-                                   F.col("amount")).otherwise(0)).alias("d_line"),
-                      F.sum("amount").alias("d_paid")))
-        new_line = (moved.join(line, "booking_id", "left")
-                    .select("booking_id",
-                            (F.coalesce("line", F.lit(0)) + F.col("d_line")).cast(MONEY_SUM).alias("line"),
-                            (F.coalesce("paid", F.lit(0)) + F.col("d_paid")).cast(MONEY_SUM).alias("paid")))
-        _write_batch(new_line, line_path, batch_id)
-        _write_batch(new_line.select("booking_id", F.col("paid").alias("total_paid")), totals_path, batch_id)
-        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            merged = (line.join(new_line.select("booking_id"), "booking_id", "left_anti")
-                      .unionByName(spark.read.parquet(os.path.join(line_path, f"batch_id={batch_id}"))))
-            _write_batch(merged, snap_path, batch_id)
-        # Statuses of the instalments touched in this batch, from all allocations so far.
-        touched = allocations.select("schedule_id").distinct()
-        so_far = (spark.read.parquet(alloc_path).filter(F.col("batch_id") <= batch_id)
-                  .join(touched, "schedule_id", "left_semi"))
-        settled = ledger.settle_schedules(db, so_far.drop("batch_id")).join(touched, "schedule_id", "left_semi")
-        _write_batch(settled, status_path, batch_id)
-        line.unpersist()
-        fresh.unpersist()
+        room = dues.before(batch_id, fresh).persist()
+        left = room.where("open > 0").drop("due_amount").withColumnRenamed("open", "due_amount")
+        allocations = ledger.overlap_allocations(ledger.fifo_receipts(fresh), ledger.money_line(left)).persist()
+        _write_batch(allocations, f"{state}/allocations", batch_id)
+        now_open = (room.join(ledger.allocated_per_schedule(allocations), "schedule_id")
+                    .withColumn("open", (F.col("open") - F.col("allocated")).cast(MONEY_SUM)).persist())
+        dues.write(now_open, batch_id)
+        _write_batch(now_open.select(
+            "schedule_id", "booking_id", (F.col("due_amount") - F.col("open")).cast(MONEY_SUM).alias("allocated"),
+            F.when(F.col("open") == 0, "Paid").otherwise("Partially Paid").alias("status")), f"{state}/instalment_status", batch_id)
+        totals = (fresh.select("booking_id", F.col("amount").alias("total_paid")).unionByName(paid.before(batch_id, fresh))
+                  .groupBy("booking_id").agg(F.sum("total_paid").cast(MONEY_SUM).alias("total_paid")).persist())
+        paid.write(totals, batch_id)
+        _write_batch(totals, f"{state}/booking_totals", batch_id)
+        for held in (fresh, room, allocations, now_open, totals):
+            held.unpersist()
 
     deduped = receipts.dropDuplicates(["payment_id"])
     writer = deduped.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -183,6 +126,73 @@ def ledger_stream_allocations(spark: SparkSession, state: str) -> DataFrame:
             .select("payment_id", "booking_id", "schedule_id", "allocated_amount"))
 
 
+# --- lifecycle -------------------------------------------------------------------------
+
+RECEIPT_SCHEMA = "booking_id bigint, payment_id bigint, amount decimal(12,2), created_at timestamp"
+EVENT_SCHEMA = "booking_id bigint, event_id bigint, event_time timestamp, entity string, entity_id bigint, new_status string"
+STATUS_COLUMNS = ["booking_id", "unit_id", "event_no", "event_time", "step", "ref_id", "total_paid", "booking_status",
+                  "agreement_status", "unit_status"]
+
+
+def booking_statuses(db: Ledger) -> DataFrame:
+    """The last row of each booking's history, with its paid total."""
+    return (ledger.lifecycle_history(db).where("is_last").join(ledger.refresh_total_paid(db), "booking_id")
+            .select(*STATUS_COLUMNS))
+
+
+def lifecycle_stream(db: Ledger, receipts: DataFrame, events: DataFrame, state: str, checkpoint: str,
+                     trigger_once: bool = True) -> StreamingQuery:
+    """Keep statuses current as `receipts` and staff `events` arrive, in any order.
+
+    An event takes effect at its own time, so a late one can change what follows it. A batch
+    therefore replays the whole history of its own bookings, and of no others, from what the
+    stream has seen of them. Rows that arrive again change nothing."""
+    seen = KeyedState(db.spark, f"{state}/receipts", RECEIPT_SCHEMA, "booking_id", newest=["booking_id", "payment_id"])
+    staff = KeyedState(db.spark, f"{state}/events", EVENT_SCHEMA, "booking_id", newest=["booking_id", "event_id"])
+    both = receipts.select("booking_id", "payment_id", "amount", "created_at").unionByName(
+        events.select("event_id", "event_time", "entity", "entity_id", "new_status"), allowMissingColumns=True)
+    owners = db.agreements.select("agreement_id", F.col("booking_id").alias("_owner")).dropDuplicates(["agreement_id"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        paid = batch.where("payment_id is not null").select(*seen.columns)
+        about = (batch.where("event_id is not null")
+                 .join(owners, (F.col("entity") == "agreement") & (F.col("entity_id") == F.col("agreement_id")), "left")
+                 .withColumn("booking_id", F.when(F.col("entity") == "agreement", F.col("_owner")).otherwise(F.col("entity_id")))
+                 .where("booking_id is not null").select(*staff.columns).persist())
+        touched = paid.select("booking_id").unionByName(about.select("booking_id")).distinct().persist()
+        if batch_id == 0:
+            for held, rows in ((seen, paid), (staff, about)):
+                held.write(rows.limit(0), -1)
+        part = db.replace(
+            receipts=seen.before(batch_id, touched).unionByName(paid),
+            status_events=staff.before(batch_id, touched).unionByName(about).drop("booking_id"),
+            bookings=db.bookings.join(touched, "booking_id", "left_semi"), agreements=db.agreements.join(touched, "booking_id", "left_semi"))
+        _write_batch(booking_statuses(part), f"{state}/changed", batch_id)
+        seen.write(paid, batch_id)
+        staff.write(about, batch_id)
+        for held in (batch, about, touched):
+            held.unpersist()
+
+    writer = both.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    return writer.start()
+
+
+def lifecycle_stream_result(db: Ledger, state: str) -> DataFrame:
+    """Every booking's statuses after all that the stream has seen; the rest are as booked."""
+    changed = db.spark.read.parquet(f"{state}/changed")
+    names = [c for c in changed.columns if c not in ("booking_id", "batch_id")]
+    moved = (changed.groupBy("booking_id").agg(F.max_by(F.struct(*names), "batch_id").alias("now"))
+             .select("booking_id", "now.*"))
+    still = db.bookings.join(moved.select("booking_id"), "booking_id", "left_anti")
+    none = db.replace(bookings=still, receipts=db.receipts.limit(0), status_events=db.status_events.limit(0))
+    last = moved.unionByName(booking_statuses(none).select(*moved.columns))
+    return last.join(ledger.final_unit_statuses(last), "unit_id", "left").select(
+        "booking_id", F.col("event_no").cast("bigint").alias("event_count"), F.col("event_time").alias("last_event_at"),
+        "total_paid", "booking_status", "agreement_status", "unit_id", F.col("unit_final_status").alias("unit_status"))
+
+
 # --- monthly revenue -------------------------------------------------------------------
 
 def monthly_revenue_stream(receipts: DataFrame, out_root: str, checkpoint: str,

@@ -12,7 +12,7 @@ import pytest
 from landledger import queries
 
 # Jobs that run actions while building (streams, checkpoints) are left out.
-SKIP = {"stream_payment_intake", "stream_ledger", "stream_monthly_revenue",
+SKIP = {"stream_payment_intake", "stream_ledger", "stream_lifecycle", "stream_monthly_revenue",
         "sheet_intake_run", "cascade_delete"}
 NAMES = sorted(n for n, f in vars(queries).items()
                if inspect.isfunction(f) and f.__module__ == queries.__name__
