@@ -43,17 +43,23 @@ def unpacked(points: pa.ChunkedArray | pa.Array, groups: int) -> np.ndarray:
     return np.frombuffer(b"".join(points.to_pylist()), np.uint32).reshape(-1, groups)
 
 
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n (set size), point (fine counts) and the distinct shingles, as 64-bit hashes."""
+def shingle_sets(docs: DataFrame, width: int, flags: Broadcast | None = None) -> DataFrame:
+    """doc_id, n (set size), point (fine counts) and the distinct shingles, as 64-bit hashes.
+
+    With `flags` only documents whose slot is set are read: a step of its own for that
+    would need as many Python processes again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if flags is not None:
+                batch = batch.filter(pa.array(flagged(flags.value, batch["slot"].to_numpy())))
             for part in slices(batch):
                 found = distinct(shingles(words(part["text"], lower=True), width))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(np.diff(found.bounds)), counted(found, FINE_GROUPS), lists(*found)],
                     ["doc_id", "n", "point", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, point binary, shingles array<long>")
+    return docs.select("doc_id", "text", slot(F.col("doc_id")).alias("slot")).mapInArrow(
+        run, "doc_id long, n long, point binary, shingles array<long>")
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -123,13 +129,7 @@ def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     flags = flags_of(nodes, "doc_id")
 
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = pa.array(flagged(flags.value, batch["slot"].to_numpy()))
-            yield batch.select(["doc_id", "text"]).filter(kept)
-
-    part = docs.select("doc_id", "text", slot(F.col("doc_id")).alias("slot")).mapInArrow(chosen, "doc_id long, text string")
-    sets = pinned(shingle_sets(part, width))
+    sets = pinned(shingle_sets(docs, width, flags))
     close = pinned(_possible(pairs, sets.select("doc_id", "n", "point"), percent, FINE_GROUPS))
     both = (close.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
