@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ FINE_GROUPS = 512  # for the last test before two sets are compared
 LEAF = 32  # points in one tree node
 COMMON_SAMPLE = 20_000  # documents that show which shingles are common
 BLOCK = 2_000  # documents of one shingle in one tree
+KNOWN_KEYS = 32  # shingles of a document that tell whether a pair was shown before
 
 
 def counted(sets: Words, groups: int) -> pa.Array:
@@ -198,19 +200,30 @@ def _between(placed: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents of one key but different components that the trees let through.
 
     A key with more than BLOCK documents is dealt into blocks, and each pair
-    of blocks is a tree of its own, so no task holds a whole common key."""
+    of blocks is a tree of its own, so no task holds a whole common key. A pair with a
+    smaller key in common, among the first of each document, was shown there."""
+    first_keys = F.slice(F.sort_array(F.collect_set("key")), 1, KNOWN_KEYS)
+    placed = placed.join(placed.groupBy("doc_id").agg(first_keys.alias("keys")), "doc_id")
     blocks = F.ceil(F.col("many") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     dealt = placed.withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-        "doc_id", "component", "n", "point")
+        "doc_id", "component", "n", "point", "keys")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _trees(batches):
             ids, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
+            key, held = rows["key"][0].as_py(), rows["keys"].combine_chunks()
+            many = held.value_lengths().to_numpy()
+            owner, flat = np.repeat(np.arange(len(ids)), many), held.flatten().to_numpy()
+            earlier = np.full((len(ids), KNOWN_KEYS), key)
+            earlier[owner, np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many)] = np.minimum(flat, key)
             for a, b in reaching(unpacked(rows["point"], GROUPS), rows["n"].to_numpy(), percent):
                 apart = component[a] != component[b]
+                a, b = a[apart], b[apart]
+                x, y = earlier[a], earlier[b]
+                apart = ~((x[:, :, None] == y[:, None]) & (x < key)[:, :, None]).any((1, 2))
                 a, b = ids[a[apart]], ids[b[apart]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
