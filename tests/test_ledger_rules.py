@@ -161,9 +161,10 @@ def test_lifecycle_receipt_after_cancellation_revives_booking(spark):
                             new_status="Cancelled", changed_by="a")])
     hist = sorted(L.booking_lifecycle(db).collect(),
                   key=lambda r: (r.event_time, r.ref_id, r.event == "fully_paid"))
+    # The first receipt opens the agreement and pays the booking up: one event, one row.
+    assert [r.agreement_status for r in hist] == [None, "Pending", "Cancelled", "Cancelled"]
     assert [(r.event, r.booking_status, r.unit_status) for r in hist] == [
         ("booked", "Holding", "Hold"),
-        ("agreement_threshold_reached", "Agreement Pending", "Ready for Agreement"),
         ("fully_paid", "Completed", "Sold"),
         ("cancelled", "Cancelled", "Available"),
         ("fully_paid", "Completed", "Sold")]
