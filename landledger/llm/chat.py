@@ -3,7 +3,8 @@
 Each turn becomes `<|im_start|>role\\ntext<|im_end|>\\n`. Only the template
 writes `<|`: inside texts every `<|` gets a backslash after the `<` (and
 `<\\|` one more, and so on), so no text can pretend to be a marker and reading
-back restores every text exactly."""
+back restores every text exactly. Adjacent text parts are joined first: what
+spells a marker only across two of them is escaped as well."""
 
 from __future__ import annotations
 
@@ -37,10 +38,19 @@ def _is_text(part: Column) -> Column:
     return F.coalesce(part["kind"], F.lit("text")) == "text"
 
 
-def _visit(part: Column) -> Column:
-    """The written form of one part: its text, or a placeholder of its kind."""
-    placeholder = F.concat(F.lit("<|"), F.url_encode(part["kind"]), F.lit("|>"))
-    return F.when(_is_text(part), escaped(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder)
+def _body(parts: Column) -> Column:
+    """The written form of a turn's parts: escaped text with a placeholder for each attachment.
+
+    Until the joined text is escaped, NUL stands for the `<` of a placeholder,
+    and `NUL >` for a NUL of the text itself. An underscore in a kind is
+    written %5F, so that no kind spells a marker of the template."""
+    def visit(part: Column) -> Column:
+        kind = F.replace(F.url_encode(part["kind"]), F.lit("_"), F.lit("%5F"))
+        text = F.replace(F.coalesce(part["text"], F.lit("")), F.lit("\0"), F.lit("\0>"))
+        return F.when(_is_text(part), text).otherwise(F.concat(F.lit("\0|"), kind, F.lit("|>")))
+
+    joined = escaped(F.array_join(F.transform(parts, visit), ""))
+    return F.replace(F.replace(joined, F.lit("\0|"), F.lit("<|")), F.lit("\0>"), F.lit("\0"))
 
 
 def _attachment(part: Column, unit_tokens: dict[str, int]) -> Column:
@@ -71,7 +81,7 @@ def format_chats(turns: DataFrame, unit_tokens: dict[str, int] = UNIT_TOKENS,
     written = turns.select(
         "conv_id", "turn", (F.coalesce("role", F.lit("")) == learn).alias("learned"),
         F.concat(F.lit(BEGIN), role, F.lit("\n")).alias("head"),
-        F.array_join(F.transform(parts, _visit), "").alias("body"),
+        _body(parts).alias("body"),
         F.transform(F.filter(parts, lambda p: ~_is_text(p)),
                     lambda p: _attachment(p, unit_tokens)).alias("attachments"))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "head", "body", F.to_json("attachments"))
