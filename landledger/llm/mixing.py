@@ -48,8 +48,9 @@ def fair_shares(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), budget: f
                 most: float = 2.0, seed: int = 7) -> DataFrame:
     """What the mix takes of each document, in words.
 
-    Returns doc_id, size, source_size, target, start (words of its source
-    before it), taken and finish (virtual time at which its first pass ends).
+    Returns doc_id, text_key (a hash of its text), size, source_size, target,
+    start (words of its source before it), taken and finish (virtual time at
+    which its first pass ends).
     The mix passes through a source again when its target exceeds its size; the
     document at the end of the target is taken in part. `budget` is a share of
     all words. The order depends only on the seed and the ids, so reruns agree.
@@ -60,7 +61,7 @@ def fair_shares(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), budget: f
     line = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     place = F.xxhash64("doc_id", F.lit(seed))
     sized = pinned(docs.select(
-        "doc_id", "source", line.alias("line"), word_count(F.col("text")).alias("size"),
+        "doc_id", "source", F.xxhash64("text").alias("text_key"), line.alias("line"), word_count(F.col("text")).alias("size"),
         place.alias("place"), F.pmod(place, F.lit(SLICES)).alias("slice")))
     # Rows that are equal in the order below are equal in size as well.
     parts = sized.groupBy("line", "slice").agg(
@@ -71,14 +72,14 @@ def fair_shares(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), budget: f
     earlier = Window.partitionBy("line").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
     offsets = parts.select("line", "slice", (F.sum("slice_size").over(earlier)
                                              - F.col("slice_size")).alias("offset"))
-    inside = Window.partitionBy("line", "slice").orderBy("place", "doc_id", "size").rowsBetween(
+    inside = Window.partitionBy("line", "slice").orderBy("place", "doc_id", "size", "text_key").rowsBetween(
         Window.unboundedPreceding, 0)
     placed = (sized.join(offsets.join(targets, "line"), ["line", "slice"])
               .withColumn("start", F.col("offset") + F.sum("size").over(inside) - F.col("size")))
     quota, whole = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     rest = F.greatest(F.least(quota % whole - F.col("start"), F.col("size")), F.lit(0))
     return placed.select(
-        "doc_id", "size", "source_size", "target", "start",
+        "doc_id", "text_key", "size", "source_size", "target", "start",
         (F.floor(quota / whole) * F.col("size") + rest).cast("long").alias("taken"),
         F.when(F.col("target") > 0, (F.col("start") + F.col("size")) / F.col("target"))
         .otherwise(0.0).alias("finish"))
@@ -88,22 +89,27 @@ def mixed_documents(docs: DataFrame, shares: DataFrame | None = None) -> DataFra
     """The mix itself: the rows of `docs` in the order of virtual finish time.
 
     A document taken more than once has as many rows, and its last one may end
-    early, after the words that were still due. `docs` keeps its columns; n_chars, where
-    present, follows the text. doc_id must be unique for the texts to match."""
+    early, after the words that were still due. `docs` keeps its columns; n_chars,
+    where present, follows the text. Repeated rows, and different texts under
+    one doc_id, are documents of their own: each meets its own share."""
     shares = fair_shares(docs) if shares is None else shares
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text_key")).alias("copy")
     passes = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)
-    draws = (shares.where("taken > 0").select("doc_id", "size", "source_size", "target", "start", "taken",
-                                              F.explode(passes).alias("pass"))
-             .select("doc_id", F.least("size", F.col("taken") - F.col("pass") * F.col("size")).alias("_due"),
-                     "size", ((F.col("pass") * F.col("source_size") + F.col("start") + F.col("size"))
-                              / F.col("target")).alias("_finish"))
-             .withColumnRenamed("size", "_size"))
-    cut = F.array_join(F.slice(F.split("text", WORD_END), F.lit(1), F.col("_due").cast("int")), "")
-    mix = docs.join(draws, "doc_id").withColumn(
-        "text", F.when(F.col("_due") < F.col("_size"), cut).otherwise(F.col("text")))
+    draws = (shares.select("*", copy).where("taken > 0")
+             .select("*", F.explode(passes).alias("pass"))
+             .select("doc_id", "copy", "size", F.least("size", F.col("taken") - F.col("pass") * F.col("size")).alias("due"),
+                     ((F.col("pass") * F.col("source_size") + F.col("start") + F.col("size"))
+                      / F.col("target")).alias("finish")))
+    held = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+    drawn = held.select("doc_id", copy, "row").join(draws, ["doc_id", "copy"])
+    given = F.col("row")["text"]
+    cut = F.array_join(F.slice(F.split(given, WORD_END), F.lit(1), F.col("due").cast("int")), "")
+    text = F.when(F.col("due") < F.col("size"), cut).otherwise(given)
+    written = {"text": text}
     if "n_chars" in docs.columns:
-        mix = mix.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mix.orderBy("_finish", "doc_id").select(docs.columns)
+        written["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return drawn.orderBy("finish", "doc_id", "copy").select(
+        [written.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
