@@ -261,44 +261,66 @@ WHERE amount - basic_amount - gst_amount <> 0
 
 # --- cascading delete ---------------------------------------------------------
 
-def cascade_plan(db: Ledger, project_ids: list[int]) -> tuple[DataFrame, DataFrame]:
-    """(deleted, blocking) rows, as (table_name, row_id), for deleting the
-    given projects with everything that cascades from them."""
-    ids = [int(x) for x in project_ids]
-    in_projects = F.col("project_id").isin(*ids)
-    towers = db.towers.filter(in_projects).select("block_id")
-    units = (db.units.filter(in_projects).select("unit_id")
-             .unionByName(db.units.join(towers, "block_id", "left_semi").select("unit_id"))
-             .distinct())
-    bookings = db.bookings.filter(in_projects).select("booking_id")
-    agreements = db.agreements.join(bookings, "booking_id", "left_semi").select("agreement_id")
-    instalments = db.instalments.join(bookings, "booking_id", "left_semi").select("schedule_id")
-    receipts = (db.receipts.filter(in_projects).select("payment_id")
-                .unionByName(db.receipts.join(instalments, "schedule_id", "left_semi")
-                             .select("payment_id")).distinct())
-
-    def rows(name: str, df: DataFrame, col: str) -> DataFrame:
-        return df.select(F.lit(name).alias("table_name"), F.col(col).cast("bigint").alias("row_id"))
-
-    deleted = _union([
-        rows("projects", db.projects.filter(in_projects), "project_id"),
-        rows("towers", towers, "block_id"), rows("units", units, "unit_id"),
-        rows("bookings", bookings, "booking_id"), rows("agreements", agreements, "agreement_id"),
-        rows("instalments", instalments, "schedule_id"), rows("receipts", receipts, "payment_id"),
-    ]).distinct()
-    surviving_bookings = db.bookings.join(bookings, "booking_id", "left_anti")
-    surviving_receipts = db.receipts.join(receipts, "payment_id", "left_anti")
-    blocking = _union([
-        rows("bookings", surviving_bookings.join(units, "unit_id", "left_semi"), "booking_id"),
-        rows("receipts", surviving_receipts.join(bookings, "booking_id", "left_semi"), "payment_id"),
-    ]).distinct()
-    return deleted, blocking
+# Key of each table, parents before children. References use the parent's key name.
+DELETE_KEYS = {"projects": "project_id", "towers": "block_id", "units": "unit_id", "buyers": "client_id",
+               "bookings": "booking_id", "agreements": "agreement_id", "instalments": "schedule_id",
+               "receipts": "payment_id", "allocations": "allocation_id"}
+# Rows that go with a deleted row of these tables.
+CASCADES = {"towers": ["projects"], "units": ["projects", "towers"], "bookings": ["projects"],
+            "agreements": ["bookings"], "instalments": ["bookings"], "receipts": ["projects", "instalments"],
+            "allocations": ["bookings", "receipts"]}
+# Rows that forbid deleting the row they point at, unless they go too.
+RESTRICTS = {"bookings": ["units", "buyers"], "agreements": ["buyers"], "receipts": ["bookings"],
+             "allocations": ["instalments"]}
+
+
+def cascade_plan(db: Ledger, keys: list[int], table: str = "projects",
+                 tables: tuple[str, ...] = tuple(DELETE_KEYS)) -> tuple[DataFrame, DataFrame]:
+    """(deleted, blocking) rows, as (table_name, row_id), for deleting the rows
+    of `table` with the given keys and everything that cascades from them.
+
+    Only `tables` are looked at. Rows that point at a given key go even if the
+    row itself is missing."""
+    given = [int(k) for k in keys]
+    gone: dict[str, DataFrame] = {}
+
+    def pointing(child: str, parents: list[str]) -> DataFrame | None:
+        """Keys of the rows of `child` that point at deleted rows of `parents`."""
+        found = None
+        for parent in parents:
+            if parent not in gone:
+                continue
+            rows, key = db.table(child), DELETE_KEYS[parent]
+            rows = (rows.filter(F.col(key).isin(*given)) if parent == table
+                    else rows.join(gone[parent], key, "left_semi")).select(DELETE_KEYS[child])
+            found = rows if found is None else found.unionByName(rows)
+        return None if found is None else found.distinct()
+
+    def named(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(name).alias("table_name"),
+                           F.col(DELETE_KEYS[name]).cast("bigint").alias("row_id"))
+
+    for name in tables:
+        key = DELETE_KEYS[name]
+        rows = (db.table(name).filter(F.col(key).isin(*given)).select(key).distinct() if name == table
+                else pointing(name, CASCADES.get(name, [])))
+        if rows is not None:
+            gone[name] = rows
+    blocking = [named(table, gone[table]).limit(0)]
+    for name in tables:
+        rows = pointing(name, RESTRICTS.get(name, []))
+        if rows is not None:
+            kept = rows.join(gone[name], DELETE_KEYS[name], "left_anti") if name in gone else rows
+            blocking.append(named(name, kept))
+    return _union([named(name, rows) for name, rows in gone.items()]), _union(blocking)
 
 
 def cascade_delete(db: Ledger, project_ids: list[int]) -> DataFrame:
     """Rows deleted with the given projects, or the rows that block the delete
-    (outcome 'blocked'), in which case nothing is deleted."""
-    deleted, blocking = cascade_plan(db, project_ids)
+    (outcome 'blocked'), in which case nothing is deleted. Allocations, which
+    follow their receipts, are not listed."""
+    listed = tuple(name for name in DELETE_KEYS if name != "allocations")
+    deleted, blocking = cascade_plan(db, project_ids, tables=listed)
     if blocking.isEmpty():
         return deleted.withColumn("outcome", F.lit("deleted"))
     return blocking.withColumn("outcome", F.lit("blocked"))

@@ -437,19 +437,17 @@ def staged_schedule_import_run_sql(now: dt.datetime) -> str:
 
 # --- table updates of the single-step ledger operators ------------------------------
 
-def cascade_delete_run(db: Ledger, project_ids: list[int]) -> Run:
-    """Delete projects with everything cascading from them. When a surviving
+def cascade_delete_run(db: Ledger, keys: list[int], table: str = "projects") -> Run:
+    """Delete rows of `table` with everything cascading from them. When a surviving
     row still points at a deleted one, nothing is written and the result
     lists the blocking rows."""
-    deleted, blocking = checks.cascade_plan(db, project_ids)
+    deleted, blocking = checks.cascade_plan(db, keys, table)
     if not blocking.isEmpty():
         return Run(blocking.withColumn("outcome", F.lit("blocked")), {})
     deleted = stage(deleted)
-    keys = {"projects": "project_id", "towers": "block_id", "units": "unit_id",
-            "bookings": "booking_id", "agreements": "agreement_id",
-            "instalments": "schedule_id", "receipts": "payment_id"}
     tables = {}
-    for name, key in keys.items():
+    for name in [r["table_name"] for r in deleted.select("table_name").distinct().collect()]:
+        key = checks.DELETE_KEYS[name]
         gone = deleted.filter(F.col("table_name") == name).select(F.col("row_id").alias(key))
         tables[name] = db.table(name).join(gone, key, "left_anti")
     return Run(deleted.withColumn("outcome", F.lit("deleted")), tables)

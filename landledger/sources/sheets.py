@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.functions.parse import (
@@ -19,6 +21,25 @@ PAYMENT_POST_SHEET = "payment_rpc"
 KINDS = {CLIENT_SHEET: "client", BOOKING_SHEET: "booking", PAYMENT_SHEET: "payment"}
 
 
+def read_sheet_exports(spark: SparkSession, exports: list[tuple[str, str]]) -> DataFrame:
+    """Exported sheets, given as (sheet name, path of a CSV file), as form-sheet rows.
+
+    Each file's own header line names its cells, so files may order their
+    columns differently or lack some. Blank cells are empty text, and line
+    breaks inside quoted cells are kept. Row 1 is the header. The edit time is
+    that of the file. One task reads a file, which holds one sheet at most."""
+    def rows(sheet: str, path: str) -> DataFrame:
+        raw = spark.read.csv(path, header=True, multiLine=True, escape='"')
+        cells = F.struct(*[F.coalesce(F.col(f"`{name}`"), F.lit("")).alias(name.strip())
+                           for name in sorted(raw.columns, key=str.strip)])
+        return raw.select(F.lit(sheet).alias("sheet_name"),
+                          (F.monotonically_increasing_id() + 2).alias("row_number"),
+                          F.col("_metadata.file_modification_time").alias("edited_at"),
+                          F.to_json(cells).alias("cells"))
+
+    return reduce(DataFrame.unionByName, [rows(sheet, path) for sheet, path in exports])
+
+
 def with_cells(rows: DataFrame) -> DataFrame:
     """Parse `cells` into a map `m` and flag whether it has a submit key."""
     m = F.from_json("cells", "map<string,string>")
