@@ -11,6 +11,7 @@ aggregate per key, which combines map-side, rather than a window per key.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,13 +140,17 @@ def booking_lookup(db: Ledger, asked: DataFrame | None = None) -> DataFrame:
                         F.lit(None).cast("struct<edited_at:timestamp,row_number:bigint>").alias("_since"))
 
 
-def _resolve(rows: DataFrame, lookup: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """Resolve `key` against a lookup whose rows exist from `_since` on: the
-    lowest id among entries that existed before the row (NULL: always)."""
-    cand = (rows.select("row_number", key, F.col("_ord").alias("_at"))
-            .join(lookup, key)
-            .filter(F.col("_since").isNull() | (F.col("_since") < F.col("_at")))
-            .groupBy("row_number")
+def _resolve(rows: DataFrame, lookups: list[DataFrame], key: str, values: list[str]) -> DataFrame:
+    """Resolve `key` against lookups whose rows exist from `_since` on: the
+    lowest id among entries that existed before the row (NULL: always).
+
+    Each lookup is joined by itself. Spark takes a union of lookups for
+    partitioned by `key`, and the join fails where that no longer holds at run time."""
+    asked = rows.select("row_number", key, F.col("_ord").alias("_at"))
+    found = [asked.join(lookup, key)
+             .filter(F.col("_since").isNull() | (F.col("_since") < F.col("_at")))
+             .select("row_number", *values) for lookup in lookups]
+    cand = (reduce(DataFrame.unionByName, found).groupBy("row_number")
             .agg(F.min_by(F.struct(*values), F.col(values[0])).alias("_hit")))
     out = rows.join(cand, "row_number", "left")
     for v in values:
@@ -153,10 +158,10 @@ def _resolve(rows: DataFrame, lookup: DataFrame, key: str, values: list[str]) ->
     return out.drop("_hit")
 
 
-def judge_bookings(db: Ledger, clients: DataFrame | None = None) -> DataFrame:
+def judge_bookings(db: Ledger, clients: list[DataFrame] | None = None) -> DataFrame:
     """Cleaned ticked booking rows with resolved ids and `rule`.
 
-    `clients` is the client lookup; a run that also appends new buyers passes
+    `clients` are the client lookups; a run that also appends new buyers passes
     them in with the time from which they exist."""
     rows = stage(clean_booking_cells(ticked(db.sheet_rows, BOOKING_SHEET))
                  .withColumn("_ord", arrival_order()))
@@ -166,7 +171,7 @@ def judge_bookings(db: Ledger, clients: DataFrame | None = None) -> DataFrame:
              .agg(F.min("unit_id").alias("unit_id")))
     r = (rows.join(projects, "project_name", "left")
          .join(units, ["project_id", "unit_number"], "left"))
-    r = _resolve(r, clients if clients is not None else client_lookup(db, rows),
+    r = _resolve(r, clients if clients is not None else [client_lookup(db, rows)],
                  "client_code", ["client_id"])
     r = r.join(_existing(db.bookings, "booking_code", rows), "booking_code", "left")
     checks = broadcast_if_small(template_checks(db))
@@ -263,18 +268,18 @@ INGEST_BOOKINGS_SQL = ingest_bookings_sql()
 
 # --- payments ----------------------------------------------------------------
 
-def judge_payments(db: Ledger, bookings: DataFrame | None = None,
+def judge_payments(db: Ledger, bookings: list[DataFrame] | None = None,
                    rows: DataFrame | None = None) -> DataFrame:
     """Cleaned ticked payment rows with the resolved booking and `rule`.
 
-    `bookings` is the booking lookup (a run that also appends bookings passes
+    `bookings` are the booking lookups (a run that also appends bookings passes
     them in with the time from which they exist); `rows` replaces the cleaned
     form rows, e.g. with a stream's micro-batch."""
     if rows is None:
         rows = clean_payment_cells(ticked(db.sheet_rows, PAYMENT_SHEET))
     rows = stage(rows.withColumn("_ord", arrival_order()))
     return apply_payment_rules(db, _resolve(
-        rows, bookings if bookings is not None else booking_lookup(db, rows),
+        rows, bookings if bookings is not None else [booking_lookup(db, rows)],
         "booking_code", ["booking_id", "project_id"]))
 
 

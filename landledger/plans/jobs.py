@@ -83,9 +83,9 @@ def sheet_intake_run(db: Ledger, now: dt.datetime) -> Run:
                     .select("client_code", "client_id",
                             F.struct("edited_at", "row_number").alias("_since")))
     asked_clients = clean_booking_cells(ticked(db.sheet_rows, BOOKING_SHEET)).select("client_code")
-    client_lookup = intake.client_lookup(db, asked_clients).unionByName(client_since)
+    client_lookups = [intake.client_lookup(db, asked_clients), client_since]
 
-    bookings = stage(intake.judge_bookings(db, clients=client_lookup))
+    bookings = stage(intake.judge_bookings(db, clients=client_lookups))
     accepted_b = bookings.filter("accepted")
     new_bookings = stage(intake.new_bookings(accepted_b, next_id(db.bookings, "booking_id"),
                                              now.date(), now))
@@ -94,9 +94,9 @@ def sheet_intake_run(db: Ledger, now: dt.datetime) -> Run:
                      .select("booking_code", "booking_id", "project_id",
                              F.struct("edited_at", "row_number").alias("_since")))
     asked_bookings = clean_payment_cells(ticked(db.sheet_rows, PAYMENT_SHEET)).select("booking_code")
-    booking_lookup = intake.booking_lookup(db, asked_bookings).unionByName(booking_since)
+    booking_lookups = [intake.booking_lookup(db, asked_bookings), booking_since]
 
-    payments = stage(intake.judge_payments(db, bookings=booking_lookup))
+    payments = stage(intake.judge_payments(db, bookings=booking_lookups))
     new_receipts = stage(intake.new_receipts(payments.filter("accepted"),
                                              next_id(db.receipts, "payment_id"), now))
 

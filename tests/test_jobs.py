@@ -73,6 +73,19 @@ def test_sheet_intake_rerun_appends_nothing(spark, db, tmp_path):
     assert second.tables["receipts"].count() == after.receipts.count()
 
 
+def test_sheet_intake_without_broadcast_joins(spark, db):
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    usual = sorted(jobs.sheet_intake_run(db, NOW).result.collect())
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        assert sorted(jobs.sheet_intake_run(db, NOW).result.collect()) == usual
+    finally:
+        for k, value in before.items():
+            spark.conf.unset(k) if value is None else spark.conf.set(k, value)
+
+
 def test_payment_posting_laws(spark, db):
     db = db.replace(allocations=db.allocations.limit(0))
     run = jobs.payment_posting_run(db, NOW)
