@@ -122,7 +122,8 @@ def triple_table(words: list[str]) -> np.ndarray:
     out = np.zeros((TRIPLES, found.count), np.float32)
     for owner, at, weight in triples(found):
         np.add.at(out, (at, owner), weight)
-    return out / np.maximum(np.linalg.norm(out, axis=0), 1e-9)
+    out /= np.maximum(np.sqrt(np.einsum("ij,ij->j", out, out)), 1e-9)  # in place: the table is large
+    return out
 
 
 def likeness(words: list[str], marks: np.ndarray) -> np.ndarray:
@@ -160,7 +161,8 @@ def fit_words(insults: list[str], harmless: list[str], landmarks: int = 400) ->
     to_space = vectors[:, kept] / np.sqrt(values[kept])
     near = likeness(insults + harmless, marks)
     solved = machine(near @ to_space, np.repeat([1.0, -1.0], [len(insults), len(harmless)]))
-    return (marks @ (to_space @ solved)).astype(np.float32)
+    share = to_space @ solved
+    return np.concatenate([part @ share for part in np.split(marks, 64)]).astype(np.float32)
 
 
 def worst_words(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
