@@ -1,18 +1,21 @@
-"""Counts of word pairs and triples, shared between blocks of texts and shards of all n-grams.
+"""Counts of words, pairs and triples, shared between blocks of texts and shards of all n-grams.
 
-Each n-gram is a 52-bit hash. A block sends every shard the sorted hashes it
+Each pair or triple is a 52-bit hash, each word one of 60 bits. A block sends every shard the sorted hashes it
 has there in Elias-Fano coding, which takes little more than four bytes each,
 and gets back how often training holds them, in the same order. Shards are ranges
 of hashes, so a common word spreads over all of them."""
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 
 from landledger.llm.words import mixed, slices, words
 
 BITS = 52
+WORD_BITS = 60
 EDGE = np.uint64(0x5851F42D4C957F2D)  # stands before, between and after texts
 FACTORS = np.array([0xD1342543DE82EF95, 0xDA942042E4DD58B5], np.uint64)
 SIZES = 48  # groups of contexts: those seen once, 2 to 3 times, 4 to 7 times and so on
@@ -37,6 +40,11 @@ def keys(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> np.uint64(65 - BITS) << np.uint64(1), triples
 
 
+def word_keys(line: np.ndarray) -> np.ndarray:
+    """The even number that stands for each word of a stream."""
+    return line >> np.uint64(65 - WORD_BITS) << np.uint64(1)
+
+
 def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order, and the place of each value among them."""
     order = np.argsort(values)
@@ -68,13 +76,14 @@ def decoded(body: bytes) -> np.ndarray:
 
 
 def short(counts: np.ndarray) -> bytes:
-    """Counts as single bytes, those from 255 on in full before them."""
+    """Counts as single bytes, those from 255 on in full before them, all compressed: most are 0 or 1."""
     large = counts[counts >= 255]
-    return np.array([len(large), *large], "<i8").tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes()
+    return zlib.compress(np.array([len(large), *large], "<i8").tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes(), 1)
 
 
 def long(body: bytes) -> np.ndarray:
     """The counts that `short` wrote."""
+    body = zlib.decompress(body)
     many = int(np.frombuffer(body, "<i8", 1)[0])
     counts = np.frombuffer(body, np.uint8, -1, 8 + 8 * many).astype(np.int64)
     counts[counts == 255] = np.frombuffer(body, "<i8", many, 8)
@@ -84,18 +93,37 @@ def long(body: bytes) -> np.ndarray:
 def block_grams(texts: pa.Table, shards: int) -> pa.Table:
     """The n-grams of a block (block, text, learns) for each shard that has any, and their counts in texts that train."""
     line, counts = stream(texts)
+    return _dealt(texts, *_marked_grams(texts, line, counts), shards)
+
+
+def block_counts(texts: pa.Table, shards: int) -> pa.Table:
+    """What `block_grams` returns, and the same for single words, whose shards are -1, -2 and so on.
+
+    A block has far fewer different words than n-grams, so words have an eighth of the shards."""
+    line, counts = stream(texts)
+    grams, learns = _marked_grams(texts, line, counts)
+    return pa.concat_tables([_dealt(texts, grams, learns, shards),
+                             _dealt(texts, word_keys(line[1:]), learns[:len(line) - 1], -(-shards // 8), True)])
+
+
+def _marked_grams(texts: pa.Table, line: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs, then all triples of a stream, and for each whether its text trains."""
     pairs, triples = keys(line)
     learns = np.repeat(texts["learns"].to_numpy().astype(np.uint64), counts + 1)
-    marked = np.concatenate([pairs << np.uint64(1) | learns, (triples << np.uint64(1) | learns)[triples > 0]])
+    return np.concatenate([pairs, triples[triples > 0]]), np.concatenate([learns, learns[triples > 0]])
+
+
+def _dealt(texts: pa.Table, found: np.ndarray, learns: np.ndarray, shards: int, single: bool = False) -> pa.Table:
+    marked = found << np.uint64(1) | learns
     marked.sort()
     every = marked >> np.uint64(1)
     first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
     trained, every = np.add.reduceat((marked & np.uint64(1)).astype(np.int64), first), every[first]
-    width = -(-(1 << BITS) // shards)
+    width = -(-(1 << (WORD_BITS if single else BITS)) // shards)
     edges = np.searchsorted(every, np.arange(shards + 1, dtype=np.uint64) * np.uint64(width))
     spans = [(k, a, b) for k, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())) if a < b]
     return pa.table({"block": pa.array([texts["block"][0].as_py()] * len(spans), pa.int64()),
-                     "shard": pa.array([k for k, _, _ in spans], pa.int64()),
+                     "shard": pa.array([-1 - k if single else k for k, _, _ in spans], pa.int64()),
                      "grams": pa.array([coded(every[a:b] - np.uint64(k * width), width) for k, a, b in spans], pa.binary()),
                      "counts": pa.array([short(trained[a:b]) for _, a, b in spans], pa.binary())})
 
@@ -103,12 +131,14 @@ def block_grams(texts: pa.Table, shards: int) -> pa.Table:
 def shard_counts(rows: pa.Table) -> pa.Table:
     """The counts of a shard's n-grams over all blocks, for each block in the order it sent them.
 
-    The first row also has what `prior` needs: how many pairs and triples training
-    holds once, then the number of pairs in each size group, then their counts' sums."""
+    The first row also has what `prior` needs: how many pairs (or words) and triples training
+    holds once, then the number of pairs (or words) in each size group, then their counts' sums."""
     own = [decoded(body) for body in rows["grams"].to_pylist()]
     every, places = ranked(np.concatenate(own))
     totals = np.bincount(places, np.concatenate([long(body) for body in rows["counts"].to_pylist()]), len(every)).astype(np.int64)
-    odd = (every + np.uint64(rows["shard"][0].as_py() * -(-(1 << BITS) // rows["shards"][0].as_py()))) & np.uint64(1) > 0
+    shard, shards = rows["shard"][0].as_py(), rows["shards"][0].as_py()
+    odd = (every + np.uint64(max(shard, 0) * -(-(1 << BITS) // shards))) & np.uint64(1) > 0
+    odd &= shard >= 0  # no word is a triple
     known = totals[~odd & (totals > 0)]
     once = [((totals == 1) & ~odd).sum(), ((totals == 1) & odd).sum()]
     spread = np.concatenate([once, *size_groups(known)]).astype(float)

@@ -10,12 +10,12 @@ training lacks are one event, as in the base score: it has what the prior
 leaves after the known words, by their spelling, took their part.
 
 Counts of words and n-grams are Spark tables and never leave them whole. Documents
-are dealt into blocks; each block asks for its distinct words and n-grams once."""
+are dealt into blocks; each block asks for its distinct words and n-grams once, by
+their hashes. Only the distinct training words are a table of strings."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm.grams import (EDGE, SIZES, block_grams, keys, long, prior, ranked, shard_counts,
-                                   stream)
+from landledger.llm.grams import (EDGE, SIZES, block_counts, keys, long, prior, ranked, shard_counts,
+                                   stream, word_keys)
 from landledger.llm.langid import remainder
 from landledger.llm.spelling import ORDER, build, log_chance, mapped, packed, windows
 from landledger.llm.tables import pinned, table
@@ -33,6 +33,7 @@ from landledger.llm.words import words
 BLOCK_BYTES = 4 << 20  # text that is scored together, about; a longer text is scored whole
 LOWER = str.maketrans({chr(k): chr(k + 32) for k in range(65, 91)})
 WORD = re.compile("[^\x20\x09-\x0D]+")
+PIECES = r"[\x20\x09-\x0D]+"
 END = ""  # the token after the last word
 
 
@@ -41,14 +42,9 @@ def tokens(text: str | None) -> list[str]:
     return [*WORD.findall((text or "").translate(LOWER)), END]
 
 
-def _block_words(rows: pa.Table) -> pa.Table:
-    seen, trained = Counter(), Counter()
-    for text, learns in zip(rows["text"].to_pylist(), rows["learns"].to_pylist()):
-        (trained if learns else seen).update(tokens(text))
-    every = list(trained.keys() | seen.keys())
-    return pa.table({"block": pa.array([rows["block"][0].as_py()] * len(every), pa.int64()),
-                     "word": pa.array(every, pa.string()),
-                     "many": pa.array([trained[w] for w in every], pa.int64())})
+def _spellings(texts: pa.Table) -> list[str]:
+    """The distinct tokens of some texts."""
+    return list({word for text in texts["text"].to_pylist() for word in tokens(text)})
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,59 +79,60 @@ def score_texts(docs: DataFrame) -> DataFrame:
     count = written // BLOCK_BYTES + 1
     dealt = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "learns",
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block"))
-    asked = pinned(dealt.groupBy("block").applyInArrow(_block_words, "block long, word string, many long"))
-    counted = pinned(asked.groupBy("word").agg(F.sum("many").alias("count")))
-    known = counted.where("count > 0")
-    total = known.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("words"),
-                      F.count_if(F.col("count") == 1).alias("once")).first()
-    grams = (known.select("word").mapInArrow(_grams, "size long, gram long, many long")
+    lower = F.translate("text", "".join(map(chr, LOWER)), "".join(LOWER.values()))
+    known = pinned(dealt.where("learns").select(
+        F.explode(F.concat(F.split(lower, PIECES), F.array(F.lit(END)))).alias("word")).distinct())
+    grams = (known.mapInArrow(_grams, "size long, gram long, many long")
              .groupBy("size", "gram").agg(F.sum("many").alias("many")).toArrow())
     levels, root = build(*_closed(*(grams[c].to_numpy() for c in ("gram", "size", "many"))))
     body, places = packed(levels)
     shared = docs.sparkSession.sparkContext.broadcast((body, repr(places), root))
-    new_words, size = max(total["once"], 1), total["tokens"]
-    floor = size + 0.5 * (total["words"] + 1)
 
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = mapped(*shared.value[:2])
+    def spelled(found: list[str]) -> np.ndarray:
+        grams, owner = windows(found)
+        different, place = np.unique(grams, return_inverse=True)
+        rows = np.stack([(different >> 8 * k) & 255 for k in range(ORDER - 1, -1, -1)], 1)
+        chance = log_chance(mapped(*shared.value[:2]), shared.value[2], rows)
+        return np.exp(np.bincount(owner, chance[place], len(found)))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, owner = windows(batch["word"].to_pylist())
-            different, place = np.unique(found, return_inverse=True)
-            rows = np.stack([(different >> 8 * k) & 255 for k in range(ORDER - 1, -1, -1)], 1)
-            chance = np.exp(np.bincount(owner, log_chance(trie, shared.value[2], rows)[place], batch.num_rows))
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["count"], pa.array(chance)],
-                                             ["word", "count", "spelling"])
-
-    spelling = pinned(counted.mapInArrow(spelled, "word string, count long, spelling double"))
-    taken = spelling.where("count > 0").agg(F.coalesce(F.sum("spelling"), F.lit(0.0))).first()[0]
-    share = F.when(F.col("count") > 0, F.col("spelling")).otherwise(max(1 - taken, 1e-3))
-    answers = asked.select("block", "word").join(spelling.select(
-        "word", "count", F.log10((F.col("count") + 0.5) / floor).alias("base"),
-        ((F.col("count") + new_words * share) / (size + new_words)).alias("model")), "word")
+            yield pa.RecordBatch.from_arrays([pa.array([spelled(batch["word"].to_pylist()).sum()])], ["spelling"])
+
+    taken = known.mapInArrow(summed, "spelling double").agg(F.coalesce(F.sum("spelling"), F.lit(0.0))).first()[0]
+    unknown = max(1 - taken, 1e-3)
 
     shards = -(-count // 2)
     sent = dealt.groupBy("block").applyInArrow(
-        lambda texts: block_grams(texts, shards), "block long, shard long, grams binary, counts binary")
+        lambda texts: block_counts(texts, shards), "block long, shard long, grams binary, counts binary")
     totals = pinned(sent.withColumn("shards", F.lit(shards)).groupBy("shard").applyInArrow(
         shard_counts, "block long, shard long, totals binary, spread array<double>"))
-    after_word, after_pair = _priors(known, totals)
-    answers = answers.unionByName(totals.drop("spread"), allowMissingColumns=True)
+    single, longer = _spread(totals.where("shard < 0")), _spread(totals.where("shard >= 0"))
+    after_word = prior(longer[0], single[2:2 + SIZES], single[2 + SIZES:])
+    after_pair = prior(longer[1], longer[2:2 + SIZES], longer[2 + SIZES:])
+    new_words, size = max(int(single[0]), 1), int(single[2 + SIZES:].sum())
+    floor = size + 0.5 * (single[2:2 + SIZES].sum() + 1)
 
     def scored(texts: pa.Table, found: pa.Table) -> pa.Table:
         line, counts = stream(texts)
-        single = found.filter(found["word"].is_valid())
-        hashed = words(single["word"].combine_chunks())
-        names = np.full(len(single), EDGE)
+        parts = {row["shard"]: row["totals"] for row in found.to_pylist()}
+        grams = np.concatenate([long(parts[k]) for k in sorted(parts) if k >= 0])
+        many = np.concatenate([long(parts[k]) for k in sorted(parts, reverse=True) if k < 0])
+        different, place = ranked(word_keys(line))
+        spellings = _spellings(texts)
+        hashed = words(pa.array(spellings, pa.string()))
+        names = np.full(len(spellings), EDGE)
         names[np.diff(hashed.bounds) > 0] = hashed.hashes
-        order = np.argsort(names)
-        different, place = ranked(line)
-        place = order[np.searchsorted(names[order], different)][place]
-        seen, base, model = (single[c].to_numpy()[place] for c in ("count", "base", "model"))
+        share = np.full(len(many), unknown)
+        at = np.searchsorted(different, word_keys(names))
+        old = np.flatnonzero(many[at] > 0)
+        if len(old):
+            share[at[old]] = spelled([spellings[k] for k in old])
+        seen, base = many[place], np.log10((many + 0.5) / floor)[place]
+        model = ((many + new_words * share) / (size + new_words))[place]
         pairs, triples = keys(line)
         _, place = ranked(np.concatenate([pairs, triples[triples > 0]]))
-        parts = found.filter(found["shard"].is_valid()).sort_by("shard")["totals"].to_pylist()
-        grams = np.concatenate([long(part) for part in parts])[place]
-        pair, triple = grams[:len(pairs)], grams[len(pairs):]
+        pair, triple = np.split(grams[place], [len(pairs)])
         chance = (pair + after_word * model[1:]) / (seen[:-1] + after_word)
         third = np.flatnonzero(triples)
         chance[third] = (triple + after_pair * chance[third]) / (pair[third - 1] + after_pair)
@@ -144,21 +141,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
         return pa.table({"doc_id": texts["doc_id"], "n_tokens": counts + 1, "n_known": total[0].astype(np.int64),
                          "train_tokens": np.full(len(counts), size, np.int64), "base_score": total[1], "score": total[2]})
 
-    return dealt.select("block", "doc_id", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return dealt.select("block", "doc_id", "text").groupBy("block").cogroup(
+        totals.select("block", "shard", "totals").groupBy("block")).applyInArrow(
         scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def _priors(known: DataFrame, totals: DataFrame) -> tuple[float, float]:
-    """The weights of single words below pairs, and of pairs below triples."""
-    rows = totals.select(F.posexplode("spread")).groupBy("pos").agg(F.sum("col").alias("sum")).collect()
+def _spread(totals: DataFrame) -> np.ndarray:
+    """The sums that `shard_counts` adds to the first row of each shard."""
     spread = np.zeros(2 + 2 * SIZES)
-    for r in rows:
+    for r in totals.select(F.posexplode("spread")).groupBy("pos").agg(F.sum("col").alias("sum")).collect():
         spread[r["pos"]] = r["sum"]
-    many, sums = np.zeros(SIZES), np.zeros(SIZES)
-    for r in known.groupBy(F.floor(F.log2("count") + 1e-9).alias("group")).agg(
-            F.count("*").alias("many"), F.sum("count").alias("sum")).collect():
-        many[r["group"]], sums[r["group"]] = r["many"], r["sum"]
-    return prior(spread[0], many, sums), prior(spread[1], spread[2:2 + SIZES], spread[2 + SIZES:])
+    return spread
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

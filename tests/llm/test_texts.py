@@ -205,6 +205,19 @@ def test_gram_counts_match_plain_counts(texts):
     assert spread[:2].tolist() == [sum(n == 1 and len(g) == size for g, n in counts.items()) for size in (2, 3)]
 
 
+def test_word_counts_travel_as_a_few_bytes():
+    made_up = invented(8, 4000)
+    block = pa.table({"block": [0, 0], "text": [made_up, made_up[:900] + " unseen"], "learns": [True, False]})
+    sent = grams.block_counts(block, 1).append_column("shards", pa.array([1, 1]))
+    back = grams.shard_counts(sent.filter(pa.compute.less(sent["shard"], 0)))
+    counts = Counter(scoring.tokens(made_up))
+    asked = {w for t in block["text"].to_pylist() for w in scoring.tokens(t)}
+    assert sorted(grams.long(back["totals"][0].as_py()).tolist()) == sorted(counts[w] for w in asked)
+    spread = back["spread"][0].as_py()
+    assert (sum(spread[2:2 + grams.SIZES]), sum(spread[2 + grams.SIZES:])) == (len(counts), sum(counts.values()))
+    assert len(sent["grams"][1].as_py()) + len(back["totals"][0].as_py()) < 9 * len(asked)
+
+
 def test_trie_finds_its_numbers_and_sums_to_one():
     numbers = np.unique(np.random.default_rng(1).integers(0, 5000 * 256, 4000))
     at = spelling.level(numbers, 5000 * 256, np.ones(len(numbers)), np.ones(len(numbers)))
@@ -214,7 +227,7 @@ def test_trie_finds_its_numbers_and_sums_to_one():
     grams, _ = spelling.windows(["kalo", "kami", "lo", "mika", ""])
     parts = [np.unique(grams[(grams >> 8 * (n - 1)) & 255 > 0] & ((1 << 8 * n) - 1), return_counts=True) for n in range(1, spelling.ORDER + 1)]
     levels, root = spelling.build(*scoring._closed(np.concatenate([p[0] for p in parts]),
-                                                   np.repeat([1, 2, 3, 4], [len(p[0]) for p in parts]),
+                                                   np.repeat(range(1, spelling.ORDER + 1), [len(p[0]) for p in parts]),
                                                    np.concatenate([p[1] for p in parts])))
     for context in ([0, 0, 32], [0, 32, 107], [107, 97, 108], [120, 121, 122]):
         after = np.array([[*context, byte] for byte in range(1, 256)])
