@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20  # text handled at once; a longer text is handled alone
+SLICE_BYTES = 1 << 18  # text handled at once; a longer text is handled alone
 WHITE = np.zeros(256, bool)
 WHITE[[32, 9, 10, 11, 12, 13]] = True
 STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
