@@ -9,9 +9,10 @@ byte n-gram trie learned from the distinct training words. All words that
 training lacks are one event, as in the base score: it has what the prior
 leaves after the known words, by their spelling, took their part.
 
-Counts of words and n-grams are Spark tables and never leave them whole. Documents
-are dealt into blocks; each block asks for its distinct words and n-grams once, by
-their hashes. Only the distinct training words are a table of strings."""
+Word pairs and triples stand in a trie in compact levels with quantised probabilities,
+which is cut into shards by the pairs. Counts and shards never leave Spark's tasks whole.
+Documents are dealt into blocks; each block asks for its distinct words and n-grams once,
+by their hashes. Only the distinct training words are a table of strings."""
 
 from __future__ import annotations
 
@@ -23,14 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm.grams import (EDGE, SIZES, block_counts, keys, long, prior, ranked, shard_counts,
-                                   stream, word_keys)
+from landledger.llm.grams import (EDGE, SHARES, SIZES, block_counts, grams_of, long, prior, quantised, ranked,
+                                   shard_counts, stream, word_keys)
 from landledger.llm.langid import remainder
 from landledger.llm.spelling import ORDER, build, log_chance, mapped, packed, windows
 from landledger.llm.tables import pinned, table
 from landledger.llm.words import words
 
 BLOCK_BYTES = 4 << 20  # text that is scored together, about; a longer text is scored whole
+COMMON = 8  # shards that a word would fill alone before what follows it is dealt over many
 LOWER = str.maketrans({chr(k): chr(k + 32) for k in range(65, 91)})
 WORD = re.compile("[^\x20\x09-\x0D]+")
 PIECES = r"[\x20\x09-\x0D]+"
@@ -81,7 +83,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block"))
     lower = F.translate("text", "".join(map(chr, LOWER)), "".join(LOWER.values()))
     known = pinned(dealt.where("learns").select(
-        F.explode(F.concat(F.split(lower, PIECES), F.array(F.lit(END)))).alias("word")).distinct())
+        F.explode(F.concat(F.split(lower, PIECES), F.array(F.lit(END)))).alias("word"))
+        .groupBy("word").agg(F.count("*").alias("many")))
     grams = (known.mapInArrow(_grams, "size long, gram long, many long")
              .groupBy("size", "gram").agg(F.sum("many").alias("many")).toArrow())
     levels, root = build(*_closed(*(grams[c].to_numpy() for c in ("gram", "size", "many"))))
@@ -103,8 +106,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     unknown = max(1 - taken, 1e-3)
 
     shards = -(-count // 2)
+    often = known.where(F.col("many") * shards > COMMON * (known.agg(F.sum("many")).first()[0] or 0))
+    often = words(pa.array([r["word"] for r in often.select("word").collect()], pa.string()))
+    common = np.append(often.hashes, EDGE)
     sent = dealt.groupBy("block").applyInArrow(
-        lambda texts: block_counts(texts, shards), "block long, shard long, grams binary, counts binary")
+        lambda texts: block_counts(texts, shards, common),
+        "block long, shard long, grams binary, below binary, counts binary")
     totals = pinned(sent.withColumn("shards", F.lit(shards)).groupBy("shard").applyInArrow(
         shard_counts, "block long, shard long, totals binary, spread array<double>"))
     single, longer = _spread(totals.where("shard < 0")), _spread(totals.where("shard >= 0"))
@@ -130,11 +137,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
             share[at[old]] = spelled([spellings[k] for k in old])
         seen, base = many[place], np.log10((many + 0.5) / floor)[place]
         model = ((many + new_words * share) / (size + new_words))[place]
-        pairs, triples = keys(line)
-        _, place = ranked(np.concatenate([pairs, triples[triples > 0]]))
-        pair, triple = np.split(grams[place], [len(pairs)])
-        chance = (pair + after_word * model[1:]) / (seen[:-1] + after_word)
-        third = np.flatnonzero(triples)
+        asked = grams_of(line, common)
+        pair, triple = asked.ordered(grams, shards)
+        third = asked.third
+        # Rounded like the pairs, a word is never rarer than a pair that it begins.
+        chance = (pair + after_word * model[1:]) / (SHARES[quantised(seen[:-1])] + after_word)
         chance[third] = (triple + after_pair * chance[third]) / (pair[third - 1] + after_pair)
         owner = np.repeat(np.arange(len(counts)), counts + 1)
         total = [np.bincount(owner, x, len(counts)) for x in (seen[1:] > 0, base[1:], np.log10(chance))]

@@ -205,6 +205,27 @@ def test_gram_counts_match_plain_counts(texts):
     assert spread[:2].tolist() == [sum(n == 1 and len(g) == size for g, n in counts.items()) for size in (2, 3)]
 
 
+def test_word_trie_holds_what_follows_each_pair():
+    rng = np.random.default_rng(9)
+    made_up = [" ".join(rng.choice(SYLLABLES, 4000, p=[0.3, 0.3, *[0.05] * 8])) for _ in range(4)]
+    blocks = [pa.table({"block": [k, k], "text": made_up[2 * k:2 * k + 2], "learns": [True, k == 0]}) for k in range(2)]
+    lines = [["", *scoring.tokens(text)] for text in made_up]
+    counts = Counter(tuple(line[k:k + n]) for line in lines[:3] for n in (2, 3) for k in range(len(line) - n + 1))
+    often = words(pa.array(["ka", "lo"])).hashes
+    for common in (grams.EDGE, np.append(often, grams.EDGE)):
+        sent = pa.concat_tables([grams.block_grams(b, 3, common) for b in blocks]).append_column("shards", pa.array([3] * 6))
+        back = pa.concat_tables([grams.shard_counts(sent.filter(pa.compute.equal(sent["shard"], k))) for k in range(3)])
+        for k, block in enumerate(blocks):
+            totals = back.filter(pa.compute.equal(back["block"], k))["totals"].to_pylist()
+            pairs, triples = grams.grams_of(grams.stream(block)[0], common).ordered(
+                np.concatenate([grams.long(body) for body in totals]), 3)
+            own = lines[2 * k:2 * k + 2]
+            for n, found in ((2, pairs), (3, triples)):
+                asked = [counts[tuple(line[i:i + n])] for line in own for i in range(len(line) - n + 1)]
+                assert found.tolist() == pytest.approx(asked, rel=0.05)
+                assert [f for f, a in zip(found, asked) if a < grams.EXACT] == [a for a in asked if a < grams.EXACT]
+
+
 def test_word_counts_travel_as_a_few_bytes():
     made_up = invented(8, 4000)
     block = pa.table({"block": [0, 0], "text": [made_up, made_up[:900] + " unseen"], "learns": [True, False]})
