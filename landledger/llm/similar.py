@@ -29,6 +29,7 @@ FINE_GROUPS = 512  # for the last test before two sets are compared
 LEAF = 32  # points in one tree node
 COMMON_SAMPLE = 20_000  # documents that show which shingles are common
 BLOCK = 2_000  # documents of one shingle in one tree
+ROWS = 1_000  # that Python reads at once: each has a text or counts of some kilobytes
 KNOWN_KEYS = 32  # shingles of a document that tell whether a pair was shown before
 
 
@@ -127,12 +128,12 @@ def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     """The `pairs` (a, b) whose true sets are similar enough, as a written table.
 
     Fine counts rule out most pairs, so that few whole sets are copied to their partners."""
-    pairs = pinned(pairs)
+    pairs = pinned(pairs, ROWS)
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     flags = flags_of(nodes, "doc_id")
 
-    sets = pinned(shingle_sets(docs, width, flags))
-    close = pinned(_possible(pairs, sets.select("doc_id", "n", "point"), percent, FINE_GROUPS))
+    sets = pinned(shingle_sets(docs, width, flags), ROWS)
+    close = pinned(_possible(pairs, sets.select("doc_id", "n", "point"), percent, FINE_GROUPS), ROWS)
     both = (close.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))
@@ -155,7 +156,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     groups of copies without looking at all their pairs. Where the documents
     of a shingle are still in several groups, trees find the pairs between groups."""
     docs = docs.select("doc_id", "text")
-    every = pinned(described(docs, width, percent))
+    every = pinned(described(docs, width, percent), ROWS)
     leaders = every.where("n > 0").groupBy("n", "one", "two").agg(F.min("doc_id").alias("leader"))
     single = every.join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
     keys = single.select("doc_id", F.explode("prefix").alias("key"))

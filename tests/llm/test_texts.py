@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from landledger.llm import chat, fingerprints, grams, langid, mixing, packing, repeats, scoring, similar, spelling, toxicity
+from landledger.llm import chat, fingerprints, grams, langid, mixing, packing, repeats, scoring, similar, spelling, tables, toxicity
 from landledger.llm.words import shingles, slices, words
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -51,6 +51,17 @@ def test_words_and_shingles_match_a_plain_split(texts):
     assert np.diff(shingles(found, 4).bounds).tolist() == [max(len(w) - 3, min(len(w), 1)) for w in plain]
 
 
+def test_pinned_steps_read_few_rows_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["rows"])
+
+    before = spark.conf.get(tables.BATCH_ROWS)
+    found = [r["rows"] for r in tables.pinned(spark.range(0, 2500, 1, 1).mapInArrow(sizes, "rows long"), 1000).collect()]
+    assert sum(found) == 2500 and max(found) == 1000
+    assert spark.conf.get(tables.BATCH_ROWS) == before
+
+
 def test_similar_groups_match_all_pairs(docs, texts):
     sets = {}
     for i, text in texts.items():
